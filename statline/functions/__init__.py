@@ -14,6 +14,7 @@ from statline.functions.parsing import (
 from statline.functions.numeric import (
     cost_per_point,
     exact_mean,
+    exact_mean_over,
     exact_ratio,
     per_million,
     per_minutes,
@@ -24,7 +25,7 @@ from statline.functions.numeric import (
 )
 
 __all__ = [
-    "cost_per_point", "exact_mean", "exact_ratio", "home_flag", "is_plain_decimal",
+    "cost_per_point", "exact_mean", "exact_mean_over", "exact_ratio", "home_flag", "is_plain_decimal",
     "normalize_name", "parse_game_date", "parse_minutes", "parse_money", "per_million",
     "per_minutes", "residual_amount", "residual_pct", "round_half_up", "true_shooting",
 ]

@@ -49,6 +49,16 @@ def exact_mean(value: Column | str, digits: int) -> Column:
     return F.when(n > 0, F.signum(s) * scaled.cast("double") / F.lit(float(scale)))
 
 
+def exact_mean_over(value: Column | str, digits: int, window) -> Column:
+    """Window version of `exact_mean`: exact mean over the window's frame, rounded."""
+    x = _col(value).cast(VALUE_TYPE)
+    s = F.sum(x).over(window).cast(SUM_TYPE)
+    n = F.count(x).over(window)
+    scale = 10 ** digits
+    scaled = F.call_function("div", F.abs(s) * F.lit(2 * scale) + n, n * F.lit(2))
+    return F.when(n > 0, F.signum(s) * scaled.cast("double") / F.lit(float(scale)))
+
+
 def per_minutes(stat: Column | str, minutes: Column | str, basis: int = 36, digits: int = 1) -> Column:
     """stat / minutes * basis, rounded; NULL if the stat is NULL or minutes are not positive."""
     m = _col(minutes)

@@ -11,8 +11,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from statline.plans import cleaning, views
+from statline.operators.sketches import approx_distinct, approx_quantiles
+from statline.plans import cleaning, players, quality, salary, teams, views
 from statline.session import shared_dir
 from statline.sources import raw_table, store_table
 
@@ -101,3 +103,231 @@ def player_stats_with_salary(spark: SparkSession, root: str) -> DataFrame:
 def salary_training_set(spark: SparkSession, root: str) -> DataFrame:
     """Regular players' stints with inflation-adjusted salary: the models' rows."""
     return views.salary_training_set(clean_season_stat_rows(spark, root), clean_salary_rows(spark, root))
+
+
+# ---------------------------------------------------------------- players
+
+def win_loss_splits(spark: SparkSession, root: str) -> DataFrame:
+    """Per player name: games and scoring mean in wins and in losses."""
+    return players.win_loss_splits(clean_box_score_rows(spark, root))
+
+
+def home_away_splits(spark: SparkSession, root: str) -> DataFrame:
+    """Per player name: games and scoring mean at home and away."""
+    return players.home_away_splits(clean_box_score_rows(spark, root))
+
+
+def player_career_highs(spark: SparkSession, root: str) -> DataFrame:
+    """Per player name: career-high points, times reached and the first game reaching it."""
+    return players.player_career_highs(clean_box_score_rows(spark, root))
+
+
+def season_scoring_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """Ten highest-scoring stints of every season among stints of 20 games or more."""
+    return players.season_scoring_leaders(player_season_averages(spark, root))
+
+
+def player_rolling_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Scoring mean over each game and the nine before it in the player's season."""
+    return players.player_rolling_scoring(clean_box_score_rows(spark, root))
+
+
+def double_doubles(spark: SparkSession, root: str) -> DataFrame:
+    """Double-doubles and triple-doubles of every player name."""
+    return players.double_doubles(clean_box_score_rows(spark, root))
+
+
+def player_scoring_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Per stint: mean and population spread of points per game."""
+    return players.player_scoring_consistency(clean_box_score_rows(spark, root))
+
+
+def player_team_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per player name: teams in order of first season, team count and career span."""
+    return players.player_team_history(clean_season_stat_rows(spark, root))
+
+
+def traded_player_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """Player-seasons spread over two or more teams."""
+    return players.traded_player_seasons(clean_season_stat_rows(spark, root))
+
+
+def age_performance_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Scoring and minutes per game by age over stints of 20 games or more."""
+    return players.age_performance_curve(clean_season_stat_rows(spark, root))
+
+
+def season_stats_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Season-statistics games and scoring against box-score averages, per stint."""
+    return players.season_stats_reconciliation(clean_season_stat_rows(spark, root), player_season_averages(spark, root))
+
+
+def tot_row_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Multi-team total rows against the clean stints they sum."""
+    return players.tot_row_reconciliation(raw_table(spark, root, "season_stats"), clean_season_stat_rows(spark, root))
+
+
+def roster_profile_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """Height, weight and draft profile of the roster by position."""
+    return players.roster_profile_by_position(raw_table(spark, root, "roster"))
+
+
+def namesake_report(spark: SparkSession, root: str) -> DataFrame:
+    """Roster names carried by more than one player."""
+    return players.namesake_report(raw_table(spark, root, "roster"))
+
+
+# ---------------------------------------------------------------- teams
+
+def team_season_records(spark: SparkSession, root: str) -> DataFrame:
+    """Games, wins, losses and winning share of every team-season."""
+    return teams.team_season_records(raw_table(spark, root, "box_scores"))
+
+
+def home_court_advantage(spark: SparkSession, root: str) -> DataFrame:
+    """Winning share at home against away, per team-season."""
+    return teams.home_court_advantage(raw_table(spark, root, "box_scores"))
+
+
+def win_loss_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Games whose lines do not show two teams with one win and one loss."""
+    return teams.win_loss_consistency(raw_table(spark, root, "box_scores"))
+
+
+def team_game_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Team box score per game from the clean lines."""
+    return teams.team_game_totals(clean_box_score_rows(spark, root))
+
+
+def team_season_payroll(spark: SparkSession, root: str) -> DataFrame:
+    """Payroll per team code and season."""
+    return teams.team_season_payroll(clean_payroll_rows(spark, root), raw_table(spark, root, "franchises"))
+
+
+def team_payroll_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    """Payroll against wins per team-season, as payroll per win."""
+    return teams.team_payroll_efficiency(team_season_records(spark, root), team_season_payroll(spark, root))
+
+
+def salary_share_of_payroll(spark: SparkSession, root: str) -> DataFrame:
+    """Each salaried stint's share of its team's payroll."""
+    return teams.salary_share_of_payroll(
+        clean_season_stat_rows(spark, root), clean_salary_rows(spark, root), team_season_payroll(spark, root)
+    )
+
+
+def team_salary_vs_payroll(spark: SparkSession, root: str) -> DataFrame:
+    """Listed salaries of each team-season's players against its payroll."""
+    return teams.team_salary_vs_payroll(
+        clean_season_stat_rows(spark, root), clean_salary_rows(spark, root), team_season_payroll(spark, root)
+    )
+
+
+def team_roster_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Roster size and returning players per team-season."""
+    return teams.team_roster_turnover(clean_season_stat_rows(spark, root))
+
+
+# ---------------------------------------------------------------- salaries
+
+def salary_rank_in_season(spark: SparkSession, root: str) -> DataFrame:
+    """Rank of every salary within its season."""
+    return salary.salary_rank_in_season(clean_salary_rows(spark, root))
+
+
+def salary_growth_by_player(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year salary change of every player."""
+    return salary.salary_growth_by_player(clean_salary_rows(spark, root))
+
+
+def position_salary_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and top adjusted salary per season and position among model rows."""
+    return salary.position_salary_summary(salary_training_set(spark, root))
+
+
+def value_per_million_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """Ten best scoring-per-dollar stints of every season."""
+    return salary.value_per_million_leaders(player_stats_with_salary(spark, root))
+
+
+def scoring_salary_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of scoring mean and salary per season."""
+    return salary.scoring_salary_correlation(player_stats_with_salary(spark, root))
+
+
+def salary_join_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Stints matching a salary by exact and by normalised name, per season."""
+    return salary.salary_join_coverage(player_season_averages(spark, root), clean_salary_rows(spark, root))
+
+
+def name_variant_report(spark: SparkSession, root: str) -> DataFrame:
+    """Name spellings that differ between box scores and salaries only by case, blanks or accents."""
+    return salary.name_variant_report(clean_box_score_rows(spark, root), clean_salary_rows(spark, root))
+
+
+def payroll_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Team-seasons listed more than once in the clean payroll."""
+    return salary.payroll_conflicts(clean_payroll_rows(spark, root))
+
+
+# ---------------------------------------------------------------- data quality
+
+def quarantine_box_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Raw box-score lines failing validation, stored with the first rule each breaks."""
+    bad = cleaning.quarantine_box_scores(raw_table(spark, root, "box_scores"))
+    out = _store(spark, bad, "box_score_quarantine")
+    for row in out.groupBy("reason").count().orderBy("reason").collect():
+        log.info("quarantined %s: %d", row["reason"], row["count"])
+    return out
+
+
+def box_score_consistency_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Raw box-score lines whose counts contradict each other, one row per broken rule."""
+    return quality.box_score_consistency_checks(raw_table(spark, root, "box_scores"))
+
+
+def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """How often natural keys of the raw tables repeat, and how often repeats disagree."""
+    return quality.duplicate_key_report(
+        {
+            "box_scores": (raw_table(spark, root, "box_scores"), ["player_name", "game_id"], ["row_id", "loaded_at"]),
+            "season_stats": (raw_table(spark, root, "season_stats"), ["player", "season", "tm"], ["row_id"]),
+            "salaries": (raw_table(spark, root, "salaries"), ["player_name", "season_start_year"], ["row_id"]),
+        }
+    )
+
+
+def era_coverage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per season, the share of raw lines missing era-dependent statistics."""
+    return quality.era_coverage_report(raw_table(spark, root, "box_scores"))
+
+
+def late_box_score_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the daily-loading era that landed more than thirty days after the game."""
+    return quality.late_box_score_rows(raw_table(spark, root, "box_scores"))
+
+
+# ---------------------------------------------------------------- sketches
+
+def approx_players_per_season(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct players per season (relative error well within 5%)."""
+    return clean_box_score_rows(spark, root).groupBy("season").agg(
+        approx_distinct("player_name").alias("players_estimate")
+    )
+
+
+def approx_salary_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th-percentile salary per season (rank error within 1%)."""
+    q = approx_quantiles("salary", [0.5, 0.9])
+    return clean_salary_rows(spark, root).groupBy("season").agg(q.alias("_q")).select(
+        "season", F.col("_q")[0].cast("double").alias("salary_p50"), F.col("_q")[1].cast("double").alias("salary_p90")
+    )
+
+
+def approx_points_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th-percentile points per player-game per season."""
+    q = approx_quantiles("points", [0.5, 0.9])
+    rows = clean_box_score_rows(spark, root).filter(F.col("points").isNotNull())
+    return rows.groupBy("season").agg(q.alias("_q")).select(
+        "season", F.col("_q")[0].cast("double").alias("points_p50"), F.col("_q")[1].cast("double").alias("points_p90")
+    )

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.operators.sketches import approx_distinct, approx_quantiles
-from statline.plans import cleaning, players, quality, salary, teams, views
+from statline.plans import cleaning, models, pipeline, players, quality, salary, teams, views
 from statline.session import shared_dir
 from statline.sources import raw_table, store_table
 
@@ -331,3 +332,143 @@ def approx_points_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return rows.groupBy("season").agg(q.alias("_q")).select(
         "season", F.col("_q")[0].cast("double").alias("points_p50"), F.col("_q")[1].cast("double").alias("points_p90")
     )
+
+
+# ---------------------------------------------------------------- models
+
+def models_root(spark: SparkSession) -> str:
+    """Folder holding the stored salary models."""
+    return f"{shared_dir(spark)}/statline/models"
+
+
+def model_rows(spark: SparkSession, root: str, keep_team: bool = False) -> DataFrame:
+    """Complete model-input rows (training view with the three required features present)."""
+    training = views.salary_training_set(
+        clean_season_stat_rows(spark, root), clean_salary_rows(spark, root), keep_team=keep_team
+    )
+    return models.feature_rows(training)
+
+
+def salary_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """The models' input: label and the eleven features in order."""
+    return models.feature_matrix(salary_training_set(spark, root))
+
+
+def salary_train_eval_split(spark: SparkSession, root: str) -> DataFrame:
+    """Side (train or eval) of every player-season of the model input."""
+    return models.train_eval_split(model_rows(spark, root))
+
+
+def _fit(spark: SparkSession, root: str, which: tuple[str, ...] = models.MODEL_NAMES):
+    """Fit the named models on the training side and store them; the model rows
+    are cached for the fits and the scoring that follows."""
+    rows = models.with_split(model_rows(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    train = rows.filter(F.col("split") == "train")
+    fitted = {}
+    if models.LINEAR in which:
+        fitted[models.LINEAR] = models.fit_linear(train)
+    if models.BOOSTED in which:
+        fitted[models.BOOSTED] = models.fit_boosted(train)
+    for name, model in fitted.items():
+        models.save_model(model, models_root(spark), name)
+    return rows, fitted
+
+
+def salary_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Fit, store and evaluate both salary models on the held-out rows."""
+    rows, fitted = _fit(spark, root)
+    return models.model_comparison(fitted, rows.filter(F.col("split") == "eval"))
+
+
+def linear_salary_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Weights of the linear salary model, largest magnitude first."""
+    _, fitted = _fit(spark, root, (models.LINEAR,))
+    return models.model_weights(spark, fitted[models.LINEAR])
+
+
+def salary_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Every model row scored by the boosted model; stored as table salary_predictions."""
+    rows, fitted = _fit(spark, root, (models.BOOSTED,))
+    preds = models.salary_predictions(fitted[models.BOOSTED], rows.drop("split"))
+    return _store(spark, preds, "salary_predictions").orderBy(F.col("overpay_pct").desc_nulls_last())
+
+
+def most_overpaid(spark: SparkSession, root: str) -> DataFrame:
+    """Twenty player-seasons since 2015 paid furthest above the boosted model's prediction."""
+    return models.most_overpaid(salary_predictions(spark, root))
+
+
+def best_value(spark: SparkSession, root: str) -> DataFrame:
+    """Twenty player-seasons since 2015 paid furthest below the boosted model's prediction."""
+    return models.best_value(salary_predictions(spark, root))
+
+
+def team_overpay_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Actual against predicted salary of each team-season's modelled stints."""
+    rows = model_rows(spark, root, keep_team=True)
+    _, fitted = _fit(spark, root, (models.BOOSTED,))
+    return models.team_overpay_summary(models.predict(fitted[models.BOOSTED], rows))
+
+
+def model_save_and_reload(spark: SparkSession, root: str) -> DataFrame:
+    """Store both models by name, load them back and compare predictions row by row."""
+    rows, fitted = _fit(spark, root)
+    rows = rows.drop("split")
+    out = []
+    for name, model in fitted.items():
+        loaded = models.load_model(models_root(spark), name)
+        a = models.predict(model, rows, "_fitted")
+        both = models.predict(loaded, a, "_loaded")
+        out.append(
+            both.agg(
+                F.count(F.lit(1)).alias("rows_scored"),
+                F.coalesce(F.max(F.abs(F.col("_fitted") - F.col("_loaded"))), F.lit(0.0)).alias("max_abs_difference"),
+            ).select(F.lit(name).alias("model"), "*")
+        )
+    return out[0].unionByName(out[1])
+
+
+# ---------------------------------------------------------------- whole pipeline
+
+def load_tables_and_count(spark: SparkSession, root: str) -> DataFrame:
+    """Clean and store the four tables by name, replacing earlier ones; report row counts."""
+    return pipeline.run_etl(spark, root, tables_root(spark), NAMESPACE)
+
+
+def define_analytics_views(spark: SparkSession, root: str) -> DataFrame:
+    """Store the four tables, then register the five analytics views and count their rows."""
+    pipeline.run_etl(spark, root, tables_root(spark), NAMESPACE)
+    return pipeline.define_views(spark, NAMESPACE)
+
+
+RAW_TABLES = ("box_scores", "season_stats", "salaries", "payroll", "franchises", "roster")
+
+
+def bulk_load_parquet_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Load the six raw Parquet tables into named tables with their own schemas."""
+    sources = {name: f"{root.rstrip('/')}/{name}.parquet" for name in RAW_TABLES}
+    return pipeline.bulk_load(spark, sources, f"{shared_dir(spark)}/statline/raw", NAMESPACE)
+
+
+def partitioned_box_score_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the clean box scores partitioned by season and report rows per season."""
+    path = f"{shared_dir(spark)}/statline/export/player_box_scores_by_season"
+    pipeline.export_partitioned(clean_box_score_rows(spark, root), path)
+    return pipeline.partition_row_counts(spark, path)
+
+
+def salary_value_full_run(spark: SparkSession, root: str) -> DataFrame:
+    """Raw files to both salary rankings: clean and store, define views, fit, store
+    and evaluate both models, store predictions, rank."""
+    pipeline.run_etl(spark, root, tables_root(spark), NAMESPACE)
+    pipeline.define_views(spark, NAMESPACE).collect()
+    training = spark.table(f"{NAMESPACE}.v_ml_salary_training")
+    rows = models.with_split(models.feature_rows(training))
+    train = rows.filter(F.col("split") == "train")
+    fitted = models.fit_models(train)
+    for name, model in fitted.items():
+        models.save_model(model, models_root(spark), name)
+    for row in models.model_comparison(fitted, rows.filter(F.col("split") == "eval")).collect():
+        log.info("model %s: %s", row["model"], row.asDict())
+    preds = _store(spark, models.salary_predictions(fitted[models.BOOSTED], rows.drop("split")), "salary_predictions")
+    return models.ranked_lists(preds)

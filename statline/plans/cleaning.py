@@ -20,6 +20,7 @@ from statline.functions import (
     per_minutes,
     true_shooting,
 )
+from statline.functions.sql_text import d_date, d_micros, d_minutes, d_money, d_ratio
 from statline.operators import dedup_by_key, drop_total_rows
 from statline.schemas import (
     BOX_SCORES,
@@ -164,3 +165,80 @@ def quarantine_box_scores(raw: DataFrame) -> DataFrame:
         .when(F.coalesce(bad_matchup, F.lit(True)), "matchup")
     )
     return joined.select("row_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+# DuckDB SQL over the raw tables (views named box_scores, season_stats, ...),
+# stating what the cleaners return; the tests compare both engines.
+
+_BOX_COUNTS = (
+    "fgm AS fg_made, fga AS fg_attempted, fg_pct, fg3m AS fg3_made, fg3a AS fg3_attempted, fg3_pct, "
+    "ftm AS ft_made, fta AS ft_attempted, ft_pct, oreb AS off_rebounds, dreb AS def_rebounds, reb AS rebounds, "
+    "ast AS assists, stl AS steals, blk AS blocks, tov AS turnovers, pf AS personal_fouls, pts AS points, plus_minus"
+)
+_PER36 = {
+    f"{short}_per36": d_ratio(f"{stat} * 36 * 1000000", d_micros("minutes"), 1)
+    for short, stat in (("pts", "points"), ("reb", "rebounds"), ("ast", "assists"))
+}
+CLEAN_BOX_SCORES_CTE = f"""bx_typed AS (
+  SELECT row_id, season, game_id, player_name, team, {d_date('game_date')} AS game_date, matchup,
+    wl AS win_loss, {d_minutes('min')} AS minutes, {_BOX_COUNTS}
+  FROM box_scores),
+bx_kept AS (
+  SELECT * FROM bx_typed WHERE minutes > 0
+  QUALIFY row_number() OVER (PARTITION BY player_name, game_id ORDER BY row_id) = 1),
+clean_box AS (
+  SELECT * EXCLUDE (row_id),
+    {_PER36['pts_per36']} AS pts_per36, {_PER36['reb_per36']} AS reb_per36, {_PER36['ast_per36']} AS ast_per36,
+    CASE WHEN 200 * fg_attempted + 88 * ft_attempted > 0
+      THEN {d_ratio('100 * points', '200 * fg_attempted + 88 * ft_attempted', 3)} END AS true_shooting_pct,
+    coalesce(contains(matchup, 'vs.'), false) AS is_home
+  FROM bx_kept)"""
+
+CLEAN_SEASON_STATS_CTE = """clean_stats AS (
+  SELECT season, player AS player_name, pos AS position, age, tm AS team, g AS games_played,
+    gs AS games_started, mp AS minutes_played, fg AS fg_made, fga AS fg_attempted, fg_pct,
+    fg3 AS fg3_made, fg3a AS fg3_attempted, fg3_pct, fg2 AS fg2_made, fg2a AS fg2_attempted, fg2_pct,
+    efg_pct, ft AS ft_made, fta AS ft_attempted, ft_pct, orb AS off_rebounds, drb AS def_rebounds,
+    trb AS total_rebounds, ast AS assists, stl AS steals, blk AS blocks, tov AS turnovers,
+    pf AS personal_fouls, pts AS points
+  FROM season_stats WHERE tm IS NOT NULL AND tm <> 'TOT'
+  QUALIFY row_number() OVER (PARTITION BY player, season, tm ORDER BY row_id) = 1)"""
+
+CLEAN_SALARIES_CTE = f"""sal_parsed AS (
+  SELECT row_id, player_name, season_start_year AS season, {d_money('salary')} AS salary,
+    {d_money('inflation_adj_salary')} AS salary_inflation_adj
+  FROM salaries),
+clean_sal AS (
+  SELECT player_name, season, salary, salary_inflation_adj FROM sal_parsed WHERE salary IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY player_name, season ORDER BY row_id) = 1)"""
+
+CLEAN_PAYROLL_CTE = f"""clean_pay AS (
+  SELECT * FROM (
+    SELECT team AS team_name, season_start_year AS season, {d_money('payroll')} AS payroll,
+      {d_money('inflation_adj_payroll')} AS payroll_inflation_adj
+    FROM payroll) WHERE payroll IS NOT NULL)"""
+
+CLEAN_BOX_SCORES_SQL = f"WITH {CLEAN_BOX_SCORES_CTE} SELECT * FROM clean_box"
+CLEAN_SEASON_STATS_SQL = f"WITH {CLEAN_SEASON_STATS_CTE} SELECT * FROM clean_stats"
+CLEAN_SALARIES_SQL = f"WITH {CLEAN_SALARIES_CTE} SELECT * FROM clean_sal"
+CLEAN_PAYROLL_SQL = f"WITH {CLEAN_PAYROLL_CTE} SELECT * FROM clean_pay"
+NORMALIZE_GAME_DATES_SQL = f"SELECT row_id, game_date AS game_date_text, {d_date('game_date')} AS game_date FROM box_scores"
+QUARANTINE_BOX_SCORES_SQL = f"""
+WITH lines AS (
+  SELECT row_id, player_name, game_id, team, matchup, {d_date('game_date')} AS d,
+    coalesce({d_minutes('min')} > 0, false) AS played
+  FROM box_scores),
+firsts AS (
+  SELECT player_name, game_id, min(row_id) AS first_id FROM lines WHERE played GROUP BY player_name, game_id),
+flagged AS (
+  SELECT l.row_id, CASE
+    WHEN NOT l.played THEN 'minutes'
+    WHEN l.row_id <> f.first_id THEN 'duplicate'
+    WHEN l.player_name IS NULL THEN 'name'
+    WHEN l.d IS NULL THEN 'date'
+    WHEN l.matchup IS NULL OR NOT (l.matchup = l.team || ' vs. ' || right(l.matchup, 3) OR l.matchup = l.team || ' @ ' || right(l.matchup, 3))
+      OR NOT regexp_full_match(right(l.matchup, 3), '[A-Z]{{3}}') THEN 'matchup' END AS reason
+  FROM lines l LEFT JOIN firsts f
+    ON l.player_name IS NOT DISTINCT FROM f.player_name AND l.game_id = f.game_id)
+SELECT row_id, reason FROM flagged WHERE reason IS NOT NULL"""

@@ -99,7 +99,7 @@ def player_stats_with_salary(averages: DataFrame, salaries: DataFrame) -> DataFr
 
 
 def salary_training_set(
-    stints: DataFrame, salaries: DataFrame, min_games: int = 20, min_minutes: float = 10.0
+    stints: DataFrame, salaries: DataFrame, min_games: int = 20, min_minutes: float = 10.0, keep_team: bool = False
 ) -> DataFrame:
     """Stints of regular players joined to their inflation-adjusted salary.
 
@@ -110,7 +110,7 @@ def salary_training_set(
     st = stints.filter((F.col("games_played") >= min_games) & (F.col("minutes_played") >= min_minutes))
     sal = salaries.filter(F.col("salary_inflation_adj") > 0).select("player_name", "season", "salary_inflation_adj")
     return st.join(sal, ["player_name", "season"], "inner").select(
-        "player_name", "season", "position", "age", "games_played",
+        "player_name", "season", *(["team"] if keep_team else []), "position", "age", "games_played",
         F.col("minutes_played").alias("mpg"),
         F.col("points").alias("ppg"),
         F.col("total_rebounds").alias("rpg"),

@@ -289,11 +289,15 @@ def box_score_consistency_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
     """How often natural keys of the raw tables repeat, and how often repeats disagree."""
+    def whole(name: str) -> DataFrame:
+        # Every column the export carries takes part in the comparison.
+        return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
     return quality.duplicate_key_report(
         {
-            "box_scores": (raw_table(spark, root, "box_scores"), ["player_name", "game_id"], ["row_id", "loaded_at"]),
-            "season_stats": (raw_table(spark, root, "season_stats"), ["player", "season", "tm"], ["row_id"]),
-            "salaries": (raw_table(spark, root, "salaries"), ["player_name", "season_start_year"], ["row_id"]),
+            "box_scores": (whole("box_scores"), ["player_name", "game_id"], ["row_id", "loaded_at"]),
+            "season_stats": (whole("season_stats"), ["player", "season", "tm"], ["row_id"]),
+            "salaries": (whole("salaries"), ["player_name", "season_start_year"], ["row_id"]),
         }
     )
 

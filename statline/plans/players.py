@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statline.functions import exact_mean, exact_mean_over
+from statline.functions.sql_text import d_mean
 from statline.operators import top_n_per_group
+from statline.plans.cleaning import CLEAN_BOX_SCORES_CTE, CLEAN_SEASON_STATS_CTE
+from statline.plans.views import PLAYER_SEASON_AVERAGES_CTE
 
 
 def win_loss_splits(box: DataFrame) -> DataFrame:
@@ -199,3 +202,103 @@ def namesake_report(roster: DataFrame) -> DataFrame:
         .agg(F.count_distinct("player_id").alias("player_count"), F.sort_array(F.collect_set("player_id")).alias("player_ids"))
         .filter(F.col("player_count") >= 2)
     )
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+# DuckDB SQL over the raw tables, stating what the summaries return.
+
+WIN_LOSS_SPLITS_SQL = f"""WITH {CLEAN_BOX_SCORES_CTE}
+SELECT player_name, count(*) FILTER (WHERE win_loss = 'W') AS win_games,
+  {d_mean("CASE WHEN win_loss = 'W' THEN points END", 1)} AS win_ppg,
+  count(*) FILTER (WHERE win_loss = 'L') AS loss_games,
+  {d_mean("CASE WHEN win_loss = 'L' THEN points END", 1)} AS loss_ppg
+FROM clean_box WHERE win_loss IN ('W', 'L') GROUP BY player_name"""
+
+HOME_AWAY_SPLITS_SQL = f"""WITH {CLEAN_BOX_SCORES_CTE}
+SELECT player_name, count(*) FILTER (WHERE is_home) AS home_games,
+  {d_mean("CASE WHEN is_home THEN points END", 1)} AS home_ppg,
+  count(*) FILTER (WHERE NOT is_home) AS away_games,
+  {d_mean("CASE WHEN NOT is_home THEN points END", 1)} AS away_ppg
+FROM clean_box GROUP BY player_name"""
+
+PLAYER_CAREER_HIGHS_SQL = f"""WITH {CLEAN_BOX_SCORES_CTE},
+rows AS (SELECT * FROM clean_box WHERE points IS NOT NULL AND player_name IS NOT NULL),
+highs AS (SELECT player_name, max(points) AS career_high FROM rows GROUP BY player_name)
+SELECT h.player_name, h.career_high, count(*) AS times_reached,
+  min(r.game_id COLLATE "C") AS high_game_id
+FROM highs h JOIN rows r ON r.player_name = h.player_name AND r.points = h.career_high
+GROUP BY h.player_name, h.career_high"""
+
+SEASON_SCORING_LEADERS_SQL = f"""WITH {PLAYER_SEASON_AVERAGES_CTE},
+ranked AS (
+  SELECT season, CAST(row_number() OVER (PARTITION BY season ORDER BY ppg DESC,
+      player_name COLLATE "C", team COLLATE "C") AS INTEGER) AS rank,
+    player_name, team, ppg, games_played
+  FROM averages WHERE games_played >= 20 AND ppg IS NOT NULL AND player_name IS NOT NULL)
+SELECT * FROM ranked WHERE rank <= 10"""
+
+PLAYER_ROLLING_SCORING_SQL = f"""WITH {CLEAN_BOX_SCORES_CTE}
+SELECT player_name, game_id, season, game_date,
+  CAST(count(*) OVER w AS INTEGER) AS games_in_window,
+  CASE WHEN count(points) OVER w > 0 THEN sign(sum(CAST(points AS HUGEINT)) OVER w)
+    * ((2 * abs(sum(CAST(points AS HUGEINT)) OVER w) * 10 + count(points) OVER w)
+       // (2 * count(points) OVER w)) / 10 END AS rolling_ppg
+FROM clean_box WHERE game_date IS NOT NULL AND player_name IS NOT NULL
+WINDOW w AS (PARTITION BY player_name, season ORDER BY game_date, game_id COLLATE "C"
+  ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)"""
+
+DOUBLE_DOUBLES_SQL = f"""WITH {CLEAN_BOX_SCORES_CTE},
+tens AS (
+  SELECT player_name, (coalesce(points >= 10, false)::INT + coalesce(rebounds >= 10, false)::INT
+    + coalesce(assists >= 10, false)::INT + coalesce(steals >= 10, false)::INT
+    + coalesce(blocks >= 10, false)::INT) AS n
+  FROM clean_box WHERE player_name IS NOT NULL)
+SELECT player_name, count(*) AS games, count(*) FILTER (WHERE n >= 2) AS double_doubles,
+  count(*) FILTER (WHERE n >= 3) AS triple_doubles
+FROM tens GROUP BY player_name"""
+
+PLAYER_SCORING_CONSISTENCY_SQL = f"""WITH {CLEAN_BOX_SCORES_CTE}
+SELECT player_name, season, team, count(*) AS games, avg(points) AS mean_points,
+  stddev_pop(points) AS stddev_points
+FROM clean_box WHERE points IS NOT NULL GROUP BY player_name, season, team"""
+
+PLAYER_TEAM_HISTORY_SQL = f"""WITH {CLEAN_SEASON_STATS_CTE},
+per_team AS (SELECT player_name, team, min(season) AS first, max(season) AS last
+  FROM clean_stats GROUP BY player_name, team)
+SELECT player_name, list(team ORDER BY first, team COLLATE "C") AS teams, count(*) AS team_count,
+  min(first) AS first_season, max(last) AS last_season
+FROM per_team GROUP BY player_name"""
+
+TRADED_PLAYER_SEASONS_SQL = f"""WITH {CLEAN_SEASON_STATS_CTE}
+SELECT player_name, season, count(DISTINCT team) AS team_count,
+  list(DISTINCT team ORDER BY team COLLATE "C") AS teams, CAST(sum(games_played) AS BIGINT) AS games_played
+FROM clean_stats GROUP BY player_name, season HAVING count(DISTINCT team) >= 2"""
+
+AGE_PERFORMANCE_CURVE_SQL = f"""WITH {CLEAN_SEASON_STATS_CTE}
+SELECT age, count(*) AS stints, {d_mean('points', 1)} AS mean_points,
+  {d_mean('minutes_played', 1)} AS mean_minutes
+FROM clean_stats WHERE games_played >= 20 AND age IS NOT NULL GROUP BY age"""
+
+SEASON_STATS_RECONCILIATION_SQL = f"""WITH {CLEAN_SEASON_STATS_CTE}, {PLAYER_SEASON_AVERAGES_CTE}
+SELECT s.player_name, s.season, s.team, s.games_played AS stats_games, a.games_played AS box_games,
+  s.games_played - a.games_played AS games_diff, s.points AS stats_ppg, a.ppg AS box_ppg
+FROM clean_stats s JOIN averages a
+  ON s.player_name = a.player_name AND s.season = a.season AND s.team = a.team"""
+
+TOT_ROW_RECONCILIATION_SQL = f"""WITH {CLEAN_SEASON_STATS_CTE},
+tot AS (SELECT player AS player_name, season, arg_min(g, row_id) AS tot_games
+  FROM season_stats WHERE tm = 'TOT' GROUP BY player, season),
+per AS (SELECT player_name, season, count(*) AS n, CAST(sum(games_played) AS BIGINT) AS games
+  FROM clean_stats GROUP BY player_name, season)
+SELECT t.player_name, t.season, t.tot_games, coalesce(p.n, 0) AS stint_count, p.games AS stint_games
+FROM tot t LEFT JOIN per p ON t.player_name = p.player_name AND t.season = p.season"""
+
+ROSTER_PROFILE_BY_POSITION_SQL = f"""
+SELECT position, count(*) AS players, {d_mean('height_inches', 1)} AS mean_height,
+  {d_mean('weight_lbs', 1)} AS mean_weight, count(*) FILTER (WHERE draft_year IS NULL) AS undrafted,
+  min(draft_year) AS first_draft_year, max(draft_year) AS last_draft_year
+FROM roster GROUP BY position"""
+
+NAMESAKE_REPORT_SQL = """
+SELECT full_name, count(DISTINCT player_id) AS player_count, list(DISTINCT player_id ORDER BY player_id) AS player_ids
+FROM roster GROUP BY full_name HAVING count(DISTINCT player_id) >= 2"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statline.functions import parse_game_date
+from statline.functions.sql_text import d_date
 
 
 def box_score_consistency_checks(raw_box: DataFrame) -> DataFrame:
@@ -84,3 +85,53 @@ def late_box_score_rows(raw_box: DataFrame, since: str = "2015-07-01", max_days:
         .withColumn("lateness_days", late.cast("int"))
         .filter(F.col("lateness_days") > max_days)
     )
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+# DuckDB SQL over the raw tables, stating what the reports return.
+
+BOX_SCORE_CONSISTENCY_CHECKS_SQL = """
+SELECT row_id, 'points' AS rule FROM box_scores WHERE pts <> 2 * fgm + coalesce(fg3m, 0) + ftm
+UNION ALL SELECT row_id, 'rebounds' FROM box_scores WHERE reb <> oreb + dreb
+UNION ALL SELECT row_id, 'made_over_attempted' FROM box_scores
+  WHERE coalesce(fgm > fga, false) OR coalesce(fg3m > fg3a, false) OR coalesce(ftm > fta, false)
+UNION ALL SELECT row_id, 'threes_over_field_goals' FROM box_scores WHERE fg3m > fgm
+UNION ALL SELECT row_id, 'fg_pct' FROM box_scores
+  WHERE fga > 0 AND fgm IS NOT NULL
+    AND (fg_pct IS NULL OR abs(CAST(round(fg_pct * 1000000) AS HUGEINT) * fga - fgm * 1000000) * 10000 > 5 * fga * 1000000)"""
+
+
+def _dup_sql(table: str, keys: list[str], values: list[str]) -> str:
+    k, v = ", ".join(keys), ", ".join(values)
+    return f"""SELECT '{table}' AS table_name, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_keys,
+  count(*) FILTER (WHERE n >= 2) AS repeated_keys, count(*) FILTER (WHERE variants >= 2) AS conflicting_keys
+FROM (SELECT {k}, sum(c) AS n, count(*) AS variants
+      FROM (SELECT {k}, {v}, count(*) AS c FROM {table} GROUP BY ALL) GROUP BY {k})"""
+
+
+_BOX_VALUES = ["season", "team", "game_date", "matchup", "wl", "min", "fgm", "fga", "fg_pct", "fg3m", "fg3a",
+               "fg3_pct", "ftm", "fta", "ft_pct", "oreb", "dreb", "reb", "ast", "stl", "blk", "tov", "pf", "pts",
+               "plus_minus", "video_available"]
+_STAT_VALUES = ["pos", "age", "g", "gs", "mp", "fg", "fga", "fg_pct", "fg3", "fg3a", "fg3_pct", "fg2", "fg2a",
+                "fg2_pct", "efg_pct", "ft", "fta", "ft_pct", "orb", "drb", "trb", "ast", "stl", "blk", "tov", "pf", "pts"]
+DUPLICATE_KEY_REPORT_SQL = "\nUNION ALL\n".join([
+    _dup_sql("box_scores", ["player_name", "game_id"], _BOX_VALUES),
+    _dup_sql("season_stats", ["player", "season", "tm"], _STAT_VALUES),
+    _dup_sql("salaries", ["player_name", "season_start_year"], ["salary", "inflation_adj_salary"]),
+])
+
+ERA_COVERAGE_REPORT_SQL = """
+SELECT season, count(*) AS lines,
+  avg(CASE WHEN fg3a IS NULL THEN 1.0 ELSE 0.0 END) AS null_fg3a,
+  avg(CASE WHEN stl IS NULL THEN 1.0 ELSE 0.0 END) AS null_stl,
+  avg(CASE WHEN blk IS NULL THEN 1.0 ELSE 0.0 END) AS null_blk,
+  avg(CASE WHEN tov IS NULL THEN 1.0 ELSE 0.0 END) AS null_tov,
+  avg(CASE WHEN plus_minus IS NULL THEN 1.0 ELSE 0.0 END) AS null_plus_minus
+FROM box_scores GROUP BY season"""
+
+LATE_BOX_SCORE_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT row_id, game_id, player_name, {d_date('game_date')} AS game_date, loaded_at,
+    CAST(datediff('day', {d_date('game_date')}, CAST(loaded_at AS DATE)) AS INTEGER) AS lateness_days
+  FROM box_scores)
+WHERE game_date IS NOT NULL AND game_date >= DATE '2015-07-01' AND lateness_days > 30"""

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statline.functions import exact_mean, exact_ratio, normalize_name
+from statline.functions.sql_text import d_mean, d_micros, d_ratio
 from statline.operators import top_n_per_group
+from statline.plans.cleaning import CLEAN_BOX_SCORES_CTE, CLEAN_PAYROLL_CTE, CLEAN_SALARIES_CTE
+from statline.plans.views import PLAYER_SEASON_AVERAGES_CTE, PLAYER_STATS_WITH_SALARY_CTE, SALARY_TRAINING_SET_CTE
 
 
 def salary_rank_in_season(salaries: DataFrame) -> DataFrame:
@@ -124,3 +127,70 @@ def payroll_conflicts(payroll: DataFrame) -> DataFrame:
         )
         .filter(F.col("rows") >= 2)
     )
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+# DuckDB SQL over the raw tables, stating what the salary analytics return.
+
+
+def _d_norm(expr: str) -> str:
+    """Name key in DuckDB: accents stripped, lower case, trimmed, blanks collapsed."""
+    stripped = f"regexp_replace(lower(strip_accents({expr})), '^\\s+|\\s+$', '', 'g')"
+    return f"regexp_replace({stripped}, '\\s+', ' ', 'g')"
+
+
+SALARY_RANK_IN_SEASON_SQL = f"""WITH {CLEAN_SALARIES_CTE}
+SELECT player_name, season, salary,
+  CAST(rank() OVER (PARTITION BY season ORDER BY salary DESC) AS INTEGER) AS salary_rank
+FROM clean_sal"""
+
+SALARY_GROWTH_BY_PLAYER_SQL = f"""WITH {CLEAN_SALARIES_CTE}
+SELECT c.player_name, c.season, c.salary, p.salary AS prev_salary,
+  {d_ratio('(c.salary - p.salary) * 100', 'p.salary', 1)} AS growth_pct
+FROM clean_sal c LEFT JOIN clean_sal p ON p.player_name = c.player_name AND p.season = c.season - 1"""
+
+POSITION_SALARY_SUMMARY_SQL = f"""WITH {SALARY_TRAINING_SET_CTE}
+SELECT season, position, count(*) AS rows, {d_mean('salary', 0)} AS mean_salary, max(salary) AS max_salary
+FROM training GROUP BY season, position"""
+
+VALUE_PER_MILLION_LEADERS_SQL = f"""WITH {PLAYER_STATS_WITH_SALARY_CTE},
+ranked AS (
+  SELECT season, CAST(row_number() OVER (PARTITION BY season ORDER BY ppg_per_million DESC,
+      player_name COLLATE "C", team COLLATE "C") AS INTEGER) AS rank,
+    player_name, team, ppg, salary, ppg_per_million
+  FROM with_salary WHERE games_played >= 20 AND ppg_per_million IS NOT NULL)
+SELECT * FROM ranked WHERE rank <= 10"""
+
+SCORING_SALARY_CORRELATION_SQL = f"""WITH {PLAYER_STATS_WITH_SALARY_CTE}
+SELECT season, count(*) AS pairs,
+  CASE WHEN count(*) >= 2 AND var_pop(ppg) > 0 AND var_pop(salary) > 0 THEN corr(ppg, salary) END AS correlation
+FROM with_salary WHERE games_played >= 20 AND ppg IS NOT NULL AND salary IS NOT NULL GROUP BY season"""
+
+SALARY_JOIN_COVERAGE_SQL = f"""WITH {PLAYER_SEASON_AVERAGES_CTE}, {CLEAN_SALARIES_CTE},
+stints AS (SELECT player_name, season, {_d_norm('player_name')} AS norm FROM averages
+  WHERE season >= 1990 AND player_name IS NOT NULL),
+exact AS (SELECT DISTINCT player_name, season FROM clean_sal),
+normed AS (SELECT DISTINCT {_d_norm('player_name')} AS norm, season FROM clean_sal),
+agg AS (
+  SELECT s.season, count(*) AS stints, count(e.season) AS exact_matches, count(n.season) AS normalized_matches
+  FROM stints s LEFT JOIN exact e ON e.player_name = s.player_name AND e.season = s.season
+  LEFT JOIN normed n ON n.norm = s.norm AND n.season = s.season
+  GROUP BY s.season)
+SELECT *, {d_ratio('exact_matches * 100', 'stints', 1)} AS coverage_pct FROM agg"""
+
+NAME_VARIANT_REPORT_SQL = f"""WITH {CLEAN_BOX_SCORES_CTE}, {CLEAN_SALARIES_CTE},
+b AS (SELECT DISTINCT player_name AS box_name, season FROM clean_box WHERE player_name IS NOT NULL),
+s AS (SELECT DISTINCT player_name AS salary_name, season FROM clean_sal),
+bn AS (SELECT DISTINCT box_name, {_d_norm('box_name')} AS normalized_name FROM b),
+sn AS (SELECT DISTINCT salary_name, {_d_norm('salary_name')} AS normalized_name FROM s),
+pairs AS (SELECT bn.box_name, sn.salary_name, bn.normalized_name FROM bn JOIN sn
+  ON bn.normalized_name = sn.normalized_name WHERE bn.box_name <> sn.salary_name)
+SELECT p.box_name, p.salary_name, p.normalized_name,
+  (SELECT count(*) FROM b JOIN s ON b.season = s.season
+   WHERE b.box_name = p.box_name AND s.salary_name = p.salary_name) AS shared_seasons
+FROM pairs p"""
+
+PAYROLL_CONFLICTS_SQL = f"""WITH {CLEAN_PAYROLL_CTE}
+SELECT team_name, season, count(*) AS rows, count(DISTINCT payroll) AS distinct_payrolls,
+  min(payroll) AS min_payroll, max(payroll) AS max_payroll
+FROM clean_pay GROUP BY team_name, season HAVING count(*) >= 2"""

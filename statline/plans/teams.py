@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statline.functions import exact_ratio
+from statline.functions.sql_text import d_ratio
+from statline.plans.cleaning import CLEAN_BOX_SCORES_CTE, CLEAN_PAYROLL_CTE, CLEAN_SALARIES_CTE, CLEAN_SEASON_STATS_CTE
 
 GAME = ["team", "season", "game_id"]
 
@@ -144,3 +146,85 @@ def team_roster_turnover(stints: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_back"), 1)).alias("returning"),
     )
     return agg.withColumn("new_players", F.col("roster_size") - F.col("returning"))
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+# DuckDB SQL over the raw tables, stating what the team summaries return.
+
+GAME_RESULTS_CTE = """game_results AS (
+  SELECT team, season, game_id,
+    coalesce(bool_or(wl = 'W'), false) AND NOT coalesce(bool_or(wl = 'L'), false) AS won,
+    coalesce(bool_or(wl = 'L'), false) AND NOT coalesce(bool_or(wl = 'W'), false) AS lost,
+    coalesce(bool_or(contains(matchup, ' vs. ')), false) AND NOT coalesce(bool_or(contains(matchup, ' @ ')), false) AS at_home,
+    coalesce(bool_or(contains(matchup, ' @ ')), false) AND NOT coalesce(bool_or(contains(matchup, ' vs. ')), false) AS away
+  FROM box_scores GROUP BY team, season, game_id)"""
+
+RECORDS_CTE = f"""{GAME_RESULTS_CTE},
+records AS (
+  SELECT team, season, count(*) AS games, count(*) FILTER (WHERE won) AS wins,
+    count(*) FILTER (WHERE lost) AS losses
+  FROM game_results GROUP BY team, season)"""
+
+TEAM_SEASON_RECORDS_SQL = f"""WITH {RECORDS_CTE}
+SELECT *, {d_ratio('wins', 'wins + losses', 3)} AS win_pct FROM records"""
+
+HOME_COURT_ADVANTAGE_SQL = f"""WITH {GAME_RESULTS_CTE},
+agg AS (
+  SELECT team, season, count(*) FILTER (WHERE at_home) AS home_games,
+    count(*) FILTER (WHERE at_home AND won) AS home_wins,
+    count(*) FILTER (WHERE away) AS away_games, count(*) FILTER (WHERE away AND won) AS away_wins
+  FROM game_results WHERE (won OR lost) AND (at_home OR away) GROUP BY team, season)
+SELECT team, season, home_games, home_wins, {d_ratio('home_wins', 'home_games', 3)} AS home_win_pct,
+  away_games, away_wins, {d_ratio('away_wins', 'away_games', 3)} AS away_win_pct
+FROM agg"""
+
+WIN_LOSS_CONSISTENCY_SQL = """WITH per_team AS (
+  SELECT game_id, team, coalesce(bool_or(wl = 'W'), false) AS w, coalesce(bool_or(wl = 'L'), false) AS l
+  FROM box_scores GROUP BY game_id, team),
+per_game AS (
+  SELECT game_id, count(team) AS team_count, count(*) FILTER (WHERE w AND NOT l) AS win_teams,
+    count(*) FILTER (WHERE l AND NOT w) AS loss_teams
+  FROM per_team GROUP BY game_id)
+SELECT * FROM per_game WHERE NOT (team_count = 2 AND win_teams = 1 AND loss_teams = 1)"""
+
+TEAM_GAME_TOTALS_SQL = f"""WITH {CLEAN_BOX_SCORES_CTE}
+SELECT game_id, team, min(season) AS season, count(*) AS players, CAST(sum(points) AS BIGINT) AS points,
+  CAST(sum(rebounds) AS BIGINT) AS rebounds, CAST(sum(assists) AS BIGINT) AS assists
+FROM clean_box GROUP BY game_id, team"""
+
+TEAM_PAYROLL_CTE = f"""{CLEAN_PAYROLL_CTE},
+team_payroll AS (
+  SELECT f.team_code AS team, p.season, max(p.payroll) AS payroll
+  FROM clean_pay p JOIN franchises f ON regexp_replace(p.team_name, '^\\s+|\\s+$', '', 'g') = f.team_name
+  GROUP BY f.team_code, p.season)"""
+
+TEAM_PAYROLL_EFFICIENCY_SQL = f"""WITH {RECORDS_CTE}, {TEAM_PAYROLL_CTE}
+SELECT p.team, p.season, p.payroll, r.wins, r.losses,
+  CASE WHEN r.wins > 0 THEN {d_ratio('p.payroll', 'r.wins', 0)} END AS cost_per_win
+FROM team_payroll p JOIN records r ON p.team = r.team AND p.season = r.season"""
+
+SALARIED_STINTS_CTE = f"""{CLEAN_SEASON_STATS_CTE}, {CLEAN_SALARIES_CTE},
+stints_paid AS (
+  SELECT st.player_name, st.season, st.team, s.salary
+  FROM clean_stats st JOIN clean_sal s ON st.player_name = s.player_name AND st.season = s.season)"""
+
+SALARY_SHARE_OF_PAYROLL_SQL = f"""WITH {SALARIED_STINTS_CTE}, {TEAM_PAYROLL_CTE}
+SELECT sp.player_name, sp.season, sp.team, sp.salary, tp.payroll,
+  {d_ratio('sp.salary * 100', 'tp.payroll', 2)} AS share_pct
+FROM stints_paid sp JOIN team_payroll tp ON sp.team = tp.team AND sp.season = tp.season"""
+
+TEAM_SALARY_VS_PAYROLL_SQL = f"""WITH {SALARIED_STINTS_CTE}, {TEAM_PAYROLL_CTE},
+listed AS (SELECT team, season, count(*) AS players, CAST(sum(salary) AS BIGINT) AS listed_salaries
+  FROM stints_paid GROUP BY team, season)
+SELECT l.team, l.season, l.players, l.listed_salaries, tp.payroll, tp.payroll - l.listed_salaries AS gap
+FROM listed l LEFT JOIN team_payroll tp ON l.team = tp.team AND l.season = tp.season"""
+
+TEAM_ROSTER_TURNOVER_SQL = f"""WITH {CLEAN_SEASON_STATS_CTE},
+members AS (SELECT DISTINCT team, season, player_name FROM clean_stats),
+agg AS (
+  SELECT m.team, m.season, count(m.player_name) AS roster_size,
+    count(p.player_name) AS "returning"
+  FROM members m LEFT JOIN members p
+    ON p.team = m.team AND p.season = m.season - 1 AND p.player_name = m.player_name
+  GROUP BY m.team, m.season)
+SELECT *, roster_size - "returning" AS new_players FROM agg"""

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statline.functions import cost_per_point, exact_mean, per_million
+from statline.functions.sql_text import d_mean, d_micros, d_ratio
+from statline.plans.cleaning import CLEAN_BOX_SCORES_CTE, CLEAN_SALARIES_CTE, CLEAN_SEASON_STATS_CTE
 
 STINT = ["player_name", "season", "team"]
 
@@ -120,3 +122,62 @@ def salary_training_set(
         "fg_pct", "fg3_pct", "ft_pct", "efg_pct",
         F.col("salary_inflation_adj").alias("salary"),
     )
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+# DuckDB SQL over the raw tables, stating what the views return.
+
+_AVERAGES_SELECT = f"""SELECT player_name, season, team, count(*) AS games_played,
+  {d_mean('minutes', 1)} AS mpg, {d_mean('points', 1)} AS ppg, {d_mean('rebounds', 1)} AS rpg,
+  {d_mean('assists', 1)} AS apg, {d_mean('steals', 1)} AS spg, {d_mean('blocks', 1)} AS bpg,
+  {d_mean('turnovers', 1)} AS tpg, {d_mean('fg_pct', 3)} AS fg_pct, {d_mean('fg3_pct', 3)} AS fg3_pct,
+  {d_mean('ft_pct', 3)} AS ft_pct, {d_mean('true_shooting_pct', 3)} AS ts_pct,
+  {d_mean('pts_per36', 1)} AS pts_per36, {d_mean('plus_minus', 1)} AS avg_plus_minus,
+  CAST(sum(points) AS BIGINT) AS total_points, CAST(sum(rebounds) AS BIGINT) AS total_rebounds,
+  CAST(sum(assists) AS BIGINT) AS total_assists
+FROM clean_box GROUP BY player_name, season, team"""
+
+PLAYER_SEASON_AVERAGES_CTE = f"""{CLEAN_BOX_SCORES_CTE},
+averages AS ({_AVERAGES_SELECT})"""
+
+PLAYER_SEASON_AVERAGES_SQL = f"WITH {PLAYER_SEASON_AVERAGES_CTE} SELECT * FROM averages"
+
+PLAYER_CAREERS_SQL = f"""WITH {CLEAN_BOX_SCORES_CTE}
+SELECT player_name, min(season) AS first_season, max(season) AS last_season,
+  count(DISTINCT season) AS seasons_played, count(*) AS career_games,
+  CAST(sum(points) AS BIGINT) AS career_points, CAST(sum(rebounds) AS BIGINT) AS career_rebounds,
+  CAST(sum(assists) AS BIGINT) AS career_assists,
+  {d_mean('points', 1)} AS career_ppg, {d_mean('rebounds', 1)} AS career_rpg,
+  {d_mean('assists', 1)} AS career_apg, {d_mean('true_shooting_pct', 3)} AS career_ts_pct
+FROM clean_box GROUP BY player_name HAVING count(*) >= 50"""
+
+LEAGUE_TRENDS_SQL = f"""WITH {CLEAN_BOX_SCORES_CTE}
+SELECT season, count(DISTINCT player_name) AS total_players, count(*) AS total_game_entries,
+  {d_mean('points', 1)} AS league_avg_ppg, {d_mean('rebounds', 1)} AS league_avg_rpg,
+  {d_mean('assists', 1)} AS league_avg_apg, {d_mean('fg_pct', 3)} AS league_avg_fg_pct,
+  {d_mean('fg3_pct', 3)} AS league_avg_fg3_pct, {d_mean('fg3_attempted', 1)} AS league_avg_fg3a,
+  {d_mean('true_shooting_pct', 3)} AS league_avg_ts_pct
+FROM clean_box GROUP BY season ORDER BY season"""
+
+PLAYER_STATS_WITH_SALARY_CTE = f"""{PLAYER_SEASON_AVERAGES_CTE},
+{CLEAN_SALARIES_CTE},
+with_salary AS (
+  SELECT a.player_name, a.season, a.team, a.games_played, a.mpg, a.ppg, a.rpg, a.apg, a.ts_pct,
+    a.avg_plus_minus, s.salary, s.salary_inflation_adj,
+    CASE WHEN a.total_points > 0 THEN {d_ratio('s.salary', 'a.total_points', 0)} END AS cost_per_point,
+    CASE WHEN s.salary > 0 THEN {d_ratio(d_micros('a.ppg'), 's.salary', 2)} END AS ppg_per_million
+  FROM averages a JOIN clean_sal s ON a.player_name = s.player_name AND a.season = s.season)"""
+
+PLAYER_STATS_WITH_SALARY_SQL = f"WITH {PLAYER_STATS_WITH_SALARY_CTE} SELECT * FROM with_salary"
+
+SALARY_TRAINING_SET_CTE = f"""{CLEAN_SEASON_STATS_CTE},
+{CLEAN_SALARIES_CTE},
+training AS (
+  SELECT st.player_name, st.season, st.team, st.position, st.age, st.games_played,
+    st.minutes_played AS mpg, st.points AS ppg, st.total_rebounds AS rpg, st.assists AS apg,
+    st.steals AS spg, st.blocks AS bpg, st.fg_pct, st.fg3_pct, st.ft_pct, st.efg_pct,
+    s.salary_inflation_adj AS salary
+  FROM clean_stats st JOIN clean_sal s ON st.player_name = s.player_name AND st.season = s.season
+  WHERE st.games_played >= 20 AND st.minutes_played >= 10 AND s.salary_inflation_adj > 0)"""
+
+SALARY_TRAINING_SET_SQL = f"WITH {SALARY_TRAINING_SET_CTE} SELECT * EXCLUDE (team) FROM training"

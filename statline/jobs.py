@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.operators.sketches import approx_distinct, approx_quantiles
-from statline.plans import cleaning, models, pipeline, players, quality, salary, teams, views
-from statline.session import shared_dir
+from statline.plans import cleaning, incremental, models, pipeline, players, quality, salary, teams, views
+from statline.session import run_dir, shared_dir
 from statline.sources import raw_table, store_table
 
 log = logging.getLogger(__name__)
@@ -476,3 +476,38 @@ def salary_value_full_run(spark: SparkSession, root: str) -> DataFrame:
         log.info("model %s: %s", row["model"], row.asDict())
     preds = _store(spark, models.salary_predictions(fitted[models.BOOSTED], rows.drop("split")), "salary_predictions")
     return models.ranked_lists(preds)
+
+
+# ---------------------------------------------------------------- incremental upkeep
+
+def box_scores_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge landed box-score lines into a stored clean table, load period by load period.
+
+    Runs cover whole calendar years of loaded_at, newest first, so later
+    corrections meet earlier kept rows in both directions; the first run is
+    then repeated to show that a rerun changes nothing.  Each run is the same
+    merge as a single day's run.  The table starts empty in a fresh folder.
+    """
+    raw = raw_table(spark, root, "box_scores")
+    path = run_dir(spark, "box_score_merge")
+    years = sorted((r[0] for r in raw.select(F.year("loaded_at")).distinct().collect()), reverse=True)
+    for y in years + years[:1]:
+        touched = incremental.merge_box_score_days(spark, raw, f"{y}-01-01", f"{y}-12-31", path)
+        log.info("merged lines landed in %d: %d buckets touched", y, len(touched))
+    return incremental.stored_clean_box_scores(spark, path)
+
+
+def salary_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge salary listings into a stored clean salary table, batch by batch.
+
+    Batches are the listings of each decade of seasons, newest first, and the
+    first batch is applied twice; the table starts empty in a fresh folder.
+    """
+    raw = raw_table(spark, root, "salaries")
+    path = run_dir(spark, "salary_upsert")
+    decade = (F.floor(F.col("season_start_year") / 10) * 10).cast("int")
+    decades = sorted((r[0] for r in raw.select(decade).distinct().collect()), key=lambda d: (d is None, -(d or 0)))
+    for d in decades + decades[:1]:
+        batch = raw.filter(decade.isNull() if d is None else decade == d)
+        incremental.merge_salary_rows(spark, batch, path)
+    return incremental.stored_clean_salaries(spark, path)

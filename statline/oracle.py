@@ -52,6 +52,10 @@ def oracle_queries() -> dict[str, str]:
         "era_coverage_report": quality.ERA_COVERAGE_REPORT_SQL,
         "late_box_score_rows": quality.LATE_BOX_SCORE_ROWS_SQL,
         "player_season_averages": views.PLAYER_SEASON_AVERAGES_SQL,
+        "stream_season_averages": views.PLAYER_SEASON_AVERAGES_SQL,
+        "stream_clean_box_scores": cleaning.CLEAN_BOX_SCORES_SQL,
+        "box_scores_incremental_merge": cleaning.CLEAN_BOX_SCORES_SQL,
+        "salary_upsert": cleaning.CLEAN_SALARIES_SQL,
         "player_careers": views.PLAYER_CAREERS_SQL,
         "league_trends": views.LEAGUE_TRENDS_SQL,
         "player_stats_with_salary": views.PLAYER_STATS_WITH_SALARY_SQL,

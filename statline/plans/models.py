@@ -104,6 +104,12 @@ def with_split(rows: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- fitting
 
+def require_rows(train: DataFrame) -> None:
+    """Fail clearly when there is nothing to fit on."""
+    if train.limit(1).count() == 0:
+        raise ValueError("no complete salary-model rows to fit on")
+
+
 def _prep_stages() -> list:
     imputer = Imputer(strategy="mean", inputCols=IMPUTED, outputCols=[FILLED[f] for f in IMPUTED])
     assembler = VectorAssembler(
@@ -114,6 +120,7 @@ def _prep_stages() -> list:
 
 def fit_linear(train: DataFrame, max_iter: int = 20) -> PipelineModel:
     """Least squares without penalty (normal equations: one pass, well under max_iter)."""
+    require_rows(train)
     lr = LinearRegression(
         featuresCol=VECTOR, labelCol=LABEL, predictionCol=PREDICTION,
         maxIter=max_iter, regParam=0.0, elasticNetParam=0.0, solver="normal",
@@ -130,6 +137,7 @@ def fit_boosted(train: DataFrame, settings: BoostSettings = BoostSettings()) ->
     `checkpoint_every` rounds, so its lineage stays a few rounds deep and a
     lost executor recomputes at most that many rounds.
     """
+    require_rows(train)
     spark = train.sparkSession
     ensure_checkpoint_dir(spark)
     prep = Pipeline(stages=_prep_stages()).fit(train)

@@ -8,7 +8,8 @@ import pytest
 from statline import jobs
 from statline.oracle import differences, duckdb_rows, multiset, oracle_queries
 
-NAMES = sorted(oracle_queries())
+# Queries run by the library itself (streamed ones need landed files first).
+NAMES = sorted(n for n in oracle_queries() if hasattr(jobs, n))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -33,36 +33,61 @@ def exact_ratio(num: Column | str, den: Column | str, digits: int) -> Column:
     return F.round(q, digits).cast("double")
 
 
-def exact_mean(value: Column | str, digits: int) -> Column:
+def scaled_long(value: Column | str, decimals: int = 6) -> Column:
+    """value * 10^decimals as an exact long, for values with at most that many decimals."""
+    return F.rint(_col(value).cast("double") * F.lit(float(10 ** decimals))).cast("long")
+
+
+def long_ratio(num: Column, den: Column, digits: int) -> Column:
+    """num / den of integer-valued longs, rounded half away from zero, exactly.
+
+    Pure 64-bit integer arithmetic (an integral division) and one correctly
+    rounded final division, so it stays inside generated code.  NULL when
+    den is 0 or either side is NULL.
+    """
+    n, d = num.cast("long"), den.cast("long")
+    scale = 10 ** digits
+    q = F.call_function("div", F.abs(n) * F.lit(2 * scale) + F.abs(d), F.abs(d) * F.lit(2))
+    signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
+    return F.when(d != 0, signed.cast("double") / F.lit(float(scale)))
+
+
+def exact_mean(value: Column | str, digits: int, decimals: int = 6) -> Column:
     """Aggregate: mean of non-NULL values, exact, rounded half away from zero.
 
-    The sum is an exact decimal and the rounding an integer division, so the
+    Values (with at most `decimals` decimal places) are summed as exact
+    longs, and the rounding is an integer division over decimals, so the
     result does not depend on summation order or partitioning.  NULL when
     the group has no values.
     """
-    x = _col(value).cast(VALUE_TYPE)
-    s = F.sum(x).cast(SUM_TYPE)
+    x = scaled_long(value, decimals)
+    s = F.sum(x).cast("decimal(38,0)")
     n = F.count(x)
     scale = 10 ** digits
-    # floor((2 * |s| * 10^d + n) / (2 * n)) is |mean| * 10^d rounded half up.
-    scaled = F.call_function("div", F.abs(s) * F.lit(2 * scale) + n, n * F.lit(2))
+    unit = 10 ** decimals
+    # floor((2 * |s| * 10^d + n * unit) / (2 * n * unit)) is |mean| * 10^d rounded half up.
+    scaled = F.call_function(
+        "div", F.abs(s) * F.lit(2 * scale) + n.cast("decimal(38,0)") * F.lit(unit), n.cast("decimal(38,0)") * F.lit(2 * unit)
+    )
     return F.when(n > 0, F.signum(s) * scaled.cast("double") / F.lit(float(scale)))
 
 
-def exact_mean_over(value: Column | str, digits: int, window) -> Column:
+def exact_mean_over(value: Column | str, digits: int, window, decimals: int = 6) -> Column:
     """Window version of `exact_mean`: exact mean over the window's frame, rounded."""
-    x = _col(value).cast(VALUE_TYPE)
-    s = F.sum(x).over(window).cast(SUM_TYPE)
+    x = scaled_long(value, decimals)
+    s = F.sum(x).over(window)
     n = F.count(x).over(window)
-    scale = 10 ** digits
-    scaled = F.call_function("div", F.abs(s) * F.lit(2 * scale) + n, n * F.lit(2))
-    return F.when(n > 0, F.signum(s) * scaled.cast("double") / F.lit(float(scale)))
+    return F.when(n > 0, long_ratio(s, n * F.lit(10 ** decimals), digits))
 
 
 def per_minutes(stat: Column | str, minutes: Column | str, basis: int = 36, digits: int = 1) -> Column:
-    """stat / minutes * basis, rounded; NULL if the stat is NULL or minutes are not positive."""
+    """stat / minutes * basis, rounded; NULL if the stat is NULL or minutes are not positive.
+
+    Exact for whole-number stats and minutes with up to 6 decimal places.
+    """
     m = _col(minutes)
-    return F.when(m > 0, exact_ratio(_col(stat).cast(VALUE_TYPE) * F.lit(basis), m, digits))
+    num = _col(stat).cast("long") * F.lit(basis * 10 ** 6)
+    return F.when(m > 0, long_ratio(num, scaled_long(m, 6), digits))
 
 
 def true_shooting(points: Column | str, fga: Column | str, fta: Column | str, digits: int = 3) -> Column:
@@ -70,8 +95,9 @@ def true_shooting(points: Column | str, fga: Column | str, fta: Column | str, di
 
     Not capped at 1.
     """
-    den = F.lit(2) * (_col(fga).cast(VALUE_TYPE) + F.lit(0.44).cast("decimal(3,2)") * _col(fta).cast(VALUE_TYPE))
-    return F.when(den > 0, exact_ratio(points, den, digits))
+    # points / (2 * (fga + 0.44 * fta)) == 100 * points / (200 * fga + 88 * fta)
+    den = _col(fga).cast("long") * F.lit(200) + _col(fta).cast("long") * F.lit(88)
+    return F.when(den > 0, long_ratio(_col(points).cast("long") * F.lit(100), den, digits))
 
 
 def cost_per_point(salary: Column | str, points: Column | str) -> Column:

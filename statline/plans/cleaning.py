@@ -3,7 +3,8 @@
 Each cleaner takes the raw DataFrame (as read by `sources.raw`) and returns
 the clean one.  Filters run before de-duplication, so a bad line never
 displaces a good one, and the surviving duplicate is always the one with
-the smallest export index (`row_id`), whatever the partitioning.
+the smallest export index (`row_id`, unique in every raw export), whatever
+the partitioning.
 """
 
 from __future__ import annotations

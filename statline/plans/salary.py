@@ -46,7 +46,7 @@ def position_salary_summary(training: DataFrame) -> DataFrame:
     """Per (season, position) of the model rows: count, rounded mean and top salary."""
     return training.groupBy("season", "position").agg(
         F.count(F.lit(1)).alias("rows"),
-        exact_mean("salary", 0).alias("mean_salary"),
+        exact_mean("salary", 0, decimals=0).alias("mean_salary"),
         F.max("salary").alias("max_salary"),
     )
 

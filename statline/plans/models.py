@@ -55,6 +55,7 @@ class BoostSettings:
     subsample: float = 0.8
     seed: int = 42
     checkpoint_every: int = 5
+    rows_per_partition: int = 1_000_000
 
 
 def model_slug(name: str) -> str:
@@ -141,8 +142,14 @@ def fit_boosted(train: DataFrame, settings: BoostSettings = BoostSettings()) ->
     spark = train.sparkSession
     ensure_checkpoint_dir(spark)
     prep = Pipeline(stages=_prep_stages()).fit(train)
-    data = prep.transform(train).select(VECTOR, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
-    base = data.agg(F.avg(LABEL)).first()[0] or 0.0
+    data = prep.transform(train).select(VECTOR, LABEL)
+    stats = data.agg(F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("mean")).first()
+    base = stats["mean"] or 0.0
+    # Every round runs a few jobs per tree level; partitions sized to the rows
+    # keep small inputs from paying per-task overhead on empty slices, while
+    # large inputs keep one partition per `rows_per_partition` rows.
+    parts = max(1, -(-stats["n"] // settings.rows_per_partition))
+    data = data.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     current = data.withColumn("_resid", F.col(LABEL) - F.lit(base)).select(VECTOR, "_resid").checkpoint()
     forests = []
     previous = None

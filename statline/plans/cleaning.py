@@ -37,16 +37,17 @@ SEASON_STATS_KEY = ["player_name", "season", "team"]
 SALARY_KEY = ["player_name", "season"]
 
 
-def typed_box_scores(raw: DataFrame) -> DataFrame:
+def typed_box_scores(raw: DataFrame, parse_dates: bool = True) -> DataFrame:
     """Raw box-score lines renamed and typed; minutes and dates parsed leniently.
 
-    Keeps `row_id` and `loaded_at`.  No row is removed.
+    Keeps `row_id` and `loaded_at`.  No row is removed.  With
+    `parse_dates=False` the date stays text, for parsing later.
     """
     cols = []
     for c in BOX_SCORES:
         if c.raw == "min":
             cols.append(parse_minutes(F.col("min")).alias("minutes"))
-        elif c.raw == "game_date":
+        elif c.raw == "game_date" and parse_dates:
             cols.append(parse_game_date(F.col("game_date")).alias("game_date"))
         else:
             cols.append(F.col(c.raw).try_cast(c.dtype).alias(c.clean))
@@ -71,10 +72,12 @@ def clean_box_scores(raw: DataFrame, keep_row_id: bool = False) -> DataFrame:
 
     Lines whose minutes are not a plain decimal above 0 drop first; then the
     smallest `row_id` of each key survives (names compare exactly, NULL
-    names form one group).
+    names form one group).  Dates are parsed after the de-duplication
+    shuffle: duplicates are never parsed, and the parsing runs on the
+    evenly hashed partitions rather than on however the input is split.
     """
-    played = typed_box_scores(raw).filter(F.col("minutes") > 0)
-    kept = dedup_by_key(played, BOX_SCORE_KEY, "row_id")
+    played = typed_box_scores(raw, parse_dates=False).filter(F.col("minutes") > 0)
+    kept = dedup_by_key(played, BOX_SCORE_KEY, "row_id").withColumn("game_date", parse_game_date("game_date"))
     out = with_box_score_rates(kept)
     cols = (["row_id"] if keep_row_id else []) + CLEAN_BOX_SCORE_COLUMNS
     return out.select(*cols)

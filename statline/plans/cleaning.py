@@ -22,7 +22,7 @@ from statline.functions import (
     true_shooting,
 )
 from statline.functions.sql_text import d_date, d_micros, d_minutes, d_money, d_ratio
-from statline.operators import dedup_by_key, drop_total_rows
+from statline.operators import conform, dedup_by_key, drop_total_rows
 from statline.schemas import (
     BOX_SCORES,
     CLEAN_BOX_SCORE_COLUMNS,
@@ -88,8 +88,7 @@ def clean_season_stats(raw: DataFrame) -> DataFrame:
 
     Rows whose team is NULL or 'TOT' drop before de-duplication.
     """
-    typed = raw.select(F.col("row_id"), *[F.col(c.raw).try_cast(c.dtype).alias(c.clean) for c in SEASON_STATS if c.raw != "row_id"])
-    stints = drop_total_rows(typed, "team", "TOT")
+    stints = drop_total_rows(conform(raw, SEASON_STATS), "team", "TOT")
     return dedup_by_key(stints, SEASON_STATS_KEY, "row_id").select(*CLEAN_SEASON_STATS_COLUMNS)
 
 

@@ -21,9 +21,23 @@ def read_raw(spark: SparkSession, path: str, spec: Sequence[Column]) -> DataFram
     return spark.read.schema(raw_schema(list(spec))).parquet(path)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read raw table `name` from folder `root` (`<root>/<name>.parquet`)."""
-    return read_raw(spark, f"{root.rstrip('/')}/{name}.parquet", RAW_SPECS[name])
+    """Read raw table `name` from folder `root`.
+
+    `<root>/<name>.parquet` (a file or folder of Parquet) is preferred; a
+    CSV export `<root>/<name>.csv` with the original headers is read
+    through `csv_scan` into the same columns.
+    """
+    base = f"{root.rstrip('/')}/{name}"
+    if not _exists(spark, f"{base}.parquet") and _exists(spark, f"{base}.csv"):
+        return csv_scan(spark, f"{base}.csv", RAW_SPECS[name])
+    return read_raw(spark, f"{base}.parquet", RAW_SPECS[name])
 
 
 def csv_scan(spark: SparkSession, path: str, spec: Sequence[Column] | None = None, infer: bool = False) -> DataFrame:

@@ -224,6 +224,21 @@ def team_salary_vs_payroll(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def team_payroll_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Franchise payroll per season in listed and 2023 dollars, with the change from the season before."""
+    return teams.team_payroll_trend(clean_payroll_rows(spark, root), raw_table(spark, root, "franchises"))
+
+
+def team_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Longest winning and losing runs of every team-season."""
+    return teams.team_streaks(raw_table(spark, root, "box_scores"))
+
+
+def position_scoring_by_era(spark: SparkSession, root: str) -> DataFrame:
+    """Scoring, minutes, three-point attempts and effective shooting by decade and position."""
+    return players.position_scoring_by_era(clean_season_stat_rows(spark, root))
+
+
 def team_roster_turnover(spark: SparkSession, root: str) -> DataFrame:
     """Roster size and returning players per team-season."""
     return teams.team_roster_turnover(clean_season_stat_rows(spark, root))

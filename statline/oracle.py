@@ -39,6 +39,9 @@ def oracle_queries() -> dict[str, str]:
         "salary_share_of_payroll": teams.SALARY_SHARE_OF_PAYROLL_SQL,
         "team_salary_vs_payroll": teams.TEAM_SALARY_VS_PAYROLL_SQL,
         "team_roster_turnover": teams.TEAM_ROSTER_TURNOVER_SQL,
+        "team_payroll_trend": teams.TEAM_PAYROLL_TREND_SQL,
+        "team_streaks": teams.TEAM_STREAKS_SQL,
+        "position_scoring_by_era": players.POSITION_SCORING_BY_ERA_SQL,
         "salary_rank_in_season": salary.SALARY_RANK_IN_SEASON_SQL,
         "salary_growth_by_player": salary.SALARY_GROWTH_BY_PLAYER_SQL,
         "position_salary_summary": salary.POSITION_SALARY_SUMMARY_SQL,

@@ -204,6 +204,23 @@ def namesake_report(roster: DataFrame) -> DataFrame:
     )
 
 
+def position_scoring_by_era(stints: DataFrame, min_games: int = 20) -> DataFrame:
+    """Per decade and listed position, over stints of at least min_games: count and
+    rounded means of points, minutes, three-point attempts and effective shooting."""
+    return (
+        stints.filter((F.col("games_played") >= min_games) & F.col("position").isNotNull())
+        .withColumn("era", (F.floor(F.col("season") / 10) * 10).cast("int"))
+        .groupBy("era", "position")
+        .agg(
+            F.count(F.lit(1)).alias("stints"),
+            exact_mean("points", 1).alias("mean_ppg"),
+            exact_mean("minutes_played", 1).alias("mean_mpg"),
+            exact_mean("fg3_attempted", 1).alias("mean_fg3a"),
+            exact_mean("efg_pct", 3).alias("mean_efg_pct"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- SQL statements of the results
 # DuckDB SQL over the raw tables, stating what the summaries return.
 
@@ -302,3 +319,9 @@ FROM roster GROUP BY position"""
 NAMESAKE_REPORT_SQL = """
 SELECT full_name, count(DISTINCT player_id) AS player_count, list(DISTINCT player_id ORDER BY player_id) AS player_ids
 FROM roster GROUP BY full_name HAVING count(DISTINCT player_id) >= 2"""
+
+POSITION_SCORING_BY_ERA_SQL = f"""WITH {CLEAN_SEASON_STATS_CTE}
+SELECT CAST(floor(season / 10) * 10 AS INTEGER) AS era, position, count(*) AS stints,
+  {d_mean('points', 1)} AS mean_ppg, {d_mean('minutes_played', 1)} AS mean_mpg,
+  {d_mean('fg3_attempted', 1)} AS mean_fg3a, {d_mean('efg_pct', 3)} AS mean_efg_pct
+FROM clean_stats WHERE games_played >= 20 AND position IS NOT NULL GROUP BY ALL"""

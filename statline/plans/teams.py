@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from statline.functions import exact_ratio
-from statline.functions.sql_text import d_ratio
+from statline.functions import exact_ratio, parse_game_date
+from statline.functions.sql_text import d_date, d_ratio
 from statline.plans.cleaning import CLEAN_BOX_SCORES_CTE, CLEAN_PAYROLL_CTE, CLEAN_SALARIES_CTE, CLEAN_SEASON_STATS_CTE
 
 GAME = ["team", "season", "game_id"]
@@ -148,6 +148,55 @@ def team_roster_turnover(stints: DataFrame) -> DataFrame:
     return agg.withColumn("new_players", F.col("roster_size") - F.col("returning"))
 
 
+def team_payroll_trend(payroll: DataFrame, franchises: DataFrame) -> DataFrame:
+    """Per franchise and season: payroll in listed and in 2023 dollars, and the
+    change in 2023 dollars from the franchise's previous season."""
+    trimmed = payroll.select(
+        F.regexp_replace("team_name", r"(?U)^\s+|\s+$", "").alias("team_name"), "season", "payroll", "payroll_inflation_adj"
+    )
+    per_name = trimmed.groupBy("team_name", "season").agg(
+        F.max("payroll").alias("payroll"), F.max("payroll_inflation_adj").alias("payroll_adj")
+    )
+    fr = franchises.select(F.col("team_code").alias("team"), "team_name")
+    cur = per_name.join(fr, "team_name", "inner").select("team", "season", "payroll", "payroll_adj")
+    prev = cur.select("team", (F.col("season") + 1).alias("season"), F.col("payroll_adj").alias("prev_payroll_adj"))
+    return cur.join(prev, ["team", "season"], "left").select(
+        "team", "season", "payroll", "payroll_adj", "prev_payroll_adj",
+        F.when(
+            F.col("prev_payroll_adj") != 0,
+            exact_ratio((F.col("payroll_adj") - F.col("prev_payroll_adj")).cast("decimal(20,0)") * 100, "prev_payroll_adj", 1),
+        ).alias("change_pct"),
+    )
+
+
+def team_streaks(raw_box: DataFrame) -> DataFrame:
+    """Per team-season: dated games and the longest runs of consecutive wins and losses.
+
+    Games are ordered by date, then game id; a game that is neither a win nor
+    a loss ends both runs.  Runs are found as islands: within a team-season,
+    the game's position minus its position among games of the same result is
+    constant along a run.  Both windows share the (team, season) partitioning.
+    """
+    dates = raw_box.groupBy(*GAME).agg(F.min(parse_game_date("game_date")).alias("game_date"))
+    games = team_game_results(raw_box).join(dates, GAME, "inner").filter(F.col("game_date").isNotNull())
+    result = F.when(F.col("won"), "W").when(F.col("lost"), "L").otherwise("-")
+    order = [F.col("game_date"), F.col("game_id")]
+    by_team = Window.partitionBy("team", "season").orderBy(*order)
+    by_result = Window.partitionBy("team", "season", "_result").orderBy(*order)
+    islands = (
+        games.withColumn("_result", result)
+        .withColumn("_island", F.row_number().over(by_team) - F.row_number().over(by_result))
+        .groupBy("team", "season", "_result", "_island")
+        .agg(F.count(F.lit(1)).alias("_run"))
+    )
+    runs = islands.groupBy("team", "season").agg(
+        F.sum("_run").alias("games"),
+        F.coalesce(F.max(F.when(F.col("_result") == "W", F.col("_run"))), F.lit(0)).alias("longest_win_streak"),
+        F.coalesce(F.max(F.when(F.col("_result") == "L", F.col("_run"))), F.lit(0)).alias("longest_loss_streak"),
+    )
+    return runs.select("team", "season", F.col("games").cast("long").alias("games"), "longest_win_streak", "longest_loss_streak")
+
+
 # ---------------------------------------------------------------- SQL statements of the results
 # DuckDB SQL over the raw tables, stating what the team summaries return.
 
@@ -228,3 +277,28 @@ agg AS (
     ON p.team = m.team AND p.season = m.season - 1 AND p.player_name = m.player_name
   GROUP BY m.team, m.season)
 SELECT *, roster_size - "returning" AS new_players FROM agg"""
+
+TEAM_PAYROLL_TREND_SQL = f"""WITH {CLEAN_PAYROLL_CTE},
+cur AS (
+  SELECT f.team_code AS team, p.season, max(p.payroll) AS payroll, max(p.payroll_inflation_adj) AS payroll_adj
+  FROM clean_pay p JOIN franchises f ON regexp_replace(p.team_name, '^\\s+|\\s+$', '', 'g') = f.team_name
+  GROUP BY f.team_code, p.season)
+SELECT c.team, c.season, c.payroll, c.payroll_adj, p.payroll_adj AS prev_payroll_adj,
+  {d_ratio('(c.payroll_adj - p.payroll_adj) * 100', 'p.payroll_adj', 1)} AS change_pct
+FROM cur c LEFT JOIN cur p ON p.team = c.team AND p.season = c.season - 1"""
+
+TEAM_STREAKS_SQL = f"""WITH {GAME_RESULTS_CTE},
+dates AS (SELECT team, season, game_id, min({d_date('game_date')}) AS game_date FROM box_scores GROUP BY ALL),
+games AS (
+  SELECT g.*, d.game_date, CASE WHEN won THEN 'W' WHEN lost THEN 'L' ELSE '-' END AS result
+  FROM game_results g JOIN dates d USING (team, season, game_id) WHERE d.game_date IS NOT NULL),
+islands AS (
+  SELECT team, season, result,
+    row_number() OVER (PARTITION BY team, season ORDER BY game_date, game_id COLLATE "C")
+    - row_number() OVER (PARTITION BY team, season, result ORDER BY game_date, game_id COLLATE "C") AS island
+  FROM games),
+runs AS (SELECT team, season, result, island, count(*) AS run FROM islands GROUP BY ALL)
+SELECT team, season, CAST(sum(run) AS BIGINT) AS games,
+  coalesce(max(run) FILTER (WHERE result = 'W'), 0) AS longest_win_streak,
+  coalesce(max(run) FILTER (WHERE result = 'L'), 0) AS longest_loss_streak
+FROM runs GROUP BY team, season"""

@@ -15,30 +15,30 @@ from statline.plans.views import PLAYER_SEASON_AVERAGES_CTE, PLAYER_STATS_WITH_S
 def salary_rank_in_season(salaries: DataFrame) -> DataFrame:
     """Rank of every salary in its season, highest first; equal salaries share a rank.
 
-    The rank is 1 plus the number of larger salaries in the season.  It is
-    computed over the distinct (season, salary) values, whose counts combine
-    map-side, and joined back, so no task sorts a whole season's rows.
+    The rank is 1 plus the number of larger salaries in the season: one
+    window over the season, fed by the cleaning shuffle's narrow rows.
     """
-    counts = salaries.groupBy("season", "salary").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("season").orderBy(F.col("salary").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.select(
-        "season", "salary", (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias("salary_rank")
-    )
-    return salaries.select("player_name", "season", "salary").join(ranks, ["season", "salary"], "inner").select(
-        "player_name", "season", "salary", "salary_rank"
-    )
+    w = Window.partitionBy("season").orderBy(F.col("salary").desc())
+    return salaries.select("player_name", "season", "salary", F.rank().over(w).cast("int").alias("salary_rank"))
 
 
 def salary_growth_by_player(salaries: DataFrame) -> DataFrame:
-    """Each salary with the same player's salary of the season before and the change in percent."""
-    cur = salaries.select("player_name", "season", "salary")
-    prev = salaries.select("player_name", (F.col("season") + 1).alias("season"), F.col("salary").alias("prev_salary"))
-    return cur.join(prev, ["player_name", "season"], "left").select(
-        "player_name", "season", "salary", "prev_salary",
+    """Each salary with the same player's salary of the season before and the change in percent.
+
+    Clean salaries hold one row per (player, season), so a player's window
+    holds at most one row per season; the previous row counts only when it
+    is exactly one season earlier.
+    """
+    w = Window.partitionBy("player_name").orderBy("season")
+    prev_season = F.lag("season").over(w)
+    prev = F.when(prev_season == F.col("season") - 1, F.lag("salary").over(w))
+    out = salaries.select("player_name", "season", "salary", prev.alias("prev_salary"))
+    return out.withColumn(
+        "growth_pct",
         F.when(
             F.col("prev_salary") != 0,
             exact_ratio((F.col("salary") - F.col("prev_salary")).cast("decimal(20,0)") * 100, "prev_salary", 1),
-        ).alias("growth_pct"),
+        ),
     )
 
 
@@ -76,16 +76,26 @@ def scoring_salary_correlation(with_salary: DataFrame, min_games: int = 20) -> D
 
 
 def salary_join_coverage(averages: DataFrame, salaries: DataFrame, since: int = 1990) -> DataFrame:
-    """Per season, stints finding a salary by exact name and by normalised name."""
+    """Per season, stints finding a salary by exact name and by normalised name.
+
+    Equal names have equal normalised names, so one join on (normalised
+    name, season) finds both kinds of match; the salary side is read once.
+    """
     stints = averages.filter((F.col("season") >= since) & F.col("player_name").isNotNull()).select(
-        "player_name", "season", normalize_name("player_name").alias("_norm")
+        "player_name", "season", "team", normalize_name("player_name").alias("_norm")
     )
-    exact = salaries.select("player_name", "season").distinct().withColumn("_exact", F.lit(True))
-    norm = (
-        salaries.select(normalize_name("player_name").alias("_norm"), "season").distinct().withColumn("_normed", F.lit(True))
+    names = salaries.select(F.col("player_name").alias("_salary_name"), "season").distinct().withColumn(
+        "_norm", normalize_name("_salary_name")
     )
-    flagged = stints.join(exact, ["player_name", "season"], "left").join(norm, ["_norm", "season"], "left")
-    agg = flagged.groupBy("season").agg(
+    per_stint = (
+        stints.join(names, ["_norm", "season"], "left")
+        .groupBy("player_name", "season", "team")
+        .agg(
+            F.max(F.col("_salary_name") == F.col("player_name")).alias("_exact"),
+            F.max(F.col("_salary_name").isNotNull()).alias("_normed"),
+        )
+    )
+    agg = per_stint.groupBy("season").agg(
         F.count(F.lit(1)).alias("stints"),
         F.count(F.when(F.col("_exact"), 1)).alias("exact_matches"),
         F.count(F.when(F.col("_normed"), 1)).alias("normalized_matches"),
@@ -96,23 +106,42 @@ def salary_join_coverage(averages: DataFrame, salaries: DataFrame, since: int =
 def name_variant_report(box: DataFrame, salaries: DataFrame) -> DataFrame:
     """Box-score and salary names that differ as text but agree once normalised.
 
-    Names are reduced to distinct (name, season) pairs first; variants then
-    meet on an equi-join of the normalised name.
+    Both sides are reduced to distinct (name, season) rows, unioned and
+    grouped by normalised name; a group holds at most seasons x spellings
+    entries of one name.  Pairs and their shared seasons are then formed
+    inside each group with array functions, so each input is read once.
     """
-    b = box.filter(F.col("player_name").isNotNull()).select(F.col("player_name").alias("box_name"), "season").distinct()
-    s = salaries.select(F.col("player_name").alias("salary_name"), "season").distinct()
-    bn = b.select("box_name").distinct().withColumn("normalized_name", normalize_name("box_name"))
-    sn = s.select("salary_name").distinct().withColumn("normalized_name", normalize_name("salary_name"))
-    pairs = bn.join(sn, "normalized_name", "inner").filter(F.col("box_name") != F.col("salary_name"))
-    shared = (
-        pairs.join(b, "box_name", "inner")
-        .join(s, ["salary_name", "season"], "inner")
-        .groupBy("box_name", "salary_name")
-        .agg(F.count(F.lit(1)).alias("shared_seasons"))
-    )
-    return pairs.join(shared, ["box_name", "salary_name"], "left").select(
-        "box_name", "salary_name", "normalized_name", F.coalesce("shared_seasons", F.lit(0)).alias("shared_seasons")
+    b = box.filter(F.col("player_name").isNotNull()).select(
+        "season", F.col("player_name").alias("box_name"), F.lit(None).cast("string").alias("salary_name")
+    ).distinct()
+    s = salaries.select(
+        "season", F.lit(None).cast("string").alias("box_name"), F.col("player_name").alias("salary_name")
+    ).distinct()
+    entries = b.unionByName(s).withColumn("normalized_name", normalize_name(F.coalesce("box_name", "salary_name")))
+    groups = entries.groupBy("normalized_name").agg(F.collect_list(F.struct("season", "box_name", "salary_name")).alias("e"))
+
+    def names(side: str):
+        return F.array_distinct(F.transform(F.filter("e", lambda x: x[side].isNotNull()), lambda x: x[side]))
+
+    def seasons(side: str, name):
+        return F.array_distinct(F.transform(F.filter("e", lambda x: x[side] == name), lambda x: x["season"]))
+
+    pairs = groups.select(
+        "normalized_name",
+        F.explode(
+            F.flatten(F.transform(names("box_name"), lambda bn: F.transform(names("salary_name"), lambda sn: F.struct(
+                bn.alias("box_name"),
+                sn.alias("salary_name"),
+                F.size(F.array_intersect(seasons("box_name", bn), seasons("salary_name", sn))).cast("long").alias("shared"),
+            ))))
+        ).alias("p"),
     )
+    return pairs.select(
+        F.col("p.box_name").alias("box_name"),
+        F.col("p.salary_name").alias("salary_name"),
+        "normalized_name",
+        F.col("p.shared").alias("shared_seasons"),
+    ).filter(F.col("box_name") != F.col("salary_name"))
 
 
 def payroll_conflicts(payroll: DataFrame) -> DataFrame:

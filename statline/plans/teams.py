@@ -12,21 +12,25 @@ from statline.plans.cleaning import CLEAN_BOX_SCORES_CTE, CLEAN_PAYROLL_CTE, CLE
 GAME = ["team", "season", "game_id"]
 
 
-def team_game_results(raw_box: DataFrame) -> DataFrame:
+def team_game_results(raw_box: DataFrame, with_date: bool = False) -> DataFrame:
     """One row per (team, season, game_id) from all raw lines, repeats included.
 
     won: the team's lines there say 'W' and none 'L'; lost: the reverse.
     at_home / away: some lines' matchup contains ' vs. ' and none ' @ ', or the reverse.
+    With `with_date`, also the earliest readable date of the team's lines there.
     """
+    extra = [F.min(parse_game_date("game_date")).alias("game_date")] if with_date else []
     g = raw_box.groupBy(*GAME).agg(
         F.max(F.col("wl") == "W").alias("_w"),
         F.max(F.col("wl") == "L").alias("_l"),
         F.max(F.col("matchup").contains(" vs. ")).alias("_vs"),
         F.max(F.col("matchup").contains(" @ ")).alias("_at"),
+        *extra,
     )
     t = F.lit(True)
     return g.select(
         *GAME,
+        *(["game_date"] if with_date else []),
         (F.coalesce(F.col("_w"), F.lit(False)) & ~F.coalesce(F.col("_l"), F.lit(False))).alias("won"),
         (F.coalesce(F.col("_l"), F.lit(False)) & ~F.coalesce(F.col("_w"), F.lit(False))).alias("lost"),
         ((F.col("_vs") == t) & ~F.coalesce(F.col("_at"), F.lit(False))).alias("at_home"),
@@ -135,13 +139,15 @@ def team_salary_vs_payroll(stints: DataFrame, salaries: DataFrame, team_payroll:
 
 
 def team_roster_turnover(stints: DataFrame) -> DataFrame:
-    """Per (team, season): distinct players, how many return from last season, how many are new."""
+    """Per (team, season): distinct players, how many return from last season, how many are new.
+
+    A player's window within a team holds one row per season, so whether
+    the previous row is the season before tells if the player returns.
+    """
     members = stints.select("team", "season", "player_name").distinct()
-    prev = members.select(
-        "team", (F.col("season") + 1).alias("season"), "player_name", F.lit(True).alias("_back")
-    )
-    joined = members.join(prev, ["team", "season", "player_name"], "left")
-    agg = joined.groupBy("team", "season").agg(
+    w = Window.partitionBy("team", "player_name").orderBy("season")
+    back = (F.lag("season").over(w) == F.col("season") - 1) & F.col("player_name").isNotNull()
+    agg = members.withColumn("_back", back).groupBy("team", "season").agg(
         F.count(F.col("player_name")).alias("roster_size"),
         F.count(F.when(F.col("_back"), 1)).alias("returning"),
     )
@@ -159,8 +165,9 @@ def team_payroll_trend(payroll: DataFrame, franchises: DataFrame) -> DataFrame:
     )
     fr = franchises.select(F.col("team_code").alias("team"), "team_name")
     cur = per_name.join(fr, "team_name", "inner").select("team", "season", "payroll", "payroll_adj")
-    prev = cur.select("team", (F.col("season") + 1).alias("season"), F.col("payroll_adj").alias("prev_payroll_adj"))
-    return cur.join(prev, ["team", "season"], "left").select(
+    w = Window.partitionBy("team").orderBy("season")
+    prev = F.when(F.lag("season").over(w) == F.col("season") - 1, F.lag("payroll_adj").over(w))
+    return cur.withColumn("prev_payroll_adj", prev).select(
         "team", "season", "payroll", "payroll_adj", "prev_payroll_adj",
         F.when(
             F.col("prev_payroll_adj") != 0,
@@ -177,8 +184,7 @@ def team_streaks(raw_box: DataFrame) -> DataFrame:
     the game's position minus its position among games of the same result is
     constant along a run.  Both windows share the (team, season) partitioning.
     """
-    dates = raw_box.groupBy(*GAME).agg(F.min(parse_game_date("game_date")).alias("game_date"))
-    games = team_game_results(raw_box).join(dates, GAME, "inner").filter(F.col("game_date").isNotNull())
+    games = team_game_results(raw_box, with_date=True).filter(F.col("game_date").isNotNull())
     result = F.when(F.col("won"), "W").when(F.col("lost"), "L").otherwise("-")
     order = [F.col("game_date"), F.col("game_id")]
     by_team = Window.partitionBy("team", "season").orderBy(*order)

@@ -56,7 +56,11 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 
 def replace_table(df: DataFrame, name: str) -> None:
-    """Create or replace a managed table from a query."""
+    """Create or replace a managed table from a query.
+
+    The catalog owns the files.  With a catalog that forgets tables between
+    sessions, prefer `store_table`, which keeps the files at a given path.
+    """
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
 
 

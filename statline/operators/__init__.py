@@ -6,6 +6,7 @@ from statline.operators.relational import (
     dedup_by_key,
     drop_columns,
     drop_total_rows,
+    first_by_unique_id,
     keep_at_least,
     keep_positive,
     project_alias,
@@ -19,7 +20,7 @@ from statline.operators.relational import (
 )
 
 __all__ = [
-    "bottom_k", "conform", "dedup_by_key", "drop_columns", "drop_total_rows", "keep_at_least",
+    "bottom_k", "conform", "dedup_by_key", "drop_columns", "drop_total_rows", "first_by_unique_id", "keep_at_least",
     "keep_positive", "project_alias", "require_present", "row_count", "sort_by",
     "sort_by_magnitude", "top_k", "top_n_per_group", "union_labelled",
 ]

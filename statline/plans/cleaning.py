@@ -22,7 +22,7 @@ from statline.functions import (
     true_shooting,
 )
 from statline.functions.sql_text import d_date, d_micros, d_minutes, d_money, d_ratio
-from statline.operators import conform, dedup_by_key, drop_total_rows
+from statline.operators import conform, drop_total_rows, first_by_unique_id
 from statline.schemas import (
     BOX_SCORES,
     CLEAN_BOX_SCORE_COLUMNS,
@@ -74,10 +74,10 @@ def clean_box_scores(raw: DataFrame, keep_row_id: bool = False) -> DataFrame:
     smallest `row_id` of each key survives (names compare exactly, NULL
     names form one group).  Dates are parsed after the de-duplication
     shuffle: duplicates are never parsed, and the parsing runs on the
-    evenly hashed partitions rather than on however the input is split.
+    evenly spread partitions rather than on however the input is split.
     """
     played = typed_box_scores(raw, parse_dates=False).filter(F.col("minutes") > 0)
-    kept = dedup_by_key(played, BOX_SCORE_KEY, "row_id").withColumn("game_date", parse_game_date("game_date"))
+    kept = first_by_unique_id(played, BOX_SCORE_KEY, "row_id").withColumn("game_date", parse_game_date("game_date"))
     out = with_box_score_rates(kept)
     cols = (["row_id"] if keep_row_id else []) + CLEAN_BOX_SCORE_COLUMNS
     return out.select(*cols)
@@ -89,7 +89,7 @@ def clean_season_stats(raw: DataFrame) -> DataFrame:
     Rows whose team is NULL or 'TOT' drop before de-duplication.
     """
     stints = drop_total_rows(conform(raw, SEASON_STATS), "team", "TOT")
-    return dedup_by_key(stints, SEASON_STATS_KEY, "row_id").select(*CLEAN_SEASON_STATS_COLUMNS)
+    return first_by_unique_id(stints, SEASON_STATS_KEY, "row_id").select(*CLEAN_SEASON_STATS_COLUMNS)
 
 
 def parsed_salaries(raw: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def parsed_salaries(raw: DataFrame) -> DataFrame:
 
 def clean_salaries(raw: DataFrame, keep_row_id: bool = False) -> DataFrame:
     """One whole-dollar salary per (player_name, season): the smallest usable row_id."""
-    kept = dedup_by_key(parsed_salaries(raw), SALARY_KEY, "row_id")
+    kept = first_by_unique_id(parsed_salaries(raw), SALARY_KEY, "row_id")
     return kept.select(*((["row_id"] if keep_row_id else []) + CLEAN_SALARY_COLUMNS))
 
 

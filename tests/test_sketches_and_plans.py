@@ -55,9 +55,17 @@ def test_no_python_in_query_plans(spark, data_root):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
 
 
-def test_dedup_limits_before_shuffle_and_scan_prunes(spark, data_root):
-    df = jobs.clean_box_score_rows(spark, f"{data_root}/sf0.001")
-    plan = _plan(df)
-    assert "WindowGroupLimit" in plan
+def test_dedup_plans_are_skew_safe_and_scan_prunes(spark, data_root):
+    # Cleaning: narrow partial aggregate per key, then a shuffled hash semi-join on the unique id.
+    plan = _plan(jobs.clean_box_score_rows(spark, f"{data_root}/sf0.001"))
+    assert "ShuffledHashJoin" in plan and "LeftSemi" in plan and "partial_min(row_id" in plan
+    assert "BroadcastHashJoin" not in plan
+    # Merges: the window form, limited per partition before the shuffle.
+    from statline.operators import dedup_by_key
+
+    df = spark.createDataFrame([("a", 1, 2), ("a", 1, 1), ("b", 2, 3)], "k string, g int, row_id long")
+    kept = dedup_by_key(df, ["k", "g"])
+    assert sorted(r.row_id for r in kept.collect()) == [1, 3]
+    assert "WindowGroupLimit" in _plan(kept)
     scan = _plan(jobs.salary_training_set(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters" in scan and "ReadSchema" in scan

@@ -138,33 +138,28 @@ def quarantine_box_scores(raw: DataFrame) -> DataFrame:
     Rules in order: 'minutes' (not a plain decimal above 0), 'duplicate'
     (a played line of the same key has a smaller row_id), 'name' (NULL
     name), 'date' (unreadable date), 'matchup' (not '<team> vs. XXX' or
-    '<team> @ XXX').  The first played line of each key is found with an
-    aggregate, which combines map-side, so a hot key does not land whole
-    on one task.
+    '<team> @ XXX').  The first played line of each key comes from a narrow
+    aggregate that combines map-side; lines then meet it by their unique
+    row_id, so no key, however hot, lands whole on one task.
     """
     lines = raw.select(
-        "row_id", "player_name", "game_id", "team", "matchup",
-        parse_game_date("game_date").alias("_date"),
+        "row_id", "player_name", "game_id", "team", "matchup", "game_date",
         (is_plain_decimal("min") & (parse_minutes("min") > 0)).alias("_played"),
     )
-    first = (
+    firsts = (
         lines.filter("_played")
         .groupBy("player_name", "game_id")
-        .agg(F.min("row_id").alias("_first_id"))
-        .withColumnsRenamed({"player_name": "_p", "game_id": "_g"})
-    )
-    joined = lines.join(
-        first,
-        lines["player_name"].eqNullSafe(first["_p"]) & (lines["game_id"] == first["_g"]),
-        "left",
+        .agg(F.min("row_id").alias("row_id"))
+        .select("row_id", F.lit(True).alias("_first"))
     )
+    joined = lines.join(firsts.hint("shuffle_hash"), "row_id", "left")
     parts = F.regexp_extract(F.col("matchup"), MATCHUP_SHAPE, 1)
     bad_matchup = F.col("matchup").isNull() | ~F.col("matchup").rlike(MATCHUP_SHAPE) | (parts != F.col("team"))
     reason = (
         F.when(~F.col("_played"), "minutes")
-        .when(F.col("row_id") != F.col("_first_id"), "duplicate")
+        .when(F.col("_first").isNull(), "duplicate")
         .when(F.col("player_name").isNull(), "name")
-        .when(F.col("_date").isNull(), "date")
+        .when(parse_game_date("game_date").isNull(), "date")
         .when(F.coalesce(bad_matchup, F.lit(True)), "matchup")
     )
     return joined.select("row_id", reason.alias("reason")).filter(F.col("reason").isNotNull())

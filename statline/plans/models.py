@@ -160,7 +160,10 @@ def fit_boosted(train: DataFrame, settings: BoostSettings = BoostSettings()) ->
             subsamplingRate=settings.subsample, bootstrap=False,
             featureSubsetStrategy="all", seed=settings.seed + k,
         )
+        # The fit's first pass materialises `current`; the round before it can then go.
         forest = rf.fit(current)
+        if previous is not None:
+            previous.unpersist()
         nxt = forest.transform(current).select(
             VECTOR, (F.col("_resid") - F.lit(settings.learning_rate) * F.col("_step")).alias("_resid")
         )
@@ -168,14 +171,12 @@ def fit_boosted(train: DataFrame, settings: BoostSettings = BoostSettings()) ->
             nxt = nxt.checkpoint()
         else:
             nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-            nxt.count()
-        if previous is not None:
-            previous.unpersist()
-        previous, current = nxt, nxt
+        previous, current = current, nxt
         forest.setPredictionCol(f"_round{k}")
         forests.append(forest)
-    if previous is not None:
-        previous.unpersist()
+    for frame in (previous, current):
+        if frame is not None:
+            frame.unpersist()
     data.unpersist()
     total = " + ".join(f"_round{k}" for k in range(settings.rounds)) or "0"
     combine = SQLTransformer(

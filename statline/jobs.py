@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.operators.sketches import approx_distinct, approx_quantiles
-from statline.plans import cleaning, incremental, models, pipeline, players, quality, salary, teams, views
+from statline.plans import cleaning, incremental, loading, models, players, quality, salary, teams, views
 from statline.session import run_dir, shared_dir
 from statline.sources import raw_table, store_table
 
@@ -451,13 +451,13 @@ def model_save_and_reload(spark: SparkSession, root: str) -> DataFrame:
 
 def load_tables_and_count(spark: SparkSession, root: str) -> DataFrame:
     """Clean and store the four tables by name, replacing earlier ones; report row counts."""
-    return pipeline.run_etl(spark, root, tables_root(spark), NAMESPACE)
+    return loading.run_etl(spark, root, tables_root(spark), NAMESPACE)
 
 
 def define_analytics_views(spark: SparkSession, root: str) -> DataFrame:
     """Store the four tables, then register the five analytics views and count their rows."""
-    pipeline.run_etl(spark, root, tables_root(spark), NAMESPACE)
-    return pipeline.define_views(spark, NAMESPACE)
+    loading.run_etl(spark, root, tables_root(spark), NAMESPACE)
+    return loading.define_views(spark, NAMESPACE)
 
 
 RAW_TABLES = ("box_scores", "season_stats", "salaries", "payroll", "franchises", "roster")
@@ -466,21 +466,21 @@ RAW_TABLES = ("box_scores", "season_stats", "salaries", "payroll", "franchises",
 def bulk_load_parquet_tables(spark: SparkSession, root: str) -> DataFrame:
     """Load the six raw Parquet tables into named tables with their own schemas."""
     sources = {name: f"{root.rstrip('/')}/{name}.parquet" for name in RAW_TABLES}
-    return pipeline.bulk_load(spark, sources, f"{shared_dir(spark)}/statline/raw", NAMESPACE)
+    return loading.bulk_load(spark, sources, f"{shared_dir(spark)}/statline/raw", NAMESPACE)
 
 
 def partitioned_box_score_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean box scores partitioned by season and report rows per season."""
     path = f"{shared_dir(spark)}/statline/export/player_box_scores_by_season"
-    pipeline.export_partitioned(clean_box_score_rows(spark, root), path)
-    return pipeline.partition_row_counts(spark, path)
+    loading.export_partitioned(clean_box_score_rows(spark, root), path)
+    return loading.partition_row_counts(spark, path)
 
 
 def salary_value_full_run(spark: SparkSession, root: str) -> DataFrame:
     """Raw files to both salary rankings: clean and store, define views, fit, store
     and evaluate both models, store predictions, rank."""
-    pipeline.run_etl(spark, root, tables_root(spark), NAMESPACE)
-    pipeline.define_views(spark, NAMESPACE).collect()
+    loading.run_etl(spark, root, tables_root(spark), NAMESPACE)
+    loading.define_views(spark, NAMESPACE).collect()
     training = spark.table(f"{NAMESPACE}.v_ml_salary_training")
     rows = models.with_split(models.feature_rows(training))
     train = rows.filter(F.col("split") == "train")

@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from statline import jobs
-from statline.plans import pipeline
+from statline.plans import loading
 
 
 def _fresh(prefix: str) -> str:
@@ -17,8 +17,8 @@ def _fresh(prefix: str) -> str:
 
 def test_etl_stores_tables_and_reruns_without_doubling(spark, data_root):
     root, out = f"{data_root}/sf0.001", _fresh("etl")
-    first = dict(pipeline.run_etl(spark, root, out, "etl_test").collect())
-    second = dict(pipeline.run_etl(spark, root, out, "etl_test").collect())
+    first = dict(loading.run_etl(spark, root, out, "etl_test").collect())
+    second = dict(loading.run_etl(spark, root, out, "etl_test").collect())
     assert first == second
     assert first["player_box_scores"] == jobs.clean_box_score_rows(spark, root).count()
     assert first["team_payroll"] == jobs.clean_payroll_rows(spark, root).count()
@@ -27,13 +27,13 @@ def test_etl_stores_tables_and_reruns_without_doubling(spark, data_root):
 
 def test_views_follow_later_table_loads(spark, data_root):
     out = _fresh("views")
-    pipeline.run_etl(spark, f"{data_root}/sf0.001", out, "view_test")
-    small = dict(pipeline.define_views(spark, "view_test").collect())
+    loading.run_etl(spark, f"{data_root}/sf0.001", out, "view_test")
+    small = dict(loading.define_views(spark, "view_test").collect())
     assert small["v_player_season_averages"] == jobs.player_season_averages(spark, f"{data_root}/sf0.001").count()
     # Reload the tables from a larger sample: the stored views now see the new rows.
-    pipeline.run_etl(spark, f"{data_root}/sf0.01", out, "view_test")
+    loading.run_etl(spark, f"{data_root}/sf0.01", out, "view_test")
     after = dict(
-        pipeline.table_row_counts(spark, {v: f"view_test.{v}" for v in pipeline.view_sql("view_test")}).collect()
+        loading.table_row_counts(spark, {v: f"view_test.{v}" for v in loading.view_sql("view_test")}).collect()
     )
     assert after["v_player_season_averages"] == jobs.player_season_averages(spark, f"{data_root}/sf0.01").count()
     assert after["v_ml_salary_training"] == jobs.salary_training_set(spark, f"{data_root}/sf0.01").count()
@@ -44,8 +44,8 @@ def test_bulk_load_keeps_file_schema_and_replaces(spark, data_root):
     root = f"{data_root}/sf0.001"
     sources = {"roster": f"{root}/roster.parquet", "payroll": f"{root}/payroll.parquet"}
     out = _fresh("bulk")
-    pipeline.bulk_load(spark, sources, out, "bulk_test")
-    shape = {r["table_name"]: (r["row_count"], r["column_count"]) for r in pipeline.bulk_load(spark, sources, out, "bulk_test").collect()}
+    loading.bulk_load(spark, sources, out, "bulk_test")
+    shape = {r["table_name"]: (r["row_count"], r["column_count"]) for r in loading.bulk_load(spark, sources, out, "bulk_test").collect()}
     raw = spark.read.parquet(f"{root}/payroll.parquet")
     assert shape["payroll"] == (raw.count(), len(raw.columns))
     assert spark.table("bulk_test.roster").schema == spark.read.parquet(f"{root}/roster.parquet").schema
@@ -54,11 +54,11 @@ def test_bulk_load_keeps_file_schema_and_replaces(spark, data_root):
 def test_partitioned_export_replaces_only_written_seasons(spark, data_root):
     clean = jobs.clean_box_score_rows(spark, f"{data_root}/sf0.001")
     path = _fresh("export") + "/by_season"
-    pipeline.export_partitioned(clean, path)
-    full = dict(pipeline.partition_row_counts(spark, path).collect())
-    pipeline.export_partitioned(clean.filter(F.col("season") == 2000).limit(3), path)
-    after = dict(pipeline.partition_row_counts(spark, path).collect())
+    loading.export_partitioned(clean, path)
+    full = dict(loading.partition_row_counts(spark, path).collect())
+    loading.export_partitioned(clean.filter(F.col("season") == 2000).limit(3), path)
+    after = dict(loading.partition_row_counts(spark, path).collect())
     assert after[2000] == 3
     assert {k: v for k, v in after.items() if k != 2000} == {k: v for k, v in full.items() if k != 2000}
-    pipeline.export_partitioned(clean, path)
-    assert dict(pipeline.partition_row_counts(spark, path).collect()) == full
+    loading.export_partitioned(clean, path)
+    assert dict(loading.partition_row_counts(spark, path).collect()) == full

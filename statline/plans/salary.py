@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from statline.functions import exact_mean, exact_ratio, normalize_name
 from statline.functions.sql_text import d_mean, d_micros, d_ratio
-from statline.operators import top_n_per_group
+from statline.operators import rank_within, top_n_per_group
 from statline.plans.cleaning import CLEAN_BOX_SCORES_CTE, CLEAN_PAYROLL_CTE, CLEAN_SALARIES_CTE
 from statline.plans.views import PLAYER_SEASON_AVERAGES_CTE, PLAYER_STATS_WITH_SALARY_CTE, SALARY_TRAINING_SET_CTE
 
 
 def salary_rank_in_season(salaries: DataFrame) -> DataFrame:
-    """Rank of every salary in its season, highest first; equal salaries share a rank.
+    """Rank of every salary in its season, highest first; equal salaries share a rank
+    (1 plus the number of larger salaries in the season).
 
-    The rank is 1 plus the number of larger salaries in the season: one
-    window over the season, fed by the cleaning shuffle's narrow rows.
+    Ranked over balanced range slices of (season, salary), so a season with
+    most of the rows does not land on one task.
     """
-    w = Window.partitionBy("season").orderBy(F.col("salary").desc())
-    return salaries.select("player_name", "season", "salary", F.rank().over(w).cast("int").alias("salary_rank"))
+    ranked = rank_within(salaries.select("player_name", "season", "salary"), "season", "salary", "salary_rank")
+    return ranked.select("player_name", "season", "salary", "salary_rank")
 
 
 def salary_growth_by_player(salaries: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from statline.operators import (
     keep_at_least,
     keep_positive,
     project_alias,
+    rank_within,
     require_present,
     sort_by,
     sort_by_magnitude,
@@ -108,3 +109,17 @@ def test_small_operators(spark):
     assert u.columns == ["part", "id"] and u.count() == 8
     assert dict(u.groupBy("part").count().collect()) == {"a": 4, "b": 4}
     assert df.filter(F.col("s").isNull()).count() == 1
+
+
+def test_rank_within_matches_rank_on_a_hot_group(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    rng = random.Random(3)
+    # Made-up rows: one group holds two thirds of them, with many ties and some NULL values.
+    rows = [(i, 2000 if i % 3 else rng.choice([1999, 2001]), None if i % 17 == 0 else rng.randint(1, 200)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "id int, season int, salary long")
+    got = rank_within(df, "season", "salary", "r", slices=7).select("id", "r").collect()
+    want = df.select("id", F.rank().over(Window.partitionBy("season").orderBy(F.col("salary").desc())).alias("r")).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))

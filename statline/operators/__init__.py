@@ -9,6 +9,7 @@ from statline.operators.relational import (
     first_by_unique_id,
     keep_at_least,
     keep_positive,
+    ordinal_within,
     project_alias,
     rank_within,
     require_present,
@@ -22,6 +23,6 @@ from statline.operators.relational import (
 
 __all__ = [
     "bottom_k", "conform", "dedup_by_key", "drop_columns", "drop_total_rows", "first_by_unique_id", "keep_at_least",
-    "keep_positive", "project_alias", "rank_within", "require_present", "row_count", "sort_by",
+    "keep_positive", "ordinal_within", "project_alias", "rank_within", "require_present", "row_count", "sort_by",
     "sort_by_magnitude", "top_k", "top_n_per_group", "union_labelled",
 ]

@@ -87,34 +87,49 @@ def first_by_unique_id(df: DataFrame, keys: Sequence[str], id_col: str = "row_id
     return df.join(firsts.hint("shuffle_hash"), id_col, "left_semi")
 
 
-def rank_within(
-    df: DataFrame, group: str, value: str, rank_col: str = "rank", descending: bool = True, slices: int | None = None
+def ordinal_within(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    out_col: str,
+    kind: str = "row_number",
+    slices: int | None = None,
 ) -> DataFrame:
-    """SQL rank() of `value` within each `group` (ties share a rank, later ranks skip),
+    """Row number or SQL rank of every row within its group, in the given order,
     without sending a whole group to one task.
 
-    Rows are range-partitioned on (group, value) into `slices` balanced slices,
-    so a group holding a third of the rows spreads over a third of the
-    slices; equal (group, value) pairs never straddle two slices.  A row's
-    rank is its rank inside its slice plus the number of the group's rows in
-    earlier slices, taken from a per-slice count table whose size is at most
-    slices x groups.
+    Rows are range-partitioned on (group, order) into `slices` balanced
+    slices, so a group holding a third of the rows spreads over a third of
+    the slices; rows equal on (group, order) never straddle two slices.  A
+    row's ordinal is its ordinal inside its slice plus the number of the
+    group's rows in earlier slices, taken from a per-slice count table of at
+    most slices x groups rows.  The sliced rows are checkpointed once, so
+    both reads see the same slices and a lost executor cannot move rows.
     """
     ensure_checkpoint_dir(df.sparkSession)
     slices = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = F.col(value).desc() if descending else F.col(value).asc()
-    # Checkpointed once, so the ranks and the slice counts read the same slices
-    # (range bounds are sampled per evaluation) and a lost executor cannot move rows.
-    sliced = df.repartitionByRange(slices, F.col(group), order).withColumn("_slice", F.spark_partition_id()).checkpoint()
-    local = sliced.withColumn("_local", F.rank().over(Window.partitionBy("_slice", group).orderBy(order)))
-    sizes = sliced.groupBy("_slice", group).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_slice", group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return local.join(offsets, ["_slice", group], "inner").withColumn(
-        rank_col, (F.col("_offset") + F.col("_local")).cast("int")
+    keys = [F.col(g) for g in group]
+    sliced = df.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    fn = F.rank() if kind == "rank" else F.row_number()
+    local = sliced.withColumn("_local", fn.over(Window.partitionBy("_slice", *keys).orderBy(*order)))
+    sizes = sliced.groupBy("_slice", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_slice", *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return local.join(offsets, ["_slice", *group], "inner").withColumn(
+        out_col, (F.col("_offset") + F.col("_local")).cast("long")
     ).drop("_slice", "_local", "_offset")
 
 
+def rank_within(
+    df: DataFrame, group: str, value: str, rank_col: str = "rank", descending: bool = True, slices: int | None = None
+) -> DataFrame:
+    """SQL rank() of `value` within each `group` (ties share a rank, later ranks
+    skip), computed over balanced range slices (see `ordinal_within`)."""
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    ranked = ordinal_within(df, [group], [order], rank_col, "rank", slices)
+    return ranked.withColumn(rank_col, F.col(rank_col).cast("int"))
+
+
 def row_count(df: DataFrame) -> int:
     """Count a whole table (an action)."""
     return df.count()

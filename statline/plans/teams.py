@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statline.functions import exact_ratio, parse_game_date
+from statline.operators import ordinal_within
 from statline.functions.sql_text import d_date, d_ratio
 from statline.plans.cleaning import CLEAN_BOX_SCORES_CTE, CLEAN_PAYROLL_CTE, CLEAN_SALARIES_CTE, CLEAN_SEASON_STATS_CTE
 
@@ -180,20 +181,21 @@ def team_streaks(raw_box: DataFrame) -> DataFrame:
     """Per team-season: dated games and the longest runs of consecutive wins and losses.
 
     Games are ordered by date, then game id; a game that is neither a win nor
-    a loss ends both runs.  Runs are found as islands: within a team-season,
-    the game's position minus its position among games of the same result is
-    constant along a run.  Both windows share the (team, season) partitioning.
+    a loss ends both runs.  Runs are islands: a game's position in the
+    team-season minus its position among the team-season's games of the same
+    result is constant along a run.  Positions come from `ordinal_within`,
+    so a team-season with a large share of the games is split over slices,
+    and runs are then counted by a map-side-combined aggregate.
     """
-    games = team_game_results(raw_box, with_date=True).filter(F.col("game_date").isNotNull())
-    result = F.when(F.col("won"), "W").when(F.col("lost"), "L").otherwise("-")
+    games = team_game_results(raw_box, with_date=True).filter(F.col("game_date").isNotNull()).select(
+        "team", "season", "game_id", "game_date",
+        F.when(F.col("won"), "W").when(F.col("lost"), "L").otherwise("-").alias("_result"),
+    )
     order = [F.col("game_date"), F.col("game_id")]
-    by_team = Window.partitionBy("team", "season").orderBy(*order)
-    by_result = Window.partitionBy("team", "season", "_result").orderBy(*order)
-    islands = (
-        games.withColumn("_result", result)
-        .withColumn("_island", F.row_number().over(by_team) - F.row_number().over(by_result))
-        .groupBy("team", "season", "_result", "_island")
-        .agg(F.count(F.lit(1)).alias("_run"))
+    numbered = ordinal_within(games, ["team", "season"], order, "_pos")
+    numbered = ordinal_within(numbered, ["team", "season", "_result"], order, "_pos_result")
+    islands = numbered.groupBy("team", "season", "_result", (F.col("_pos") - F.col("_pos_result")).alias("_island")).agg(
+        F.count(F.lit(1)).alias("_run")
     )
     runs = islands.groupBy("team", "season").agg(
         F.sum("_run").alias("games"),

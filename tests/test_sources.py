@@ -12,6 +12,7 @@ from statline.operators import (
     drop_columns,
     keep_at_least,
     keep_positive,
+    ordinal_within,
     project_alias,
     rank_within,
     require_present,
@@ -123,3 +124,15 @@ def test_rank_within_matches_rank_on_a_hot_group(spark):
     got = rank_within(df, "season", "salary", "r", slices=7).select("id", "r").collect()
     want = df.select("id", F.rank().over(Window.partitionBy("season").orderBy(F.col("salary").desc())).alias("r")).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_row_numbers_over_slices_match_a_plain_window(spark):
+    from pyspark.sql import Window
+
+    # Made-up games: one team holds most of them; slices are small so groups cross many.
+    rows = [("BIG" if i % 5 else f"T{i % 3}", 2000 + i % 2, f"{i:06d}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "team string, season int, game_id string")
+    got = ordinal_within(df, ["team", "season"], [F.col("game_id")], "n", slices=23).select("game_id", "n").collect()
+    w = Window.partitionBy("team", "season").orderBy("game_id")
+    want = df.select("game_id", F.row_number().over(w).alias("n")).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))

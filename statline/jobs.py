@@ -379,15 +379,21 @@ def salary_train_eval_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, root: str, which: tuple[str, ...] = models.MODEL_NAMES):
-    """Fit the named models on the training side and store them; the model rows
-    are cached for the fits and the scoring that follows."""
-    rows = models.with_split(model_rows(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
-    train = rows.filter(F.col("split") == "train")
+    """Fit the named models on the training side and store them.
+
+    The training rows are cached only while fitting; the returned model rows
+    stay lazy for the scoring that follows.
+    """
+    rows = models.with_split(model_rows(spark, root))
+    train = rows.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     fitted = {}
-    if models.LINEAR in which:
-        fitted[models.LINEAR] = models.fit_linear(train)
-    if models.BOOSTED in which:
-        fitted[models.BOOSTED] = models.fit_boosted(train)
+    try:
+        if models.LINEAR in which:
+            fitted[models.LINEAR] = models.fit_linear(train)
+        if models.BOOSTED in which:
+            fitted[models.BOOSTED] = models.fit_boosted(train)
+    finally:
+        train.unpersist()
     for name, model in fitted.items():
         models.save_model(model, models_root(spark), name)
     return rows, fitted

@@ -72,9 +72,32 @@ def test_daily_line_counts_stream(spark, data_root):
     landing, table, ckpt = (_fresh(p) for p in ("land", "counts", "ckpt"))
     raw.orderBy("loaded_at").coalesce(1).write.parquet(landing + "/in")
     streams.run_daily_line_counts(spark, landing + "/in", table + "/t", ckpt)
-    got = dict((r["game_date"], r["lines"]) for r in spark.read.parquet(table + "/t").collect())
+    got = dict((r["game_date"], r["lines"]) for r in streams.stored_line_counts(spark, table + "/t").collect())
     exact = dict(
         cleaning.normalize_game_dates(raw).filter("game_date IS NOT NULL").groupBy("game_date").count().collect()
     )
     # One batch: nothing is behind the watermark yet, so every date is counted in full.
     assert got == exact
+
+
+def test_daily_counts_drop_lines_behind_the_watermark(spark):
+    from statline.schemas import BOX_SCORES, raw_schema
+
+    cols = [c.raw for c in BOX_SCORES]
+
+    def line(row_id, game_date):
+        # Made-up raw line: only the date matters here.
+        base = {c: None for c in cols}
+        base.update(row_id=row_id, season=2019, game_id=f"g{row_id}", team="AAA", game_date=game_date)
+        return tuple(base[c] for c in cols)
+
+    landing, table, ckpt = (_fresh(p) for p in ("land", "counts", "ckpt"))
+    first = [line(1, "MAR 01, 2020"), line(2, "MAR 01, 2020"), line(3, "FEB 25, 2020")]
+    spark.createDataFrame(first, raw_schema(BOX_SCORES)).coalesce(1).write.mode("append").parquet(landing)
+    streams.run_daily_line_counts(spark, landing, table + "/t", ckpt)
+    # Second landing: one line 60 days behind the newest date (dropped), one 5 days behind (counted).
+    later = [line(4, "JAN 01, 2020"), line(5, "FEB 25, 2020")]
+    spark.createDataFrame(later, raw_schema(BOX_SCORES)).coalesce(1).write.mode("append").parquet(landing)
+    streams.run_daily_line_counts(spark, landing, table + "/t", ckpt)
+    got = {str(r["game_date"]): r["lines"] for r in streams.stored_line_counts(spark, table + "/t").collect()}
+    assert got == {"2020-03-01": 2, "2020-02-25": 2}

@@ -411,8 +411,17 @@ def linear_salary_weights(spark: SparkSession, root: str) -> DataFrame:
     return models.model_weights(spark, fitted[models.LINEAR])
 
 
+def _has_model_rows(spark: SparkSession, root: str) -> bool:
+    return model_rows(spark, root).limit(1).count() > 0
+
+
 def salary_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Every model row scored by the boosted model; stored as table salary_predictions."""
+    """Every model row scored by the boosted model; stored as table salary_predictions.
+
+    With no complete model rows there is nothing to score: the stored table is empty.
+    """
+    if not _has_model_rows(spark, root):
+        return _store(spark, models.empty_predictions(spark), "salary_predictions")
     rows, fitted = _fit(spark, root, (models.BOOSTED,))
     preds = models.salary_predictions(fitted[models.BOOSTED], rows.drop("split"))
     return _store(spark, preds, "salary_predictions").orderBy(F.col("overpay_pct").desc_nulls_last())
@@ -429,7 +438,11 @@ def best_value(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_overpay_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Actual against predicted salary of each team-season's modelled stints."""
+    """Actual against predicted salary of each team-season's modelled stints (none without model rows)."""
+    if not _has_model_rows(spark, root):
+        return spark.createDataFrame(
+            [], "team string, season int, players bigint, total_actual bigint, total_predicted double, mean_overpay_amount double"
+        )
     rows = model_rows(spark, root, keep_team=True)
     _, fitted = _fit(spark, root, (models.BOOSTED,))
     return models.team_overpay_summary(models.predict(fitted[models.BOOSTED], rows))
@@ -489,6 +502,9 @@ def salary_value_full_run(spark: SparkSession, root: str) -> DataFrame:
     loading.define_views(spark, NAMESPACE).collect()
     training = spark.table(f"{NAMESPACE}.v_ml_salary_training")
     rows = models.with_split(models.feature_rows(training))
+    if rows.limit(1).count() == 0:
+        log.info("no complete model rows: nothing to fit or rank")
+        return models.ranked_lists(_store(spark, models.empty_predictions(spark), "salary_predictions"))
     train = rows.filter(F.col("split") == "train")
     fitted = models.fit_models(train)
     for name, model in fitted.items():

@@ -261,6 +261,17 @@ def salary_predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
     ).orderBy(F.col("overpay_pct").desc_nulls_last())
 
 
+PREDICTIONS_SCHEMA = (
+    "player_name string, season int, ppg double, rpg double, apg double, age int, actual_salary bigint, "
+    "predicted_salary double, overpay_amount double, overpay_pct double"
+)
+
+
+def empty_predictions(spark: SparkSession) -> DataFrame:
+    """Predictions of an empty model input: no rows, the predictions' columns."""
+    return spark.createDataFrame([], PREDICTIONS_SCHEMA)
+
+
 RANK_TIES = ["player_name", "season", "predicted_salary"]
 
 

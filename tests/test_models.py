@@ -114,3 +114,13 @@ def test_fitting_without_rows_fails_clearly(spark):
     df, _, _ = _made_up_rows(spark, n=10)
     with pytest.raises(ValueError, match="no complete salary-model rows"):
         models.fit_linear(models.feature_rows(df).filter("false"))
+
+
+def test_rankings_are_empty_without_model_rows(spark, data_root):
+    # The smallest sample has no stint with all three shooting percentages and a salary.
+    root = f"{data_root}/sf0.001"
+    assert jobs.model_rows(spark, root).count() == 0
+    preds = jobs.salary_predictions(spark, root)
+    assert preds.count() == 0 and preds.columns[-2:] == ["overpay_amount", "overpay_pct"]
+    assert jobs.most_overpaid(spark, root).count() == 0
+    assert jobs.salary_value_full_run(spark, root).columns == ["list", "rank", "player_name", "season", "overpay_amount"]

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints, stored tables and models.
 
     Read from `spark.checkpoint.dir` (session or context conf), else the
-    context's checkpoint folder, else the catalog warehouse folder.  On a
-    cluster all three name shared storage, never a machine-local folder.
+    context's checkpoint folder, else the catalog warehouse folder.  The
+    warehouse may be a folder of one machine, so a session on a cluster has
+    to name shared storage: without it a ValueError is raised.
     """
     for getter in (
         lambda: spark.conf.get("spark.checkpoint.dir", None),
@@ -26,7 +28,11 @@ def shared_dir(spark: SparkSession) -> str:
             value = None
         if value:
             return str(value).rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    on_one_machine = re.match(r"local(\[|$)", spark.sparkContext.master)
+    if not on_one_machine and re.match(r"(file:)?/", warehouse):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return warehouse
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -42,6 +48,21 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/statline/{purpose}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table to the shared folder once and read it back.
+
+    Cuts the lineage like a checkpoint does, survives lost executors, and
+    tells the planner the table's real size, so a join broadcasts it only
+    if it is small.  The folder is new, and is deleted when the session ends.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, purpose)
+    df.write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def local_session(app: str = "statline", cores: int | None = None, shuffle_partitions: int = 8) -> SparkSession:
     """Session for local runs and tests; a cluster session comes from spark-submit."""
     cores = cores or int(os.environ.get("STATLINE_CORES", "8"))

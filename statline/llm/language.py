@@ -13,8 +13,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statline.llm.text import labelled_sample, map_batches
@@ -132,7 +133,21 @@ def fit_language_model(docs: DataFrame, per_language: int = 500) -> LanguageMode
     return model
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id") -> DataFrame:
+def _name(model: LanguageModel, text: bytes | None) -> tuple[str, float, bool]:
+    """Language, its probability, and whether to reject the text."""
+    if text is None or not model.languages:
+        return UNKNOWN, 0.0, True
+    found = model.probabilities(subword_shares(text)[None, :])[0]
+    best = int(found.argmax())
+    return model.languages[best], float(found[best]), bool(found[best] < model.least_confidence)
+
+
+def _with_letters(text: Column) -> Column:
+    """The text as bytes; null if it has no letter."""
+    return F.when(text.rlike(r"\p{L}"), text.cast("binary"))
+
+
+def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score, rejected) of every document.
 
     A text that is null or has no letter is `und` with score 0 and rejected,
@@ -142,21 +157,21 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_column: str = "d
     """
 
     def name(batch: pa.RecordBatch) -> pa.RecordBatch:
-        languages, scores, rejected = [], [], []
-        for text in batch["text"].to_pylist():
-            if text is None or not model.languages:
-                languages.append(UNKNOWN), scores.append(0.0), rejected.append(True)
-                continue
-            found = model.probabilities(subword_shares(text)[None, :])[0]
-            best = int(found.argmax())
-            languages.append(model.languages[best])
-            scores.append(float(found[best]))
-            rejected.append(scores[-1] < model.least_confidence)
-        return pa.RecordBatch.from_pydict({
-            "doc_id": batch["doc_id"], "lang_pred": languages, "score": pa.array(scores, pa.float64()), "rejected": rejected,
-        })
+        named = [_name(model, text) for text in batch["text"].to_pylist()]
+        columns = zip(("lang_pred", "score", "rejected"), (pa.string(), pa.float64(), pa.bool_()))
+        found = {c: pa.array([row[i] for row in named], kind) for i, (c, kind) in enumerate(columns)}
+        return pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"]} | found)
 
-    with_letters = F.when(F.col("text").rlike(r"\p{L}"), F.col("text").cast("binary")).alias("text")
-    kind = docs.schema[id_column].dataType.simpleString()
-    rows = docs.select(F.col(id_column).alias("doc_id"), with_letters)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", _with_letters(F.col("text")).alias("text"))
     return map_batches(rows, name, f"doc_id {kind}, lang_pred string, score double, rejected boolean")
+
+
+def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of `docs`, unchanged, whose language is not rejected."""
+
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        return pd.Series([not _name(model, text)[2] for text in texts])
+
+    return docs.filter(known(_with_letters(F.col("text"))))

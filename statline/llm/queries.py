@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statline.llm import language, lines, mixing, simhash, toxicity
+from statline.llm import language, lines, mixing, packing, simhash, toxicity
 from statline.llm.text import training_row
 
 
@@ -50,3 +50,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     trained_on = training_row(F.col("doc_id"), folds=3, held_out=1)
     named = language.identify_language(docs, language.fit_language_model(docs.filter(trained_on)))
     return named.select("doc_id", (~trained_on).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def length_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch, place and padded length of every document."""
+    return packing.pack_documents(_table(spark, folder, "documents"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statline.llm import language, lines, mixing, packing, simhash, toxicity
+from statline.llm import language, lines, mixing, packing, passages, simhash, toxicity
 from statline.llm.text import training_row
 
 
@@ -55,3 +55,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def length_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Batch, place and padded length of every document."""
     return packing.pack_documents(_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words each document loses because an earlier one has the same 50 in a row, and the digest of what is left."""
+    left = passages.remove_repeated_passages(_table(spark, folder, "documents"), window=50)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

@@ -6,10 +6,10 @@ Where an operator returns texts or trees, the query returns their digests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statline.llm import language, lines, mixing, packing, passages, simhash, toxicity
+from statline.llm import embeddings, language, lines, mixing, packing, passages, personal_data, simhash, toxicity
 from statline.llm.text import training_row
 
 
@@ -61,3 +61,29 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """Words each document loses because an earlier one has the same 50 in a row, and the digest of what is left."""
     left = passages.remove_repeated_passages(_table(spark, folder, "documents"), window=50)
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def _listed(spans: Column) -> Column:
+    """kind:start:end of every span, comma-joined, by start, then kind."""
+    order = F.array(*[F.lit(k) for k in personal_data.KINDS])
+    keyed = F.transform(spans, lambda s: F.struct(s["start"], F.array_position(order, s["kind"]).alias("turn"), s["end"], s["kind"]))
+    return F.array_join(F.transform(F.array_sort(keyed), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def documents_with_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of e-mail and IP addresses, card and phone numbers in every document."""
+    docs = _table(spark, folder, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_field(docs))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *[count(k) for k in personal_data.KINDS],
+        F.sha2(_listed(F.col("found")).cast("binary"), 256).alias("base_sha256"),
+        _listed(F.concat("found", "added")).alias("spans"),
+        F.size("added").cast("long").alias("n_added"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings of one label with a cosine of 0.98 or more."""
+    return embeddings.near_duplicates(_table(spark, folder, "embeddings"), least_cosine=0.98)

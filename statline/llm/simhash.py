@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from statline.llm.components import connected_components
+from statline.llm.text import whole_groups
 from statline.session import stored
 
 SEED = 42
@@ -97,7 +98,7 @@ def near_anchors(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndar
     return np.concatenate(index), np.concatenate(anchors).view(np.int64)
 
 
-def _merge(label: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+def merge_labels(label: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
     """Give linked rows the smallest label of all that they are connected with."""
     while len(i):
         low = np.minimum(label[i], label[j])
@@ -125,7 +126,7 @@ def group_links(group: np.ndarray, prints: np.ndarray, distance: int) -> np.ndar
         left = left[group[left] == group[left + step]]
         apart = left[label[left] != label[left + step]]
         near = apart[np.bitwise_count(prints[apart] ^ prints[apart + step]) <= distance]
-        _merge(label, near, near + step)
+        merge_labels(label, near, near + step)
     starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]]) if n else np.zeros(0, int)
     for start, end in zip(starts, np.r_[starts[1:], n]):
         if end - start <= 64:
@@ -134,7 +135,7 @@ def group_links(group: np.ndarray, prints: np.ndarray, distance: int) -> np.ndar
         for i in start + np.flatnonzero(label[start:end] != own[counts.argmax()]):
             near = start + np.flatnonzero(np.bitwise_count(prints[start:end] ^ prints[i]) <= distance)
             near = near[label[near] != label[i]]
-            _merge(label, np.full(len(near), i), near)
+            merge_labels(label, np.full(len(near), i), near)
     return label
 
 
@@ -169,19 +170,11 @@ def fingerprint_links(prints: DataFrame, distance: int, most_in_group: int = 1_0
             yield pa.RecordBatch.from_pydict({"anchor": anchors, "fingerprint": own[index]})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchors, own = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            anchors = np.concatenate([anchors, batch["anchor"].to_numpy(zero_copy_only=False)])
-            own = np.concatenate([own, batch["fingerprint"].to_numpy(zero_copy_only=False)])
-            whole = np.searchsorted(anchors, anchors[-1]) if len(anchors) else 0  # the last group may go on
-            yield links(anchors[:whole], own[:whole])
-            anchors, own = anchors[whole:], own[whole:]
-        yield links(anchors, own)
-
-    def links(anchors: np.ndarray, own: np.ndarray) -> pa.RecordBatch:
-        first = group_links(anchors, own.view(np.uint64), distance)
-        linked = first != np.arange(len(own))
-        return pa.RecordBatch.from_pydict({"a": own[linked], "b": own[first[linked]]})
+        for table in whole_groups(batches, "anchor"):
+            own = table["fingerprint"].to_numpy()
+            first = group_links(table["anchor"].to_numpy(), own.view(np.uint64), distance)
+            linked = first != np.arange(len(own))
+            yield pa.RecordBatch.from_pydict({"a": own[linked], "b": own[first[linked]]})
 
     schema = "anchor long, fingerprint long"
     own = prints.select("fingerprint")

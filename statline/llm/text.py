@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,3 +58,19 @@ def labelled_sample(rows: DataFrame, texts: DataFrame, label: str, per_label: in
     chosen = single.withColumn("turn", F.row_number().over(order)).filter(F.col("turn") <= per_label).drop("turn")
     found = texts.select("doc_id", F.col("text").cast("binary").alias("text")).filter("text IS NOT NULL")
     return found.join(F.broadcast(chosen), "doc_id").select("doc_id", label, "text")
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """From batches sorted by a column: tables that end where a group ends."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([rest, table]).combine_chunks() if rest is not None and rest.num_rows else table
+        if table.num_rows:
+            keys = table[key].to_numpy()
+            whole = int(np.searchsorted(keys, keys[-1]))
+            if whole:
+                yield table.slice(0, whole)
+            rest = table.slice(whole)
+    if rest is not None and rest.num_rows:
+        yield rest

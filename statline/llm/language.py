@@ -112,20 +112,20 @@ def fit_language_model(docs: DataFrame, per_language: int = 500) -> LanguageMode
         rows = [subword_shares(t) for t in batch["text"].to_pylist()]
         return pa.RecordBatch.from_pydict({
             "doc_id": batch["doc_id"], "lang": batch["lang"],
-            "buckets": pa.array([np.flatnonzero(r).astype(np.int32) for r in rows], pa.list_(pa.int32())),
-            "shares": pa.array([r[r > 0] for r in rows], pa.list_(pa.float32())),
+            "buckets": pa.array([np.flatnonzero(r).astype(np.uint16).tobytes() for r in rows], pa.binary()),
+            "shares": pa.array([r[r > 0].tobytes() for r in rows], pa.binary()),
         })
 
     sample = labelled_sample(docs.select("doc_id", "lang"), docs, "lang", per_language)
     sample = sample.withColumn("doc_id", F.col("doc_id").cast("string"))
-    counted = map_batches(sample, count, "doc_id string, lang string, buckets array<int>, shares array<float>")
+    counted = map_batches(sample, count, "doc_id string, lang string, buckets binary, shares binary")
     rows = sorted(counted.dropDuplicates(["doc_id"]).collect(), key=lambda r: r["doc_id"])
     languages = sorted({r["lang"] for r in rows})
     if not languages:
         return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(0, np.float32))
     shares = np.zeros((len(rows), 1 << BUCKET_BITS), np.float32)
     for i, r in enumerate(rows):
-        shares[i, r["buckets"]] = r["shares"]
+        shares[i, np.frombuffer(r["buckets"], np.uint16)] = np.frombuffer(r["shares"], np.float32)
     labels = np.array([languages.index(r["lang"]) for r in rows])
     kept_back = np.arange(len(rows)) % 5 == 4
     model = LanguageModel(languages, *train(shares[~kept_back], labels[~kept_back], len(languages)))

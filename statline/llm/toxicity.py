@@ -115,14 +115,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> T
     """
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = pa.array([terms(t) for t in batch["text"].to_pylist()], pa.list_(pa.int32()))
+        found = pa.array([terms(t).tobytes() for t in batch["text"].to_pylist()], pa.binary())
         return pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "terms": found})
 
     sample = labelled_sample(labels.select("doc_id", labels["toxic"].cast("int")), docs, "toxic", per_label)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    counted = map_batches(sample, count, f"doc_id {kind}, toxic int, terms array<int>")
+    counted = map_batches(sample, count, f"doc_id {kind}, toxic int, terms binary")
     rows = sorted(counted.dropDuplicates(["doc_id"]).collect(), key=lambda r: str(r["doc_id"]))
-    return train([np.array(r["terms"], np.int32) for r in rows], np.array([float(r["toxic"]) for r in rows]))
+    return train([np.frombuffer(r["terms"], np.int32) for r in rows], np.array([float(r["toxic"]) for r in rows]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -54,8 +54,12 @@ def labelled_sample(rows: DataFrame, texts: DataFrame, label: str, per_label: in
     """
     clean = rows.filter(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
     single = clean.groupBy("doc_id").agg(F.max(label).alias(label))
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = single.withColumn("turn", F.row_number().over(order)).filter(F.col("turn") <= per_label).drop("turn")
+    counts = single.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
+    place = F.xxhash64("doc_id")
+    # Of a common label only the smallest hashes, about four times the number wanted, are ranked.
+    low = single.join(counts, label).filter(place / 2.0**64 + 0.5 < F.lit(4.0 * per_label + 100) / F.col("n")).drop("n")
+    order = Window.partitionBy(label).orderBy(place, "doc_id")
+    chosen = low.withColumn("turn", F.row_number().over(order)).filter(F.col("turn") <= per_label).drop("turn")
     found = texts.select("doc_id", F.col("text").cast("binary").alias("text")).filter("text IS NOT NULL")
     return found.join(F.broadcast(chosen), "doc_id").select("doc_id", label, "text")
 

@@ -94,14 +94,16 @@ def compare_versions(texts: DataFrame, others: list[str]) -> DataFrame:
     is 32 hex digits, near_c the likeness of the two trees.
     """
 
+    names = ["fingerprint", *(name for c in others for name in (f"{c}_fingerprint", f"near_{c}"))]
+
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
-        own = [text_tree(t or "") for t in batch["text"].to_pylist()]
-        out = {"doc_id": batch["doc_id"], "fingerprint": [t.digest.hex() for t in own]}
-        for name in others:
-            trees = [text_tree(t or "") for t in batch[name].to_pylist()]
-            out[f"{name}_fingerprint"] = [t.digest.hex() for t in trees]
-            out[f"near_{name}"] = pa.array([likeness(a, b) for a, b in zip(own, trees)], pa.float64())
-        return pa.RecordBatch.from_pydict(out)
+        rows = []
+        for row in zip(*(batch[c] for c in ("text", *others))):  # the trees of one row at a time
+            own, *trees = (text_tree(t.as_py() or "") for t in row)
+            rows.append([own.digest.hex(), *(v for t in trees for v in (t.digest.hex(), likeness(own, t)))])
+        kinds = [pa.float64() if n.startswith("near_") else pa.string() for n in names]
+        found = {n: pa.array([r[i] for r in rows], kind) for i, (n, kind) in enumerate(zip(names, kinds))}
+        return pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"]} | found)
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, fingerprint string" + "".join(f", {c}_fingerprint string, near_{c} double" for c in others)

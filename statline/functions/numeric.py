@@ -34,8 +34,13 @@ def exact_ratio(num: Column | str, den: Column | str, digits: int) -> Column:
 
 
 def scaled_long(value: Column | str, decimals: int = 6) -> Column:
-    """value * 10^decimals as an exact long, for values with at most that many decimals."""
-    return F.rint(_col(value).cast("double") * F.lit(float(10 ** decimals))).cast("long")
+    """value * 10^decimals as an exact long, for values with at most that many decimals.
+
+    Values beyond the range of longs stop at its edge instead of ending the job.
+    """
+    scaled = F.rint(_col(value).cast("double") * F.lit(float(10 ** decimals)))
+    edge = 4e18
+    return F.when(scaled > edge, edge).when(scaled < -edge, -edge).otherwise(scaled).cast("long")
 
 
 def long_ratio(num: Column, den: Column, digits: int) -> Column:
@@ -61,7 +66,11 @@ def exact_mean(value: Column | str, digits: int, decimals: int = 6) -> Column:
     the group has no values.
     """
     x = scaled_long(value, decimals)
-    s = F.sum(x).cast("decimal(38,0)")
+    # Absurdly large values (typing errors in the input) would overflow a sum of longs.
+    large = F.abs(x) >= F.lit(10 ** 15)
+    s = F.coalesce(F.sum(F.when(~large, x)), F.lit(0)).cast("decimal(38,0)") + F.coalesce(
+        F.sum(F.when(large, x.cast("decimal(20,0)"))), F.lit(0)
+    ).cast("decimal(37,0)")
     n = F.count(x)
     scale = 10 ** digits
     unit = 10 ** decimals

@@ -290,8 +290,9 @@ def payroll_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_box_scores(spark: SparkSession, root: str) -> DataFrame:
     """Raw box-score lines failing validation, stored with the first rule each breaks."""
-    bad = cleaning.quarantine_box_scores(raw_table(spark, root, "box_scores"))
-    out = _store(spark, bad, "box_score_quarantine")
+    raw = raw_table(spark, root, "box_scores")
+    lines = raw.join(cleaning.quarantine_box_scores(raw), "row_id")
+    out = _store(spark, lines, "box_score_quarantine").select("row_id", "reason")
     for row in out.groupBy("reason").count().orderBy("reason").collect():
         log.info("quarantined %s: %d", row["reason"], row["count"])
     return out
@@ -491,8 +492,10 @@ def bulk_load_parquet_tables(spark: SparkSession, root: str) -> DataFrame:
 def partitioned_box_score_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean box scores partitioned by season and report rows per season."""
     path = f"{shared_dir(spark)}/statline/export/player_box_scores_by_season"
-    loading.export_partitioned(clean_box_score_rows(spark, root), path)
-    return loading.partition_row_counts(spark, path)
+    rows = clean_box_score_rows(spark, root)
+    loading.export_partitioned(rows, path)
+    # The folder may hold seasons of earlier exports too.
+    return loading.partition_row_counts(spark, path).join(rows.select("season").distinct(), "season", "left_semi")
 
 
 def salary_value_full_run(spark: SparkSession, root: str) -> DataFrame:

@@ -79,12 +79,12 @@ def first_by_unique_id(df: DataFrame, keys: Sequence[str], id_col: str = "row_id
     The smallest id per key comes from a hash aggregate over the key and id
     columns only, which combines map-side, so a key holding a third of the
     rows leaves each map task as one row.  The wide rows then meet those ids
-    in a shuffled hash join on the unique id: they spread evenly over
-    partitions whatever the keys, and are never sorted.  The id list grows
-    with the data, so it is not broadcast.  NULL keys form one group.
+    in a join on the unique id, so they spread evenly over partitions
+    whatever the keys; Spark chooses a join that can spill unless the ids are
+    few.  NULL keys form one group.
     """
     firsts = df.groupBy(*keys).agg(F.min(id_col).alias(id_col)).select(id_col)
-    return df.join(firsts.hint("shuffle_hash"), id_col, "left_semi")
+    return df.join(firsts, id_col, "left_semi")
 
 
 def ordinal_within(

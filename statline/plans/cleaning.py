@@ -152,7 +152,7 @@ def quarantine_box_scores(raw: DataFrame) -> DataFrame:
         .agg(F.min("row_id").alias("row_id"))
         .select("row_id", F.lit(True).alias("_first"))
     )
-    joined = lines.join(firsts.hint("shuffle_hash"), "row_id", "left")
+    joined = lines.join(firsts, "row_id", "left")
     parts = F.regexp_extract(F.col("matchup"), MATCHUP_SHAPE, 1)
     bad_matchup = F.col("matchup").isNull() | ~F.col("matchup").rlike(MATCHUP_SHAPE) | (parts != F.col("team"))
     reason = (

@@ -55,7 +55,7 @@ class BoostSettings:
     subsample: float = 0.8
     seed: int = 42
     checkpoint_every: int = 5
-    rows_per_partition: int = 1_000_000
+    partitions: int = 16
 
 
 def model_slug(name: str) -> str:
@@ -134,6 +134,10 @@ def fit_boosted(train: DataFrame, settings: BoostSettings = BoostSettings()) ->
     (row sample `subsample`, depth `max_depth`) to the residuals and adds
     learning_rate times their mean.
 
+    Trees sample rows by partition and order, so rows are placed by a hash of
+    their values into `partitions` partitions and sorted by it: the model does
+    not depend on the session's settings or on how the input is partitioned.
+
     The residual table is cached every round and checkpointed every
     `checkpoint_every` rounds, so its lineage stays a few rounds deep and a
     lost executor recomputes at most that many rounds.
@@ -142,14 +146,13 @@ def fit_boosted(train: DataFrame, settings: BoostSettings = BoostSettings()) ->
     spark = train.sparkSession
     ensure_checkpoint_dir(spark)
     prep = Pipeline(stages=_prep_stages()).fit(train)
-    data = prep.transform(train).select(VECTOR, LABEL)
-    stats = data.agg(F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("mean")).first()
-    base = stats["mean"] or 0.0
-    # Every round runs a few jobs per tree level; partitions sized to the rows
-    # keep small inputs from paying per-task overhead on empty slices, while
-    # large inputs keep one partition per `rows_per_partition` rows.
-    parts = max(1, -(-stats["n"] // settings.rows_per_partition))
-    data = data.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    place = F.xxhash64(*sorted(train.columns))
+    data = (
+        prep.transform(train).select(VECTOR, LABEL, place.alias("_place"))
+        .repartition(settings.partitions, "_place").sortWithinPartitions("_place")
+        .select(VECTOR, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    base = data.agg(F.avg(LABEL)).first()[0] or 0.0
     current = data.withColumn("_resid", F.col(LABEL) - F.lit(base)).select(VECTOR, "_resid").checkpoint()
     forests = []
     previous = None
@@ -214,7 +217,7 @@ def predict(model: PipelineModel, rows: DataFrame, output: str = "predicted_sala
 
 
 def evaluate(scored: DataFrame, label: str = LABEL, prediction: str = "predicted_salary") -> DataFrame:
-    """One row of regression metrics from a single aggregate."""
+    """One row of regression metrics from a single aggregate; scores relative to the label's variance are NULL if it is 0."""
     e = F.col(label) - F.col(prediction)
     agg = scored.agg(
         F.avg(F.abs(e)).alias("mean_absolute_error"),
@@ -224,8 +227,8 @@ def evaluate(scored: DataFrame, label: str = LABEL, prediction: str = "predicted
     )
     return agg.select(
         "mean_absolute_error", "mean_squared_error",
-        (1 - F.col("mean_squared_error") / F.col("_vl")).alias("r2_score"),
-        (1 - F.col("_ve") / F.col("_vl")).alias("explained_variance"),
+        (1 - F.try_divide("mean_squared_error", "_vl")).alias("r2_score"),
+        (1 - F.try_divide("_ve", "_vl")).alias("explained_variance"),
     )
 
 

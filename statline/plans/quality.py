@@ -24,7 +24,7 @@ def box_score_consistency_checks(raw_box: DataFrame) -> DataFrame:
         F.coalesce(c("fg3m") > c("fg3a"), F.lit(False)),
         F.coalesce(c("ftm") > c("fta"), F.lit(False)),
     )
-    ratio = c("fgm").cast("decimal(20,6)") / c("fga").cast("decimal(20,6)")
+    ratio = F.try_divide(c("fgm").cast("decimal(20,6)"), c("fga").cast("decimal(20,6)"))
     pct_off = c("fg_pct").isNull() | (F.abs(c("fg_pct").cast("decimal(20,6)") - ratio) > F.lit(0.0005).cast("decimal(5,4)"))
     checks = [
         ("points", c("pts") != pts_expected),

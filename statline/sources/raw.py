@@ -40,13 +40,17 @@ def raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_raw(spark, f"{base}.parquet", RAW_SPECS[name])
 
 
+#: Headers under which exports carry their row index: pandas' name, and Spark's for a blank header.
+INDEX_HEADERS = ("Unnamed: 0", "_c0")
+
+
 def csv_scan(spark: SparkSession, path: str, spec: Sequence[Column] | None = None, infer: bool = False) -> DataFrame:
     """Read a CSV file with a header.
 
     With a spec, every column is read as text, picked by its CSV header and
     cast leniently to the raw export's type under the raw export's name, so
     the result feeds the same cleaning as a Parquet export.  Absent headers
-    give NULL columns.  Without a spec the header names are kept and types
+    give NULL columns, but a spec with a row index needs one of INDEX_HEADERS.  Without a spec the header names are kept and types
     are inferred when `infer` is true.
     """
     reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
@@ -57,8 +61,13 @@ def csv_scan(spark: SparkSession, path: str, spec: Sequence[Column] | None = Non
     cols = []
     for c in spec:
         target = c.raw_dtype or c.dtype
-        if c.csv_header in present:
-            text = F.col(f"`{c.csv_header}`")
+        header = c.csv_header
+        if header in INDEX_HEADERS and header not in present:
+            header = next((h for h in INDEX_HEADERS if h in present), None)
+            if header is None:
+                raise ValueError(f"{path} has no row index under any of {INDEX_HEADERS}")
+        if header in present:
+            text = F.col(f"`{header}`")
             if target.typeName() in ("integer", "long"):
                 value = text.try_cast("double").try_cast(target)
             else:

@@ -3,7 +3,9 @@ give the same table as cleaning everything at once."""
 
 from __future__ import annotations
 
+import shutil
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -101,3 +103,16 @@ def test_daily_counts_drop_lines_behind_the_watermark(spark):
     streams.run_daily_line_counts(spark, landing, table + "/t", ckpt)
     got = {str(r["game_date"]): r["lines"] for r in streams.stored_line_counts(spark, table + "/t").collect()}
     assert got == {"2020-03-01": 2, "2020-02-25": 2}
+
+
+def test_half_done_replacement_is_finished(spark, data_root):
+    raw = raw_table(spark, f"{data_root}/odd", "box_scores")
+    expected = multiset(map(tuple, cleaning.clean_box_scores(raw).collect()))
+    path = _fresh("stop") + "/t"
+    incremental.merge_box_score_lines(spark, raw, path)
+    # As after a stop: the merged partitions are written, but one is not in place.
+    pending, = Path(f"{path}{incremental.PENDING}").iterdir()
+    (pending / incremental.APPLIED).unlink()
+    shutil.rmtree(next(Path(path).glob("bucket=*")))
+    incremental.merge_box_score_lines(spark, raw.filter("row_id % 50 = 0"), path)
+    assert multiset(map(tuple, incremental.stored_clean_box_scores(spark, path).collect())) == expected

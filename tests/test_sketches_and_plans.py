@@ -56,9 +56,14 @@ def test_no_python_in_query_plans(spark, data_root):
 
 
 def test_dedup_plans_are_skew_safe_and_scan_prunes(spark, data_root):
-    # Cleaning: narrow partial aggregate per key, then a shuffled hash semi-join on the unique id.
-    plan = _plan(jobs.clean_box_score_rows(spark, f"{data_root}/sf0.001"))
-    assert "ShuffledHashJoin" in plan and "LeftSemi" in plan and "partial_min(row_id" in plan
+    # Cleaning: narrow partial aggregate per key, then a semi-join on the unique id that can spill.
+    # Few ids are broadcast by their size; the plan for many is looked at here.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.clean_box_score_rows(spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "ShuffledHashJoin" not in plan and "LeftSemi" in plan and "partial_min(row_id" in plan
     assert "BroadcastHashJoin" not in plan
     # Merges: the window form, limited per partition before the shuffle.
     from statline.operators import dedup_by_key

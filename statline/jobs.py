@@ -406,6 +406,14 @@ def salary_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     return models.model_comparison(fitted, rows.filter(F.col("split") == "eval"))
 
 
+def salary_model_residuals_by_season(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and spread of the boosted model's held-out residuals in each season (none without model rows)."""
+    if not _has_model_rows(spark, root):
+        return spark.createDataFrame([], "season int, rows bigint, mean_residual double, stddev_residual double")
+    rows, fitted = _fit(spark, root, (models.BOOSTED,))
+    return models.residuals_by_season(models.predict(fitted[models.BOOSTED], rows.filter(F.col("split") == "eval")))
+
+
 def linear_salary_weights(spark: SparkSession, root: str) -> DataFrame:
     """Weights of the linear salary model, largest magnitude first."""
     _, fitted = _fit(spark, root, (models.LINEAR,))

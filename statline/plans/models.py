@@ -232,6 +232,14 @@ def evaluate(scored: DataFrame, label: str = LABEL, prediction: str = "predicted
     )
 
 
+def residuals_by_season(scored: DataFrame, label: str = LABEL, prediction: str = "predicted_salary") -> DataFrame:
+    """Count, mean and population deviation of label minus prediction per season, to show where a model drifts."""
+    e = F.col(label) - F.col(prediction)
+    return scored.groupBy("season").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(e).alias("mean_residual"), F.stddev_pop(e).alias("stddev_residual")
+    )
+
+
 def model_comparison(models: dict[str, PipelineModel], held_out: DataFrame) -> DataFrame:
     """One metrics row per model on the held-out rows, labelled in column `model`."""
     out = None

@@ -67,3 +67,9 @@ def test_boosted_model_does_not_depend_on_partitions(spark, data_root):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     both = models.predict(second, models.predict(first, rows, "a"), "b")
     assert both.agg(F.max(F.abs(F.col("a") - F.col("b")))).first()[0] < 1.0  # dollars
+
+
+def test_residuals_by_season(spark):
+    scored = spark.createDataFrame([(1999, 5.0, 4.0), (1999, 5.0, 8.0), (2000, 1.0, 3.0)], f"season int, {models.LABEL} double, predicted_salary double")
+    found = {tuple(r) for r in models.residuals_by_season(scored).collect()}
+    assert found == {(1999, 2, -1.0, 2.0), (2000, 1, -2.0, 0.0)}

@@ -61,10 +61,7 @@ def d_minutes(expr: str) -> str:
     return f"(CASE WHEN regexp_full_match({expr}, '[0-9]+(\\.[0-9]+)?') THEN TRY_CAST({expr} AS DOUBLE) END)"
 
 
-def d_round(expr: str, digits: int) -> str:
-    """Round a double half away from zero on its shortest decimal text."""
-    return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,12)), {digits}) AS DOUBLE)"
-
-
-def with_ctes(*ctes: str) -> str:
-    return "WITH " + ",\n".join(ctes) + "\n"
+def d_norm(expr: str) -> str:
+    """Name key in DuckDB: accents stripped, lower case, trimmed, blanks collapsed."""
+    stripped = f"regexp_replace(lower(strip_accents({expr})), '^\\s+|\\s+$', '', 'g')"
+    return f"regexp_replace({stripped}, '\\s+', ' ', 'g')"

@@ -9,6 +9,7 @@ them under the cluster's shared folder (`session.shared_dir`).
 from __future__ import annotations
 
 import logging
+from datetime import timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -178,6 +179,15 @@ def namesake_report(spark: SparkSession, root: str) -> DataFrame:
     return players.namesake_report(raw_table(spark, root, "roster"))
 
 
+def player_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Every player name with its spellings, span and roster id; stored as table player_dimension."""
+    names = players.player_dimension(
+        clean_box_score_rows(spark, root), clean_season_stat_rows(spark, root), clean_salary_rows(spark, root),
+        raw_table(spark, root, "roster"),
+    )
+    return _store(spark, names, "player_dimension")
+
+
 # ---------------------------------------------------------------- teams
 
 def team_season_records(spark: SparkSession, root: str) -> DataFrame:
@@ -414,6 +424,37 @@ def salary_model_residuals_by_season(spark: SparkSession, root: str) -> DataFram
     return models.residuals_by_season(models.predict(fitted[models.BOOSTED], rows.filter(F.col("split") == "eval")))
 
 
+def salary_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """How much the boosted model relies on each feature, most important first (none without model rows)."""
+    if not _has_model_rows(spark, root):
+        return spark.createDataFrame([], "feature string, baseline_error double, shuffled_error double, importance double")
+    rows, fitted = _fit(spark, root, (models.BOOSTED,))
+    return models.feature_importance(fitted[models.BOOSTED], rows.filter(F.col("split") == "eval"))
+
+
+def next_season_salary_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast of what each regular player of the latest season earns in the next one.
+
+    Learned from earlier seasons' stints and the salaries that followed; with
+    none to learn from, forecasts are NULL.
+    """
+    stints = clean_season_stat_rows(spark, root)
+    latest = stints.agg(F.max("season")).first()[0]
+    rows = models.forecast_rows(stints, clean_salary_rows(spark, root))
+    known = rows.filter((F.col("season") < F.lit(latest)) & (F.col("next_salary") > 0)).persist(StorageLevel.MEMORY_AND_DISK)
+    now = rows.filter(F.col("season") == F.lit(latest))
+    try:
+        if known.limit(1).count() == 0:
+            scored = now.withColumn("forecast_salary", F.lit(None).cast("double"))
+        else:
+            model = models.fit_boosted(known)
+            models.save_model(model, models_root(spark), models.FORECAST)
+            scored = models.predict(model, now, "forecast_salary")
+    finally:
+        known.unpersist()
+    return scored.select("player_name", "season", "team", "forecast_salary", "next_salary")
+
+
 def linear_salary_weights(spark: SparkSession, root: str) -> DataFrame:
     """Weights of the linear salary model, largest magnitude first."""
     _, fitted = _fit(spark, root, (models.LINEAR,))
@@ -545,6 +586,24 @@ def box_scores_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     return incremental.stored_clean_box_scores(spark, path)
 
 
+def box_score_load_log(spark: SparkSession, root: str) -> DataFrame:
+    """Merge box-score lines as they landed and report what each load day changed.
+
+    History is merged in one run and the last two load days in daily runs,
+    the last one twice; the table starts empty in a fresh folder.
+    """
+    raw = raw_table(spark, root, "box_scores")
+    path = run_dir(spark, "box_score_loads")
+    days = raw.select(F.to_date("loaded_at").alias("day")).distinct()
+    recent = [r["day"] for r in days.orderBy(F.desc("day")).limit(2).collect()][::-1]
+    if not recent:
+        return spark.createDataFrame([], incremental.LOAD_LOG_SCHEMA)
+    incremental.merge_logged_days(spark, raw, "0001-01-01", str(recent[0] - timedelta(days=1)), path)
+    for day in recent + recent[-1:]:
+        incremental.merge_logged_days(spark, raw, str(day), str(day), path)
+    return incremental.load_log(spark, path)
+
+
 def salary_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge salary listings into a stored clean salary table, batch by batch.
 

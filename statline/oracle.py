@@ -31,6 +31,7 @@ def oracle_queries() -> dict[str, str]:
         "tot_row_reconciliation": players.TOT_ROW_RECONCILIATION_SQL,
         "roster_profile_by_position": players.ROSTER_PROFILE_BY_POSITION_SQL,
         "namesake_report": players.NAMESAKE_REPORT_SQL,
+        "player_dimension": players.PLAYER_DIMENSION_SQL,
         "team_season_records": teams.TEAM_SEASON_RECORDS_SQL,
         "home_court_advantage": teams.HOME_COURT_ADVANTAGE_SQL,
         "win_loss_consistency": teams.WIN_LOSS_CONSISTENCY_SQL,

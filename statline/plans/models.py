@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.functions import residual_amount, residual_pct
-from statline.operators import bottom_k, top_k
+from statline.operators import bottom_k, ordinal_within, top_k
+from statline.plans import views
 from statline.schemas import REQUIRED_FEATURES, SALARY_FEATURES
 from statline.session import ensure_checkpoint_dir
 
@@ -34,6 +35,7 @@ log = logging.getLogger(__name__)
 
 LINEAR = "Linear Regression"
 BOOSTED = "XGBoost"
+FORECAST = "Next season salary"
 MODEL_NAMES = (LINEAR, BOOSTED)
 IMPUTED = [f for f in SALARY_FEATURES if f not in REQUIRED_FEATURES]
 FILLED = {f: f"{f}__filled" for f in IMPUTED}
@@ -240,6 +242,44 @@ def residuals_by_season(scored: DataFrame, label: str = LABEL, prediction: str =
     )
 
 
+def feature_importance(model: PipelineModel, held_out: DataFrame) -> DataFrame:
+    """How much worse the model predicts held-out rows when one feature is scrambled.
+
+    For each feature, the rows are numbered in two orders given by hashes,
+    and a row gets the feature's value of the row with its number in the
+    other order: a permutation that is the same in every run.  All features
+    are scored in one pass.  Largest importance first.
+    """
+    each = held_out.select(LABEL, *SALARY_FEATURES, F.xxhash64(*held_out.columns).alias("_row")).withColumn(
+        "feature", F.explode(F.array(*[F.lit(f) for f in SALARY_FEATURES]))
+    )
+    value = F.coalesce(*[F.when(F.col("feature") == f, F.col(f)) for f in SALARY_FEATURES])
+    order = lambda name: [F.xxhash64("feature", "_row", F.lit(name)), F.col("_row")]
+    rows = ordinal_within(each, ["feature"], order("taker"), "_place")
+    values = ordinal_within(each.select("feature", "_row", value.alias("_value")), ["feature"], order("giver"), "_place")
+    scrambled = rows.join(values.drop("_row"), ["feature", "_place"]).withColumns(
+        {f: F.when(F.col("feature") == f, F.col("_value")).otherwise(F.col(f)) for f in SALARY_FEATURES}
+    )
+    error = F.avg(F.abs(F.col(LABEL) - F.col("predicted_salary")))
+    baseline = predict(model, held_out).agg(error.alias("baseline_error"))
+    shuffled = predict(model, scrambled).groupBy("feature").agg(error.alias("shuffled_error"))
+    # The baseline is a single row.
+    return (
+        shuffled.join(F.broadcast(baseline))
+        .select("feature", "baseline_error", "shuffled_error", (F.col("shuffled_error") - F.col("baseline_error")).alias("importance"))
+        .orderBy(F.col("importance").desc(), "feature")
+    )
+
+
+def forecast_rows(stints: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Regular players' stints with the adjusted salary of the season after, `next_salary` (NULL if none is listed)."""
+    following = salaries.select("player_name", (F.col("season") - 1).alias("season"), F.col("salary_inflation_adj").alias("next_salary"))
+    rows = views.regular_stints(stints).dropna(subset=REQUIRED_FEATURES).join(following, ["player_name", "season"], "left")
+    return rows.withColumns({f: F.col(f).cast("double") for f in SALARY_FEATURES}).withColumn(
+        LABEL, F.col("next_salary").cast("double")
+    )
+
+
 def model_comparison(models: dict[str, PipelineModel], held_out: DataFrame) -> DataFrame:
     """One metrics row per model on the held-out rows, labelled in column `model`."""
     out = None

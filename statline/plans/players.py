@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from statline.functions import exact_mean, exact_mean_over
-from statline.functions.sql_text import d_mean
+from statline.functions import exact_mean, exact_mean_over, normalize_name
+from statline.functions.sql_text import d_mean, d_norm
 from statline.operators import top_n_per_group
-from statline.plans.cleaning import CLEAN_BOX_SCORES_CTE, CLEAN_SEASON_STATS_CTE
+from statline.plans.cleaning import CLEAN_BOX_SCORES_CTE, CLEAN_SALARIES_CTE, CLEAN_SEASON_STATS_CTE
 from statline.plans.views import PLAYER_SEASON_AVERAGES_CTE
 
 
@@ -221,6 +223,37 @@ def position_scoring_by_era(stints: DataFrame, min_games: int = 20) -> DataFrame
     )
 
 
+def player_dimension(box: DataFrame, stints: DataFrame, salaries: DataFrame, roster: DataFrame) -> DataFrame:
+    """One row per normalised player name over all sources, with its spellings and span.
+
+    The most frequent spelling is the one to display (the smallest on a
+    tie).  player_id is given only where one roster player has the name.
+    Rows are counted per spelling first, so only spellings are normalised
+    and gathered.
+    """
+    seen = [df.select("player_name", "season") for df in (box, stints, salaries)]
+    seen.append(roster.select(F.col("full_name").alias("player_name"), F.lit(None).cast("int").alias("season")))
+    spellings = (
+        reduce(DataFrame.unionByName, seen).filter("player_name IS NOT NULL").groupBy("player_name")
+        .agg(F.count(F.lit(1)).alias("rows"), F.min("season").alias("first"), F.max("season").alias("last"))
+        .withColumn("normalized_name", normalize_name("player_name"))
+    )
+    names = spellings.groupBy("normalized_name").agg(
+        F.min_by("player_name", F.struct(-F.col("rows"), "player_name")).alias("display_name"),
+        F.array_sort(F.collect_list("player_name")).alias("spellings"),
+        F.min("first").alias("first_season"),
+        F.max("last").alias("last_season"),
+    )
+    listed = roster.groupBy(normalize_name("full_name").alias("normalized_name")).agg(
+        F.count_distinct("player_id").alias("players"), F.min("player_id").alias("id")
+    )
+    return names.join(listed, "normalized_name", "left").select(
+        *names.columns,
+        F.coalesce("players", F.lit(0).cast("long")).alias("roster_players"),
+        F.when(F.col("players") == 1, F.col("id")).alias("player_id"),
+    )
+
+
 # ---------------------------------------------------------------- SQL statements of the results
 # DuckDB SQL over the raw tables, stating what the summaries return.
 
@@ -325,3 +358,18 @@ SELECT CAST(floor(season / 10) * 10 AS INTEGER) AS era, position, count(*) AS st
   {d_mean('points', 1)} AS mean_ppg, {d_mean('minutes_played', 1)} AS mean_mpg,
   {d_mean('fg3_attempted', 1)} AS mean_fg3a, {d_mean('efg_pct', 3)} AS mean_efg_pct
 FROM clean_stats WHERE games_played >= 20 AND position IS NOT NULL GROUP BY ALL"""
+
+PLAYER_DIMENSION_SQL = f"""WITH {CLEAN_BOX_SCORES_CTE}, {CLEAN_SEASON_STATS_CTE}, {CLEAN_SALARIES_CTE},
+named AS (
+  SELECT player_name, season FROM clean_box UNION ALL SELECT player_name, season FROM clean_stats
+  UNION ALL SELECT player_name, season FROM clean_sal UNION ALL SELECT full_name, NULL FROM roster),
+spelled AS (
+  SELECT player_name, {d_norm('player_name')} AS norm, count(*) AS n, min(season) AS lo, max(season) AS hi
+  FROM named WHERE player_name IS NOT NULL GROUP BY player_name),
+listed AS (
+  SELECT {d_norm('full_name')} AS norm, count(DISTINCT player_id) AS players, min(player_id) AS id
+  FROM roster GROUP BY 1)
+SELECT s.norm AS normalized_name, first(player_name ORDER BY n DESC, player_name COLLATE "C") AS display_name,
+  list(player_name ORDER BY player_name COLLATE "C") AS spellings, min(lo) AS first_season, max(hi) AS last_season,
+  coalesce(any_value(players), 0) AS roster_players, CASE WHEN any_value(players) = 1 THEN any_value(id) END AS player_id
+FROM spelled s LEFT JOIN listed l ON l.norm = s.norm GROUP BY s.norm"""

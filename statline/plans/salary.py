@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statline.functions import exact_mean, exact_ratio, normalize_name
-from statline.functions.sql_text import d_mean, d_micros, d_ratio
+from statline.functions.sql_text import d_mean, d_micros, d_norm, d_ratio
 from statline.operators import rank_within, top_n_per_group
 from statline.plans.cleaning import CLEAN_BOX_SCORES_CTE, CLEAN_PAYROLL_CTE, CLEAN_SALARIES_CTE
 from statline.plans.views import PLAYER_SEASON_AVERAGES_CTE, PLAYER_STATS_WITH_SALARY_CTE, SALARY_TRAINING_SET_CTE
@@ -162,13 +162,6 @@ def payroll_conflicts(payroll: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- SQL statements of the results
 # DuckDB SQL over the raw tables, stating what the salary analytics return.
 
-
-def _d_norm(expr: str) -> str:
-    """Name key in DuckDB: accents stripped, lower case, trimmed, blanks collapsed."""
-    stripped = f"regexp_replace(lower(strip_accents({expr})), '^\\s+|\\s+$', '', 'g')"
-    return f"regexp_replace({stripped}, '\\s+', ' ', 'g')"
-
-
 SALARY_RANK_IN_SEASON_SQL = f"""WITH {CLEAN_SALARIES_CTE}
 SELECT player_name, season, salary,
   CAST(rank() OVER (PARTITION BY season ORDER BY salary DESC) AS INTEGER) AS salary_rank
@@ -197,10 +190,10 @@ SELECT season, count(*) AS pairs,
 FROM with_salary WHERE games_played >= 20 AND ppg IS NOT NULL AND salary IS NOT NULL GROUP BY season"""
 
 SALARY_JOIN_COVERAGE_SQL = f"""WITH {PLAYER_SEASON_AVERAGES_CTE}, {CLEAN_SALARIES_CTE},
-stints AS (SELECT player_name, season, {_d_norm('player_name')} AS norm FROM averages
+stints AS (SELECT player_name, season, {d_norm('player_name')} AS norm FROM averages
   WHERE season >= 1990 AND player_name IS NOT NULL),
 exact AS (SELECT DISTINCT player_name, season FROM clean_sal),
-normed AS (SELECT DISTINCT {_d_norm('player_name')} AS norm, season FROM clean_sal),
+normed AS (SELECT DISTINCT {d_norm('player_name')} AS norm, season FROM clean_sal),
 agg AS (
   SELECT s.season, count(*) AS stints, count(e.season) AS exact_matches, count(n.season) AS normalized_matches
   FROM stints s LEFT JOIN exact e ON e.player_name = s.player_name AND e.season = s.season
@@ -211,8 +204,8 @@ SELECT *, {d_ratio('exact_matches * 100', 'stints', 1)} AS coverage_pct FROM agg
 NAME_VARIANT_REPORT_SQL = f"""WITH {CLEAN_BOX_SCORES_CTE}, {CLEAN_SALARIES_CTE},
 b AS (SELECT DISTINCT player_name AS box_name, season FROM clean_box WHERE player_name IS NOT NULL),
 s AS (SELECT DISTINCT player_name AS salary_name, season FROM clean_sal),
-bn AS (SELECT DISTINCT box_name, {_d_norm('box_name')} AS normalized_name FROM b),
-sn AS (SELECT DISTINCT salary_name, {_d_norm('salary_name')} AS normalized_name FROM s),
+bn AS (SELECT DISTINCT box_name, {d_norm('box_name')} AS normalized_name FROM b),
+sn AS (SELECT DISTINCT salary_name, {d_norm('salary_name')} AS normalized_name FROM s),
 pairs AS (SELECT bn.box_name, sn.salary_name, bn.normalized_name FROM bn JOIN sn
   ON bn.normalized_name = sn.normalized_name WHERE bn.box_name <> sn.salary_name)
 SELECT p.box_name, p.salary_name, p.normalized_name,

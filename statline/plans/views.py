@@ -109,10 +109,18 @@ def salary_training_set(
     adjusted salary above 0 (NULL fails each test).  The filters sit on
     each side of the join, so Catalyst applies them before the shuffle.
     """
+    sal = salaries.filter(F.col("salary_inflation_adj") > 0).select(
+        "player_name", "season", F.col("salary_inflation_adj").alias("salary")
+    )
+    joined = regular_stints(stints, min_games, min_minutes).join(sal, ["player_name", "season"], "inner")
+    return joined if keep_team else joined.drop("team")
+
+
+def regular_stints(stints: DataFrame, min_games: int = 20, min_minutes: float = 10.0) -> DataFrame:
+    """Stints of regular players under the salary models' feature names."""
     st = stints.filter((F.col("games_played") >= min_games) & (F.col("minutes_played") >= min_minutes))
-    sal = salaries.filter(F.col("salary_inflation_adj") > 0).select("player_name", "season", "salary_inflation_adj")
-    return st.join(sal, ["player_name", "season"], "inner").select(
-        "player_name", "season", *(["team"] if keep_team else []), "position", "age", "games_played",
+    return st.select(
+        "player_name", "season", "team", "position", "age", "games_played",
         F.col("minutes_played").alias("mpg"),
         F.col("points").alias("ppg"),
         F.col("total_rebounds").alias("rpg"),
@@ -120,7 +128,6 @@ def salary_training_set(
         F.col("steals").alias("spg"),
         F.col("blocks").alias("bpg"),
         "fg_pct", "fg3_pct", "ft_pct", "efg_pct",
-        F.col("salary_inflation_adj").alias("salary"),
     )
 
 

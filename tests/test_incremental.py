@@ -7,10 +7,14 @@ import shutil
 import tempfile
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from statline import jobs
+from statline.functions import parse_minutes
 from statline.oracle import multiset
 from statline.plans import cleaning, incremental, views
+from statline.schemas import BOX_SCORES, raw_schema
 from statline.sources import raw_table
 from statline.streaming import box_scores as streams
 
@@ -82,27 +86,70 @@ def test_daily_line_counts_stream(spark, data_root):
     assert got == exact
 
 
-def test_daily_counts_drop_lines_behind_the_watermark(spark):
-    from statline.schemas import BOX_SCORES, raw_schema
-
-    cols = [c.raw for c in BOX_SCORES]
+def _dated_lines(spark, first_id, *dates):
+    """Made-up raw lines: only the dates matter here."""
+    names = [c.raw for c in BOX_SCORES]
+    base = dict.fromkeys(names) | {"season": 2019, "team": "AAA"}
+    rows = [base | {"row_id": i, "game_id": f"g{i}", "game_date": d} for i, d in enumerate(dates, first_id)]
+    return spark.createDataFrame([tuple(r[c] for c in names) for r in rows], raw_schema(BOX_SCORES)).coalesce(1)
 
-    def line(row_id, game_date):
-        # Made-up raw line: only the date matters here.
-        base = {c: None for c in cols}
-        base.update(row_id=row_id, season=2019, game_id=f"g{row_id}", team="AAA", game_date=game_date)
-        return tuple(base[c] for c in cols)
 
+def test_daily_counts_drop_lines_behind_the_watermark(spark):
     landing, table, ckpt = (_fresh(p) for p in ("land", "counts", "ckpt"))
-    first = [line(1, "MAR 01, 2020"), line(2, "MAR 01, 2020"), line(3, "FEB 25, 2020")]
-    spark.createDataFrame(first, raw_schema(BOX_SCORES)).coalesce(1).write.mode("append").parquet(landing)
-    streams.run_daily_line_counts(spark, landing, table + "/t", ckpt)
-    # Second landing: one line 60 days behind the newest date (dropped), one 5 days behind (counted).
-    later = [line(4, "JAN 01, 2020"), line(5, "FEB 25, 2020")]
-    spark.createDataFrame(later, raw_schema(BOX_SCORES)).coalesce(1).write.mode("append").parquet(landing)
-    streams.run_daily_line_counts(spark, landing, table + "/t", ckpt)
+    batches = [
+        ["unknown", None],                                      # no readable date at all
+        ["MAR 01, 2020", "MAR 01, 2020", "FEB 25, 2020", "DEC 25, 1950"],
+        ["MAR 02, 2020"],
+        ["JAN 01, 2020", "FEB 25, 2020"],                       # 61 days late: dropped; 6 days late: counted
+        ["MAR 02, 2020", "DEC 25, 1950"],
+    ]
+    for i, dates in enumerate(batches):
+        _dated_lines(spark, 10 * i, *dates).write.mode("append").parquet(landing)
+        streams.run_daily_line_counts(spark, landing, table + "/t", ckpt)
+        counts = streams.stored_line_counts(spark, table + "/t").collect()
+        assert i or counts == []
+    streams.run_daily_line_counts(spark, landing, table + "/t", ckpt)  # nothing new
     got = {str(r["game_date"]): r["lines"] for r in streams.stored_line_counts(spark, table + "/t").collect()}
-    assert got == {"2020-03-01": 2, "2020-02-25": 2}
+    assert got == {"2020-03-01": 2, "2020-02-25": 2, "1950-12-25": 1, "2020-03-02": 2}
+
+
+def _simulated_log(lines):
+    """Merge (key, row_id, day, usable) lines one day after another in a dictionary."""
+    table, log = {}, []
+    for day in sorted({line[2] for line in lines}):
+        today = [line for line in lines if line[2] == day]
+        before = dict(table)
+        for key, row_id, _, usable in today:
+            if usable:
+                table[key] = min(row_id, table.get(key, row_id))
+        replaced = sum(table[k] != v for k, v in before.items())
+        log.append((day, len(today), sum(line[3] for line in today), len(table) - len(before), replaced, len(table)))
+    return log
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_load_log_matches_a_simulation(spark, data_root, folder):
+    raw = raw_table(spark, f"{data_root}/{folder}", "box_scores")
+    usable = F.coalesce(parse_minutes("min") > 0, F.lit(False))
+    lines = [((r[0], r[1]), *r[2:]) for r in raw.select("player_name", "game_id", "row_id", F.to_date("loaded_at"), usable).collect()]
+    log = [tuple(r) for r in jobs.box_score_load_log(spark, f"{data_root}/{folder}").orderBy("load_date").collect()]
+    assert log == _simulated_log(lines)
+    assert log[-1][-1] == cleaning.clean_box_scores(raw).count()
+
+
+def test_day_merged_again_changes_neither_table_nor_log(spark, data_root):
+    raw = raw_table(spark, f"{data_root}/odd", "box_scores")
+    root = _fresh("log")
+    days = sorted(str(r[0]) for r in raw.select(F.to_date("loaded_at")).distinct().collect())
+    days = days[-3:]
+    for day in (days[2], days[0], days[0], days[1]):
+        incremental.merge_logged_days(spark, raw, day, day, root)
+    landed = incremental.landed_between(raw, days[0], days[2])
+    assert incremental.load_log(spark, root).count() == 3
+    assert incremental.load_log(spark, root).agg(F.max("stored_rows")).first()[0] == cleaning.clean_box_scores(landed).count()
+    assert multiset(map(tuple, incremental.stored_clean_box_scores(spark, root + "/table").collect())) == multiset(
+        map(tuple, cleaning.clean_box_scores(landed).collect())
+    )
 
 
 def test_half_done_replacement_is_finished(spark, data_root):

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from statline import jobs
-from statline.plans import models
+from statline.oracle import multiset
+from statline.plans import cleaning, models
 from statline.schemas import SALARY_FEATURES
+from statline.sources import raw_table
 
 
 def _made_up_rows(spark, n=400, seed=7, nulls=True):
@@ -124,3 +126,27 @@ def test_rankings_are_empty_without_model_rows(spark, data_root):
     assert preds.count() == 0 and preds.columns[-2:] == ["overpay_amount", "overpay_pct"]
     assert jobs.most_overpaid(spark, root).count() == 0
     assert jobs.salary_value_full_run(spark, root).columns == ["list", "rank", "player_name", "season", "overpay_amount"]
+
+
+def test_importance_of_features(spark):
+    # A constant feature cannot matter; points per game drive the made-up salary.
+    rows = models.feature_rows(_made_up_rows(spark)[0].withColumn("games_played", F.lit(50.0)))
+    model = models.fit_linear(rows)
+    got = models.feature_importance(model, rows)
+    again = {r["feature"]: r["importance"] for r in models.feature_importance(model, rows.repartition(3)).collect()}
+    found = {r["feature"]: r["importance"] for r in got.collect()}
+    assert sorted(found) == sorted(SALARY_FEATURES)
+    assert found == pytest.approx(again, abs=1e-3)
+    assert found["games_played"] == pytest.approx(0, abs=1e-3)
+    assert got.first()["importance"] == max(found.values()) > 1000
+
+
+def test_forecast_ignores_later_salaries(spark, data_root):
+    stints = cleaning.clean_season_stats(raw_table(spark, f"{data_root}/sf0.01", "season_stats"))
+    salaries = cleaning.clean_salaries(raw_table(spark, f"{data_root}/sf0.01", "salaries"))
+    latest = stints.agg(F.max("season")).first()[0]
+    rows = [models.forecast_rows(stints, s).filter(F.col("season") < latest) for s in (salaries, salaries.filter(F.col("season") <= latest))]
+    assert multiset(map(tuple, rows[0].collect())) == multiset(map(tuple, rows[1].collect()))
+    by_key = {(r["player_name"], r["season"]): r["salary_inflation_adj"] for r in salaries.collect()}
+    for r in rows[0].collect():
+        assert r["next_salary"] == by_key.get((r["player_name"], r["season"] + 1))

@@ -2,6 +2,7 @@
 
     python -m statline run   RAW_DIR             # clean, store, views, models, rankings
     python -m statline query NAME RAW_DIR [--show N] [--out PATH]
+    python -m statline merge RAW_DIR DAY STORE_DIR   # daily run: lines landed on DAY (2024-01-31)
     python -m statline list
 
 Submit the same module with spark-submit on a cluster; the session then
@@ -14,6 +15,7 @@ import argparse
 import inspect
 import logging
 import sys
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +41,10 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("raw_dir")
     q.add_argument("--show", type=int, default=20, help="rows to print")
     q.add_argument("--out", help="write the result as Parquet here instead of printing")
+    m = sub.add_parser("merge", help="merge one landing day's box scores into a table that persists, and show the log")
+    m.add_argument("raw_dir")
+    m.add_argument("day", type=date.fromisoformat)
+    m.add_argument("store_dir")
     sub.add_parser("list", help="list query names")
     args = parser.parse_args(argv)
 
@@ -48,6 +54,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = SparkSession.builder.appName("statline").getOrCreate()
+    if args.command == "merge":
+        from statline.plans import incremental
+        from statline.sources import raw_table
+
+        lines = raw_table(spark, args.raw_dir, "box_scores")
+        incremental.merge_logged_days(spark, lines, str(args.day), str(args.day), args.store_dir.rstrip("/"))
+        incremental.load_log(spark, args.store_dir.rstrip("/")).orderBy("load_date", ascending=False).show(10)
+        return 0
     name = "salary_value_full_run" if args.command == "run" else args.name
     if name not in queries:
         print(f"unknown query {name!r}; try: python -m statline list", file=sys.stderr)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from statline.operators import union_labelled
 from statline.plans import cleaning
-from statline.sources import create_namespace, drop_table, external_table, raw_table, write_parquet
+from statline.sources import create_namespace, external_table, raw_table, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -42,14 +42,12 @@ def run_etl(spark: SparkSession, raw_root: str, out_root: str, namespace: str) -
 
     Each table is written whole with overwrite, then its name is pointed at
     the folder, so a rerun (also after a stop) replaces instead of adding.
-    Staging names from earlier loads are dropped.
     """
     create_namespace(spark, namespace, "Basketball performance and pay analytics")
     for name, df in clean_tables(spark, raw_root).items():
         path = f"{out_root.rstrip('/')}/{name}"
         rows = write_parquet(df, path)
         external_table(spark, f"{namespace}.{name}", path)
-        drop_table(spark, f"{namespace}.{name}_staging")
         log.info("stored %s.%s: %d rows", namespace, name, rows)
     return table_row_counts(spark, {name: f"{namespace}.{name}" for name in CLEAN_TABLES})
 

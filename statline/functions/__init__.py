@@ -1,6 +1,6 @@
 """Column expressions: lenient parsing, exact rounding, rates and ratios.
 
-Every function returns a JVM-side `Column`; none needs a Python UDF.
+Every function returns a JVM-side `Column`, or its SQL text where views need it; none needs a Python UDF.
 """
 
 from statline.functions.parsing import (
@@ -12,11 +12,12 @@ from statline.functions.parsing import (
     parse_money,
 )
 from statline.functions.numeric import (
-    cost_per_point,
+    cost_per_point_sql,
     exact_mean,
     exact_mean_over,
+    exact_mean_sql,
     exact_ratio,
-    per_million,
+    per_million_sql,
     per_minutes,
     residual_amount,
     residual_pct,
@@ -25,7 +26,7 @@ from statline.functions.numeric import (
 )
 
 __all__ = [
-    "cost_per_point", "exact_mean", "exact_mean_over", "exact_ratio", "home_flag", "is_plain_decimal",
-    "normalize_name", "parse_game_date", "parse_minutes", "parse_money", "per_million",
+    "cost_per_point_sql", "exact_mean", "exact_mean_over", "exact_mean_sql", "exact_ratio",
+    "home_flag", "is_plain_decimal", "normalize_name", "parse_game_date", "parse_minutes", "parse_money", "per_million_sql",
     "per_minutes", "residual_amount", "residual_pct", "round_half_up", "true_shooting",
 ]

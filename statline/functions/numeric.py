@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal type for exact sums of values with at most 6 decimal places.
-SUM_TYPE = "decimal(28,6)"
+# Decimal type of values with at most 6 decimal places.
 VALUE_TYPE = "decimal(20,6)"
 
 
@@ -25,22 +24,28 @@ def round_half_up(value: Column | str, digits: int) -> Column:
     return F.round(_col(value), digits)
 
 
-def exact_ratio(num: Column | str, den: Column | str, digits: int) -> Column:
-    """num / den rounded half away from zero, computed in decimals; NULL if den is 0 or NULL."""
-    n = _col(num).cast(VALUE_TYPE)
-    d = _col(den).cast(VALUE_TYPE)
-    q = F.when(d != 0, n / d)
-    return F.round(q, digits).cast("double")
+def exact_ratio_sql(num: str, den: str, digits: int) -> str:
+    """SQL of num / den, rounded half away from zero, computed in decimals; NULL if den is 0 or NULL."""
+    return f"CAST(round(CAST({num} AS {VALUE_TYPE}) / nullif(CAST({den} AS {VALUE_TYPE}), 0), {digits}) AS DOUBLE)"
 
 
-def scaled_long(value: Column | str, decimals: int = 6) -> Column:
-    """value * 10^decimals as an exact long, for values with at most that many decimals.
+def exact_ratio(num: str, den: str, digits: int) -> Column:
+    """`exact_ratio_sql` of column names or SQL expressions, as a column."""
+    return F.expr(exact_ratio_sql(num, den, digits))
+
+
+def scaled_long_sql(value: str, decimals: int = 6) -> str:
+    """SQL of value * 10^decimals as an exact long, for values with at most that many decimals.
 
     Values beyond the range of longs stop at its edge instead of ending the job.
     """
-    scaled = F.rint(_col(value).cast("double") * F.lit(float(10 ** decimals)))
-    edge = 4e18
-    return F.when(scaled > edge, edge).when(scaled < -edge, -edge).otherwise(scaled).cast("long")
+    scaled = f"rint(CAST({value} AS DOUBLE) * {10 ** decimals}D)"
+    return f"CAST(CASE WHEN {scaled} > 4e18D THEN 4e18D WHEN {scaled} < -4e18D THEN -4e18D ELSE {scaled} END AS BIGINT)"
+
+
+def scaled_long(value: str, decimals: int = 6) -> Column:
+    """`scaled_long_sql` of a column name or SQL expression, as a column."""
+    return F.expr(scaled_long_sql(value, decimals))
 
 
 def long_ratio(num: Column, den: Column, digits: int) -> Column:
@@ -57,31 +62,33 @@ def long_ratio(num: Column, den: Column, digits: int) -> Column:
     return F.when(d != 0, signed.cast("double") / F.lit(float(scale)))
 
 
-def exact_mean(value: Column | str, digits: int, decimals: int = 6) -> Column:
-    """Aggregate: mean of non-NULL values, exact, rounded half away from zero.
+def exact_mean_sql(value: str, digits: int, decimals: int = 6) -> str:
+    """SQL of an aggregate: mean of non-NULL values, exact, rounded half away from zero.
 
     Values (with at most `decimals` decimal places) are summed as exact
     longs, and the rounding is an integer division over decimals, so the
     result does not depend on summation order or partitioning.  NULL when
     the group has no values.
     """
-    x = scaled_long(value, decimals)
+    x = scaled_long_sql(value, decimals)
     # Absurdly large values (typing errors in the input) would overflow a sum of longs.
-    large = F.abs(x) >= F.lit(10 ** 15)
-    s = F.coalesce(F.sum(F.when(~large, x)), F.lit(0)).cast("decimal(38,0)") + F.coalesce(
-        F.sum(F.when(large, x.cast("decimal(20,0)"))), F.lit(0)
-    ).cast("decimal(37,0)")
-    n = F.count(x)
-    scale = 10 ** digits
-    unit = 10 ** decimals
-    # floor((2 * |s| * 10^d + n * unit) / (2 * n * unit)) is |mean| * 10^d rounded half up.
-    scaled = F.call_function(
-        "div", F.abs(s) * F.lit(2 * scale) + n.cast("decimal(38,0)") * F.lit(unit), n.cast("decimal(38,0)") * F.lit(2 * unit)
+    large = f"abs({x}) >= {10 ** 15}L"
+    total = (
+        f"(CAST(coalesce(sum(CASE WHEN NOT {large} THEN {x} END), 0) AS DECIMAL(38,0))"
+        f" + CAST(coalesce(sum(CASE WHEN {large} THEN CAST({x} AS DECIMAL(20,0)) END), 0) AS DECIMAL(37,0)))"
     )
-    return F.when(n > 0, F.signum(s) * scaled.cast("double") / F.lit(float(scale)))
+    n, scale, unit = f"CAST(count({value}) AS DECIMAL(38,0))", 10 ** digits, 10 ** decimals
+    # floor((2 * |total| * 10^d + n * unit) / (2 * n * unit)) is |mean| * 10^d rounded half up.
+    rounded = f"CAST((abs({total}) * {2 * scale} + {n} * {unit}) div ({n} * {2 * unit}) AS DOUBLE)"
+    return f"CASE WHEN count({value}) > 0 THEN signum({total}) * {rounded} / {scale}D END"
+
+
+def exact_mean(value: str, digits: int, decimals: int = 6) -> Column:
+    """`exact_mean_sql` of a column name or SQL expression, as a column."""
+    return F.expr(exact_mean_sql(value, digits, decimals))
 
 
-def exact_mean_over(value: Column | str, digits: int, window, decimals: int = 6) -> Column:
+def exact_mean_over(value: str, digits: int, window, decimals: int = 6) -> Column:
     """Window version of `exact_mean`: exact mean over the window's frame, rounded."""
     x = scaled_long(value, decimals)
     s = F.sum(x).over(window)
@@ -89,14 +96,13 @@ def exact_mean_over(value: Column | str, digits: int, window, decimals: int = 6)
     return F.when(n > 0, long_ratio(s, n * F.lit(10 ** decimals), digits))
 
 
-def per_minutes(stat: Column | str, minutes: Column | str, basis: int = 36, digits: int = 1) -> Column:
+def per_minutes(stat: str, minutes: str, basis: int = 36, digits: int = 1) -> Column:
     """stat / minutes * basis, rounded; NULL if the stat is NULL or minutes are not positive.
 
     Exact for whole-number stats and minutes with up to 6 decimal places.
     """
-    m = _col(minutes)
-    num = _col(stat).cast("long") * F.lit(basis * 10 ** 6)
-    return F.when(m > 0, long_ratio(num, scaled_long(m, 6), digits))
+    num = F.col(stat).cast("long") * F.lit(basis * 10 ** 6)
+    return F.when(F.col(minutes) > 0, long_ratio(num, scaled_long(minutes), digits))
 
 
 def true_shooting(points: Column | str, fga: Column | str, fta: Column | str, digits: int = 3) -> Column:
@@ -109,15 +115,14 @@ def true_shooting(points: Column | str, fga: Column | str, fta: Column | str, di
     return F.when(den > 0, long_ratio(_col(points).cast("long") * F.lit(100), den, digits))
 
 
-def cost_per_point(salary: Column | str, points: Column | str) -> Column:
-    """Dollars per point, to whole dollars; NULL unless points are above 0."""
-    return F.when(_col(points) > 0, exact_ratio(salary, points, 0))
+def cost_per_point_sql(salary: str, points: str) -> str:
+    """SQL of dollars per point, to whole dollars; NULL unless points are above 0."""
+    return f"CASE WHEN {points} > 0 THEN {exact_ratio_sql(salary, points, 0)} END"
 
 
-def per_million(stat: Column | str, salary: Column | str, digits: int = 2) -> Column:
-    """stat per million dollars of salary; NULL unless salary is above 0."""
-    s = _col(salary)
-    return F.when(s > 0, exact_ratio(_col(stat).cast(VALUE_TYPE) * F.lit(1_000_000), s, digits))
+def per_million_sql(stat: str, salary: str, digits: int = 2) -> str:
+    """SQL of a statistic per million dollars of salary; NULL unless salary is above 0."""
+    return f"CASE WHEN {salary} > 0 THEN {exact_ratio_sql(f'CAST({stat} AS {VALUE_TYPE}) * 1000000', salary, digits)} END"
 
 
 def residual_amount(actual: Column | str, predicted: Column | str) -> Column:

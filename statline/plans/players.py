@@ -21,9 +21,9 @@ def win_loss_splits(box: DataFrame) -> DataFrame:
     lost = F.col("win_loss") == "L"
     return rows.groupBy("player_name").agg(
         F.count(F.when(won, 1)).alias("win_games"),
-        exact_mean(F.when(won, F.col("points")), 1).alias("win_ppg"),
+        exact_mean("CASE WHEN win_loss = 'W' THEN points END", 1).alias("win_ppg"),
         F.count(F.when(lost, 1)).alias("loss_games"),
-        exact_mean(F.when(lost, F.col("points")), 1).alias("loss_ppg"),
+        exact_mean("CASE WHEN win_loss = 'L' THEN points END", 1).alias("loss_ppg"),
     )
 
 
@@ -33,9 +33,9 @@ def home_away_splits(box: DataFrame) -> DataFrame:
     away = ~F.col("is_home")
     return box.groupBy("player_name").agg(
         F.count(F.when(home, 1)).alias("home_games"),
-        exact_mean(F.when(home, F.col("points")), 1).alias("home_ppg"),
+        exact_mean("CASE WHEN is_home THEN points END", 1).alias("home_ppg"),
         F.count(F.when(away, 1)).alias("away_games"),
-        exact_mean(F.when(away, F.col("points")), 1).alias("away_ppg"),
+        exact_mean("CASE WHEN NOT is_home THEN points END", 1).alias("away_ppg"),
     )
 
 

@@ -38,7 +38,7 @@ def salary_growth_by_player(salaries: DataFrame) -> DataFrame:
         "growth_pct",
         F.when(
             F.col("prev_salary") != 0,
-            exact_ratio((F.col("salary") - F.col("prev_salary")).cast("decimal(20,0)") * 100, "prev_salary", 1),
+            exact_ratio("CAST(salary - prev_salary AS DECIMAL(20,0)) * 100", "prev_salary", 1),
         ),
     )
 
@@ -101,7 +101,7 @@ def salary_join_coverage(averages: DataFrame, salaries: DataFrame, since: int =
         F.count(F.when(F.col("_exact"), 1)).alias("exact_matches"),
         F.count(F.when(F.col("_normed"), 1)).alias("normalized_matches"),
     )
-    return agg.withColumn("coverage_pct", exact_ratio(F.col("exact_matches").cast("decimal(20,0)") * 100, "stints", 1))
+    return agg.withColumn("coverage_pct", exact_ratio("CAST(exact_matches AS DECIMAL(20,0)) * 100", "stints", 1))
 
 
 def name_variant_report(box: DataFrame, salaries: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def team_season_records(raw_box: DataFrame) -> DataFrame:
         F.count(F.when(F.col("won"), 1)).alias("wins"),
         F.count(F.when(F.col("lost"), 1)).alias("losses"),
     )
-    return agg.withColumn("win_pct", exact_ratio("wins", F.col("wins") + F.col("losses"), 3))
+    return agg.withColumn("win_pct", exact_ratio("wins", "wins + losses", 3))
 
 
 def home_court_advantage(raw_box: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def salary_share_of_payroll(stints: DataFrame, salaries: DataFrame, team_payroll
     """Each salaried stint's salary as a percentage of its team's payroll that season."""
     return salaried_stints(stints, salaries).join(team_payroll, ["team", "season"], "inner").select(
         "player_name", "season", "team", "salary", "payroll",
-        (F.when(F.col("payroll") != 0, exact_ratio(F.col("salary").cast("decimal(20,0)") * 100, "payroll", 2))).alias("share_pct"),
+        (F.when(F.col("payroll") != 0, exact_ratio("CAST(salary AS DECIMAL(20,0)) * 100", "payroll", 2))).alias("share_pct"),
     )
 
 
@@ -172,7 +172,7 @@ def team_payroll_trend(payroll: DataFrame, franchises: DataFrame) -> DataFrame:
         "team", "season", "payroll", "payroll_adj", "prev_payroll_adj",
         F.when(
             F.col("prev_payroll_adj") != 0,
-            exact_ratio((F.col("payroll_adj") - F.col("prev_payroll_adj")).cast("decimal(20,0)") * 100, "prev_payroll_adj", 1),
+            exact_ratio("CAST(payroll_adj - prev_payroll_adj AS DECIMAL(20,0)) * 100", "prev_payroll_adj", 1),
         ).alias("change_pct"),
     )
 

@@ -1,6 +1,10 @@
 """The five analytics views: season averages, careers, league trends,
 statistics with salary, and the salary models' training rows.
 
+Each view is defined once, by its columns' SQL expressions and its filters.
+The functions apply them to DataFrames; `view_statements` turns them into
+SQL that the catalog can store.
+
 Means are exact and rounded half away from zero (`functions.exact_mean`),
 so results do not move with partitioning.  Percentages and per-36 rates
 are plain means of per-game values, not ratios of sums.
@@ -8,127 +12,143 @@ are plain means of per-game values, not ratios of sums.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statline.functions import cost_per_point, exact_mean, per_million
+from statline.functions import cost_per_point_sql, exact_mean_sql, per_million_sql
 from statline.functions.sql_text import d_mean, d_micros, d_ratio
 from statline.plans.cleaning import CLEAN_BOX_SCORES_CTE, CLEAN_SALARIES_CTE, CLEAN_SEASON_STATS_CTE
 
 STINT = ["player_name", "season", "team"]
+PLAYER_SEASON = ["player_name", "season"]
+
+
+def _means(digits: int, **columns: str) -> dict[str, str]:
+    return {name: exact_mean_sql(column, digits) for name, column in columns.items()}
+
+
+def _totals(prefix: str) -> dict[str, str]:
+    return {f"{prefix}_{column}": f"CAST(sum({column}) AS BIGINT)" for column in ("points", "rebounds", "assists")}
+
+
+def _same(*names: str) -> dict[str, str]:
+    return {name: name for name in names}
+
+
+STINT_AVERAGES = (
+    {"games_played": "count(*)"}
+    | _means(1, mpg="minutes", ppg="points", rpg="rebounds", apg="assists", spg="steals", bpg="blocks", tpg="turnovers")
+    | _means(3, fg_pct="fg_pct", fg3_pct="fg3_pct", ft_pct="ft_pct", ts_pct="true_shooting_pct")
+    | _means(1, pts_per36="pts_per36", avg_plus_minus="plus_minus")
+    | _totals("total")
+)
+
+CAREERS = (
+    {
+        "first_season": "min(season)", "last_season": "max(season)", "seasons_played": "count(DISTINCT season)",
+        "career_games": "count(*)",
+    }
+    | _totals("career")
+    | _means(1, career_ppg="points", career_rpg="rebounds", career_apg="assists")
+    | _means(3, career_ts_pct="true_shooting_pct")
+)
+
+LEAGUE_TRENDS = (
+    {"total_players": "count(DISTINCT player_name)", "total_game_entries": "count(*)"}
+    | _means(1, league_avg_ppg="points", league_avg_rpg="rebounds", league_avg_apg="assists")
+    | _means(3, league_avg_fg_pct="fg_pct", league_avg_fg3_pct="fg3_pct")
+    | _means(1, league_avg_fg3a="fg3_attempted")
+    | _means(3, league_avg_ts_pct="true_shooting_pct")
+)
+
+#: Over stint averages joined with salaries; both ratios use the nominal salary.
+PAID_AVERAGES = _same(
+    *STINT, "games_played", "mpg", "ppg", "rpg", "apg", "ts_pct", "avg_plus_minus", "salary", "salary_inflation_adj"
+) | {"cost_per_point": cost_per_point_sql("salary", "total_points"), "ppg_per_million": per_million_sql("ppg", "salary")}
+
+#: Clean season statistics under the salary models' feature names.
+STINT_FEATURES = (
+    _same(*STINT, "position", "age", "games_played")
+    | {
+        "mpg": "minutes_played", "ppg": "points", "rpg": "total_rebounds", "apg": "assists", "spg": "steals",
+        "bpg": "blocks",
+    }
+    | _same("fg_pct", "fg3_pct", "ft_pct", "efg_pct")
+)
+REGULAR = "games_played >= 20 AND minutes_played >= 10"
+MODEL_SALARY = "salary_inflation_adj"
+
+
+def listed(columns: Mapping[str, str]) -> list[str]:
+    """Columns as items of a SELECT list."""
+    return [name if name == sql else f"{sql} AS {name}" for name, sql in columns.items()]
+
+
+def _summary(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
+    return df.groupBy(*keys).agg(*[F.expr(item) for item in listed(measures)])
 
 
 def player_season_averages(box: DataFrame) -> DataFrame:
     """Per (player_name, season, team): games, rounded per-game means and season totals."""
-    return box.groupBy(*STINT).agg(
-        F.count(F.lit(1)).alias("games_played"),
-        exact_mean("minutes", 1).alias("mpg"),
-        exact_mean("points", 1).alias("ppg"),
-        exact_mean("rebounds", 1).alias("rpg"),
-        exact_mean("assists", 1).alias("apg"),
-        exact_mean("steals", 1).alias("spg"),
-        exact_mean("blocks", 1).alias("bpg"),
-        exact_mean("turnovers", 1).alias("tpg"),
-        exact_mean("fg_pct", 3).alias("fg_pct"),
-        exact_mean("fg3_pct", 3).alias("fg3_pct"),
-        exact_mean("ft_pct", 3).alias("ft_pct"),
-        exact_mean("true_shooting_pct", 3).alias("ts_pct"),
-        exact_mean("pts_per36", 1).alias("pts_per36"),
-        exact_mean("plus_minus", 1).alias("avg_plus_minus"),
-        F.sum("points").cast("long").alias("total_points"),
-        F.sum("rebounds").cast("long").alias("total_rebounds"),
-        F.sum("assists").cast("long").alias("total_assists"),
-    )
+    return _summary(box, STINT, STINT_AVERAGES)
 
 
 def player_careers(box: DataFrame, min_games: int = 50) -> DataFrame:
     """Per player_name with at least `min_games` clean games: span, totals, means."""
-    return (
-        box.groupBy("player_name")
-        .agg(
-            F.min("season").alias("first_season"),
-            F.max("season").alias("last_season"),
-            F.count_distinct("season").alias("seasons_played"),
-            F.count(F.lit(1)).alias("career_games"),
-            F.sum("points").cast("long").alias("career_points"),
-            F.sum("rebounds").cast("long").alias("career_rebounds"),
-            F.sum("assists").cast("long").alias("career_assists"),
-            exact_mean("points", 1).alias("career_ppg"),
-            exact_mean("rebounds", 1).alias("career_rpg"),
-            exact_mean("assists", 1).alias("career_apg"),
-            exact_mean("true_shooting_pct", 3).alias("career_ts_pct"),
-        )
-        .filter(F.col("career_games") >= min_games)
-    )
+    return _summary(box, ["player_name"], CAREERS).filter(F.col("career_games") >= min_games)
 
 
 def league_trends(box: DataFrame) -> DataFrame:
     """Per season, ascending: distinct players, player-games and league-wide means."""
-    return (
-        box.groupBy("season")
-        .agg(
-            F.count_distinct("player_name").alias("total_players"),
-            F.count(F.lit(1)).alias("total_game_entries"),
-            exact_mean("points", 1).alias("league_avg_ppg"),
-            exact_mean("rebounds", 1).alias("league_avg_rpg"),
-            exact_mean("assists", 1).alias("league_avg_apg"),
-            exact_mean("fg_pct", 3).alias("league_avg_fg_pct"),
-            exact_mean("fg3_pct", 3).alias("league_avg_fg3_pct"),
-            exact_mean("fg3_attempted", 1).alias("league_avg_fg3a"),
-            exact_mean("true_shooting_pct", 3).alias("league_avg_ts_pct"),
-        )
-        .orderBy("season")
-    )
+    return _summary(box, ["season"], LEAGUE_TRENDS).orderBy("season")
 
 
 def player_stats_with_salary(averages: DataFrame, salaries: DataFrame) -> DataFrame:
     """Stint averages joined to the season's salary, with cost per point and points per million.
 
     Inner join on exact (player_name, season); every stint of a traded
-    player carries the full salary.  Both ratios use the nominal salary.
+    player carries the full salary.
     """
-    a = averages.select(
-        "player_name", "season", "team", "games_played", "mpg", "ppg", "rpg", "apg",
-        "ts_pct", "avg_plus_minus", "total_points",
-    )
-    s = salaries.select("player_name", "season", "salary", "salary_inflation_adj")
-    return a.join(s, ["player_name", "season"], "inner").select(
-        "player_name", "season", "team", "games_played", "mpg", "ppg", "rpg", "apg",
-        "ts_pct", "avg_plus_minus", "salary", "salary_inflation_adj",
-        cost_per_point("salary", "total_points").alias("cost_per_point"),
-        per_million("ppg", "salary").alias("ppg_per_million"),
-    )
-
-
-def salary_training_set(
-    stints: DataFrame, salaries: DataFrame, min_games: int = 20, min_minutes: float = 10.0, keep_team: bool = False
-) -> DataFrame:
-    """Stints of regular players joined to their inflation-adjusted salary.
-
-    Keeps games_played >= min_games, minutes_played >= min_minutes and an
-    adjusted salary above 0 (NULL fails each test).  The filters sit on
-    each side of the join, so Catalyst applies them before the shuffle.
+    return averages.join(salaries, PLAYER_SEASON).selectExpr(*listed(PAID_AVERAGES))
+
+
+def regular_stints(stints: DataFrame) -> DataFrame:
+    """Stints of regular players under the salary models' feature names (NULL fails each minimum)."""
+    return stints.filter(REGULAR).selectExpr(*listed(STINT_FEATURES))
+
+
+def salary_training_set(stints: DataFrame, salaries: DataFrame, keep_team: bool = False) -> DataFrame:
+    """Stints of regular players joined to their inflation-adjusted salary, if that is above 0.
+
+    The filters sit on each side of the join, so Catalyst applies them before the shuffle.
     """
-    sal = salaries.filter(F.col("salary_inflation_adj") > 0).select(
-        "player_name", "season", F.col("salary_inflation_adj").alias("salary")
-    )
-    joined = regular_stints(stints, min_games, min_minutes).join(sal, ["player_name", "season"], "inner")
+    paid = salaries.filter(f"{MODEL_SALARY} > 0").selectExpr(*PLAYER_SEASON, f"{MODEL_SALARY} AS salary")
+    joined = regular_stints(stints).join(paid, PLAYER_SEASON)
     return joined if keep_team else joined.drop("team")
 
 
-def regular_stints(stints: DataFrame, min_games: int = 20, min_minutes: float = 10.0) -> DataFrame:
-    """Stints of regular players under the salary models' feature names."""
-    st = stints.filter((F.col("games_played") >= min_games) & (F.col("minutes_played") >= min_minutes))
-    return st.select(
-        "player_name", "season", "team", "position", "age", "games_played",
-        F.col("minutes_played").alias("mpg"),
-        F.col("points").alias("ppg"),
-        F.col("total_rebounds").alias("rpg"),
-        F.col("assists").alias("apg"),
-        F.col("steals").alias("spg"),
-        F.col("blocks").alias("bpg"),
-        "fg_pct", "fg3_pct", "ft_pct", "efg_pct",
-    )
+def view_statements(namespace: str, min_games: int = 50) -> dict[str, str]:
+    """SQL of the five views over the clean tables stored in `namespace`; the salary view reads the averages view."""
+
+    def summary(keys: Sequence[str], measures: Mapping[str, str]) -> str:
+        by = ", ".join(keys)
+        return f"SELECT {by}, {', '.join(listed(measures))} FROM {namespace}.player_box_scores GROUP BY {by}"
+
+    def with_salary(table: str, items: Sequence[str]) -> str:
+        shared = ", ".join(PLAYER_SEASON)
+        return f"SELECT {', '.join(items)} FROM {namespace}.{table} JOIN {namespace}.player_salaries USING ({shared})"
+
+    features = {name: sql for name, sql in STINT_FEATURES.items() if name != "team"}
+    return {
+        "v_player_season_averages": summary(STINT, STINT_AVERAGES),
+        "v_player_careers": f"{summary(['player_name'], CAREERS)} HAVING count(*) >= {min_games}",
+        "v_league_trends": f"{summary(['season'], LEAGUE_TRENDS)} ORDER BY season",
+        "v_player_stats_with_salary": with_salary("v_player_season_averages", listed(PAID_AVERAGES)),
+        "v_ml_salary_training": with_salary("player_season_stats", [*listed(features), f"{MODEL_SALARY} AS salary"])
+        + f" WHERE {REGULAR} AND {MODEL_SALARY} > 0",
+    }
 
 
 # ---------------------------------------------------------------- SQL statements of the results

@@ -31,13 +31,20 @@ def test_views_follow_later_table_loads(spark, data_root):
     small = dict(loading.define_views(spark, "view_test").collect())
     assert small["v_player_season_averages"] == jobs.player_season_averages(spark, f"{data_root}/sf0.001").count()
     # Reload the tables from a larger sample: the stored views now see the new rows.
-    loading.run_etl(spark, f"{data_root}/sf0.01", out, "view_test")
-    after = dict(
-        loading.table_row_counts(spark, {v: f"view_test.{v}" for v in loading.view_sql("view_test")}).collect()
-    )
-    assert after["v_player_season_averages"] == jobs.player_season_averages(spark, f"{data_root}/sf0.01").count()
-    assert after["v_ml_salary_training"] == jobs.salary_training_set(spark, f"{data_root}/sf0.01").count()
-    assert after["v_player_stats_with_salary"] == jobs.player_stats_with_salary(spark, f"{data_root}/sf0.01").count()
+    root = f"{data_root}/sf0.01"
+    loading.run_etl(spark, root, out, "view_test")
+    for name, job in {
+        "v_player_season_averages": jobs.player_season_averages,
+        "v_player_careers": jobs.player_careers,
+        "v_league_trends": jobs.league_trends,
+        "v_player_stats_with_salary": jobs.player_stats_with_salary,
+        "v_ml_salary_training": jobs.salary_training_set,
+    }.items():
+        view, rows = spark.table(f"view_test.{name}"), job(spark, root)
+        assert sorted(view.columns) == sorted(rows.columns), name
+        view = view.select(*rows.columns)
+        assert view.count() == rows.count() > 0, name
+        assert view.exceptAll(rows).isEmpty(), name
 
 
 def test_bulk_load_keeps_file_schema_and_replaces(spark, data_root):

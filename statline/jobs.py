@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.operators.sketches import approx_distinct, approx_quantiles
-from statline.plans import cleaning, incremental, loading, models, players, quality, salary, teams, views
+from statline.plans import cleaning, comparables, incremental, loading, models, players, quality, salary, teams, views
+from statline.schemas import SALARY_FEATURES
 from statline.session import run_dir, shared_dir
 from statline.sources import raw_table, store_table
 
@@ -455,6 +456,12 @@ def next_season_salary_forecast(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("player_name", "season", "team", "forecast_salary", "next_salary")
 
 
+def comparable_players(spark: SparkSession, root: str) -> DataFrame:
+    """The five most similar stints of the season for every modelled stint, with their pay."""
+    rows = model_rows(spark, root, keep_team=True).dropna(subset=SALARY_FEATURES)
+    return comparables.comparable_players(rows)
+
+
 def linear_salary_weights(spark: SparkSession, root: str) -> DataFrame:
     """Weights of the linear salary model, largest magnitude first."""
     _, fitted = _fit(spark, root, (models.LINEAR,))
@@ -523,6 +530,12 @@ def load_tables_and_count(spark: SparkSession, root: str) -> DataFrame:
     return loading.run_etl(spark, root, tables_root(spark), NAMESPACE)
 
 
+def load_tables_with_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Clean and store the four tables by name, from Parquet or the original CSV files; report every column's control totals."""
+    loading.run_etl(spark, root, tables_root(spark), NAMESPACE)
+    return quality.control_totals({name: spark.table(f"{NAMESPACE}.{name}") for name in loading.CLEAN_TABLES})
+
+
 def define_analytics_views(spark: SparkSession, root: str) -> DataFrame:
     """Store the four tables, then register the five analytics views and count their rows."""
     loading.run_etl(spark, root, tables_root(spark), NAMESPACE)

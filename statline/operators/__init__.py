@@ -4,25 +4,18 @@ from statline.operators.relational import (
     bottom_k,
     conform,
     dedup_by_key,
-    drop_columns,
     drop_total_rows,
     first_by_unique_id,
-    keep_at_least,
-    keep_positive,
     ordinal_within,
-    project_alias,
     rank_within,
-    require_present,
     row_count,
     sort_by,
-    sort_by_magnitude,
     top_k,
     top_n_per_group,
     union_labelled,
 )
 
 __all__ = [
-    "bottom_k", "conform", "dedup_by_key", "drop_columns", "drop_total_rows", "first_by_unique_id", "keep_at_least",
-    "keep_positive", "ordinal_within", "project_alias", "rank_within", "require_present", "row_count", "sort_by",
-    "sort_by_magnitude", "top_k", "top_n_per_group", "union_labelled",
+    "bottom_k", "conform", "dedup_by_key", "drop_total_rows", "first_by_unique_id", "ordinal_within", "rank_within",
+    "row_count", "sort_by", "top_k", "top_n_per_group", "union_labelled",
 ]

@@ -16,11 +16,6 @@ from statline.schemas import Column as Spec
 from statline.session import ensure_checkpoint_dir
 
 
-def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Remove export leftovers; absent names are ignored."""
-    return df.drop(*names)
-
-
 def conform(df: DataFrame, spec: Sequence[Spec], keep: Iterable[str] = ()) -> DataFrame:
     """Select, rename and cast raw columns to the clean schema in one projection.
 
@@ -33,34 +28,11 @@ def conform(df: DataFrame, spec: Sequence[Spec], keep: Iterable[str] = ()) -> Da
     return df.select(*out)
 
 
-def project_alias(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Pick columns and rename them: {source: target}."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
-def keep_positive(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose value is present and above 0."""
-    return df.filter(F.col(column) > 0)
-
-
 def drop_total_rows(df: DataFrame, column: str = "team", marker: str = "TOT") -> DataFrame:
     """Drop multi-team total rows; a NULL team is dropped too."""
     return df.filter(F.col(column).isNotNull() & (F.col(column) != marker))
 
 
-def require_present(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop rows with a NULL in any listed column."""
-    return df.dropna(subset=list(columns))
-
-
-def keep_at_least(df: DataFrame, minimums: Mapping[str, float]) -> DataFrame:
-    """AND of inclusive thresholds; a NULL fails its test."""
-    cond = F.lit(True)
-    for name, low in minimums.items():
-        cond = cond & (F.col(name) >= F.lit(low))
-    return df.filter(cond)
-
-
 def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: str = "row_id") -> DataFrame:
     """Keep the whole row with the smallest `order_by` value for every key.
 
@@ -141,11 +113,6 @@ def sort_by(df: DataFrame, column: str, descending: bool = False, ties: Sequence
     return df.orderBy(c, *[F.col(t).asc_nulls_last() for t in ties])
 
 
-def sort_by_magnitude(df: DataFrame, column: str) -> DataFrame:
-    """Largest absolute value first."""
-    return df.orderBy(F.abs(F.col(column)).desc_nulls_last(), F.col(column).desc_nulls_last())
-
-
 def top_k(df: DataFrame, column: str, k: int, ties: Sequence[str] = ()) -> DataFrame:
     """The k rows with the largest value (planned as a per-partition top-k, then a merge)."""
     return sort_by(df, column, True, ties).limit(k)

@@ -21,13 +21,20 @@ log = logging.getLogger(__name__)
 CLEAN_TABLES = ("player_box_scores", "player_season_stats", "player_salaries", "team_payroll")
 
 
-def clean_tables(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
-    """The four clean tables as lazy DataFrames, keyed by stored table name."""
+def clean_tables(spark: SparkSession, raw_root: str, paths: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
+    """The four clean tables as lazy DataFrames, keyed by stored table name.
+
+    Raw tables are found in `raw_root`, or at their own path in `paths`.
+    """
+
+    def raw(name: str) -> DataFrame:
+        return raw_table(spark, raw_root, name, (paths or {}).get(name))
+
     return {
-        "player_box_scores": cleaning.clean_box_scores(raw_table(spark, raw_root, "box_scores")),
-        "player_season_stats": cleaning.clean_season_stats(raw_table(spark, raw_root, "season_stats")),
-        "player_salaries": cleaning.clean_salaries(raw_table(spark, raw_root, "salaries")),
-        "team_payroll": cleaning.clean_payroll(raw_table(spark, raw_root, "payroll")),
+        "player_box_scores": cleaning.clean_box_scores(raw("box_scores")),
+        "player_season_stats": cleaning.clean_season_stats(raw("season_stats")),
+        "player_salaries": cleaning.clean_salaries(raw("salaries")),
+        "team_payroll": cleaning.clean_payroll(raw("payroll")),
     }
 
 
@@ -37,7 +44,9 @@ def table_row_counts(spark: SparkSession, names: Mapping[str, str]) -> DataFrame
     return union_labelled(parts, "table_name")
 
 
-def run_etl(spark: SparkSession, raw_root: str, out_root: str, namespace: str) -> DataFrame:
+def run_etl(
+    spark: SparkSession, raw_root: str, out_root: str, namespace: str, paths: Mapping[str, str] | None = None
+) -> DataFrame:
     """Clean the four raw tables, store each as Parquet, register it by name and
     report row counts.
 
@@ -45,7 +54,7 @@ def run_etl(spark: SparkSession, raw_root: str, out_root: str, namespace: str) -
     the folder, so a rerun (also after a stop) replaces instead of adding.
     """
     create_namespace(spark, namespace, "Basketball performance and pay analytics")
-    for name, df in clean_tables(spark, raw_root).items():
+    for name, df in clean_tables(spark, raw_root, paths).items():
         path = f"{out_root.rstrip('/')}/{name}"
         rows = write_parquet(df, path)
         external_table(spark, f"{namespace}.{name}", path)

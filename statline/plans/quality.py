@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from statline.functions import parse_game_date
 from statline.functions.sql_text import d_date
+from statline.operators import union_labelled
 
 
 def box_score_consistency_checks(raw_box: DataFrame) -> DataFrame:
@@ -87,6 +89,33 @@ def late_box_score_rows(raw_box: DataFrame, since: str = "2015-07-01", max_days:
     )
 
 
+def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, non-NULL values and a total, to compare two loads of the same data.
+
+    The total is the sum of a numeric column, or of a text column's lengths
+    in characters; dates, booleans and columns without values have none.
+    Each table is read once, in one aggregate without groups.
+    """
+    parts = {}
+    for name, df in tables.items():
+        measures = []
+        for field in df.schema:
+            column = F.col(f"`{field.name}`")
+            total = F.lit(None)
+            if isinstance(field.dataType, T.NumericType):
+                total = F.sum(column)
+            elif isinstance(field.dataType, T.StringType):
+                total = F.sum(F.char_length(column))
+            measures.append(
+                F.struct(
+                    F.lit(field.name).alias("column_name"), F.count(F.lit(1)).alias("row_count"),
+                    F.count(column).alias("non_null"), total.cast("double").alias("total"),
+                )
+            )
+        parts[name] = df.agg(F.array(*measures).alias("columns")).select(F.inline("columns"))
+    return union_labelled(parts, "table_name")
+
+
 # ---------------------------------------------------------------- SQL statements of the results
 # DuckDB SQL over the raw tables, stating what the reports return.
 

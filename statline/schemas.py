@@ -19,6 +19,7 @@ class Column:
     dtype: T.DataType   # clean type
     header: str = ""    # header in the original CSV files ("" = same as raw)
     raw_dtype: T.DataType | None = None  # type of the raw export column
+    optional: bool = False  # CSV files may lack it
 
     @property
     def csv_header(self) -> str:
@@ -63,7 +64,7 @@ BOX_SCORES = [
     Column("pf", "personal_fouls", I, "PF"),
     Column("pts", "points", I, "PTS"),
     Column("plus_minus", "plus_minus", I, "PLUS_MINUS"),
-    Column("loaded_at", "loaded_at", T.TimestampNTZType(), "loaded_at"),
+    Column("loaded_at", "loaded_at", T.TimestampNTZType(), optional=True),
 ]
 
 # Raw season statistics: one row per player, season and team (or TOT).
@@ -144,6 +145,14 @@ RAW_SPECS = {
     "roster": ROSTER,
 }
 
+# Names of the original CSV files.
+ORIGINAL_FILES = {
+    "box_scores": "NBA Player Box Score Stats(1950 - 2022).csv",
+    "season_stats": "NBA Player Stats(1950 - 2022).csv",
+    "salaries": "NBA Salaries(1990-2023).csv",
+    "payroll": "NBA Payroll(1990-2023).csv",
+}
+
 # Column order of the clean box-score table.
 CLEAN_BOX_SCORE_COLUMNS = [c.clean for c in BOX_SCORES if c.clean not in ("row_id", "loaded_at")] + [
     "pts_per36", "reb_per36", "ast_per36", "true_shooting_pct", "is_home",

@@ -4,16 +4,13 @@ from statline.sources.catalog import (
     create_namespace,
     drop_table,
     external_table,
-    load_parquet,
-    replace_table,
     replace_view,
     store_table,
-    table_scan,
     write_parquet,
 )
 from statline.sources.raw import csv_scan, raw_table, read_raw
 
 __all__ = [
-    "create_namespace", "csv_scan", "drop_table", "external_table", "load_parquet", "raw_table",
-    "read_raw", "replace_table", "replace_view", "store_table", "table_scan", "write_parquet",
+    "create_namespace", "csv_scan", "drop_table", "external_table", "raw_table",
+    "read_raw", "replace_view", "store_table", "write_parquet",
 ]

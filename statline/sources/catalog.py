@@ -55,15 +55,6 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def replace_table(df: DataFrame, name: str) -> None:
-    """Create or replace a managed table from a query.
-
-    The catalog owns the files.  With a catalog that forgets tables between
-    sessions, prefer `store_table`, which keeps the files at a given path.
-    """
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-
-
 def store_table(spark: SparkSession, df: DataFrame, root: str, name: str, namespace: str | None = None) -> int:
     """Write df to `<root>/<name>` as Parquet and register it as a named table.
 
@@ -78,18 +69,6 @@ def store_table(spark: SparkSession, df: DataFrame, root: str, name: str, namesp
     return rows
 
 
-def load_parquet(spark: SparkSession, path: str, name: str, root: str) -> DataFrame:
-    """Load Parquet files into a stored table with the files' own schema, replacing it."""
-    df = spark.read.parquet(path)
-    store_table(spark, df, root, name.split(".")[-1], name.split(".")[0] if "." in name else None)
-    return spark.table(name)
-
-
 def replace_view(spark: SparkSession, name: str, sql: str) -> None:
     """Create or replace a catalog view from SQL text; other views may read it."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
-
-
-def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    """Read a table or view by (qualified) name."""
-    return spark.table(name)

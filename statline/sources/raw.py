@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statline.schemas import RAW_SPECS, Column, raw_schema
+from statline.schemas import ORIGINAL_FILES, RAW_SPECS, Column, raw_schema
 
 
 def read_raw(spark: SparkSession, path: str, spec: Sequence[Column]) -> DataFrame:
@@ -27,17 +27,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read raw table `name` from folder `root`.
+def raw_table(spark: SparkSession, root: str, name: str, path: str | None = None) -> DataFrame:
+    """Read raw table `name` from `path`, or from folder `root`.
 
-    `<root>/<name>.parquet` (a file or folder of Parquet) is preferred; a
-    CSV export `<root>/<name>.csv` with the original headers is read
-    through `csv_scan` into the same columns.
+    In the folder, `<name>.parquet` (a file or folder of Parquet) is
+    preferred to `<name>.csv`, and that to the original file's own name.
+    CSV files keep their original headers and are read through `csv_scan`
+    into the same columns.
     """
-    base = f"{root.rstrip('/')}/{name}"
-    if not _exists(spark, f"{base}.parquet") and _exists(spark, f"{base}.csv"):
-        return csv_scan(spark, f"{base}.csv", RAW_SPECS[name])
-    return read_raw(spark, f"{base}.parquet", RAW_SPECS[name])
+    if path is None:
+        folder = root.rstrip("/")
+        names = [f"{name}.parquet", f"{name}.csv"] + ([ORIGINAL_FILES[name]] if name in ORIGINAL_FILES else [])
+        path = next((f"{folder}/{n}" for n in names if _exists(spark, f"{folder}/{n}")), f"{folder}/{names[0]}")
+    read = csv_scan if path.lower().endswith(".csv") else read_raw
+    return read(spark, path, RAW_SPECS[name])
 
 
 #: Headers under which exports carry their row index: pandas' name, and Spark's for a blank header.
@@ -49,11 +52,13 @@ def csv_scan(spark: SparkSession, path: str, spec: Sequence[Column] | None = Non
 
     With a spec, every column is read as text, picked by its CSV header and
     cast leniently to the raw export's type under the raw export's name, so
-    the result feeds the same cleaning as a Parquet export.  Absent headers
-    give NULL columns, but a spec with a row index needs one of INDEX_HEADERS.  Without a spec the header names are kept and types
-    are inferred when `infer` is true.
+    the result feeds the same cleaning as a Parquet export.  A file without
+    one of the columns is refused, unless the spec calls it optional; the row
+    index may stand under any of INDEX_HEADERS.  Without a spec the header
+    names are kept and types are inferred when `infer` is true.  Quotes
+    inside quoted texts are doubled, as is usual in CSV.
     """
-    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
+    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE").option("escape", '"')
     if spec is None:
         return reader.option("inferSchema", str(infer).lower()).csv(path)
     df = reader.option("inferSchema", "false").csv(path)
@@ -73,6 +78,8 @@ def csv_scan(spark: SparkSession, path: str, spec: Sequence[Column] | None = Non
             else:
                 value = text.try_cast(target)
             cols.append(value.alias(c.raw))
-        else:
+        elif c.optional:
             cols.append(F.lit(None).cast(target).alias(c.raw))
+        else:
+            raise ValueError(f"{path} has no column {header!r}")
     return df.select(*cols)

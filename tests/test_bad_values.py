@@ -37,7 +37,8 @@ def test_no_attempts(spark, data_root):
 def test_either_index_header(spark, tmp_path):
     for header in ("", "Unnamed: 0"):
         path = tmp_path / f"stats{len(header)}.csv"
-        path.write_text(f"{header},Season,Player,Tm,G\n4,1999,A Player,AAA,70\n")
+        others = [c.csv_header for c in RAW_SPECS["season_stats"] if c.raw not in ("row_id", "season", "player", "tm", "g")]
+        path.write_text(f"{header},Season,Player,Tm,G,{','.join(others)}\n4,1999,A Player,AAA,70{',' * len(others)}\n")
         row = csv_scan(spark, str(path), RAW_SPECS["season_stats"]).first()
         assert (row["row_id"], row["season"], row["g"]) == (4, 1999, 70)
     path.write_text("Season,Player\n1999,A Player\n")

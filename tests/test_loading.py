@@ -8,7 +8,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from statline import jobs
-from statline.plans import loading
+from statline.plans import loading, quality
+from statline.schemas import ORIGINAL_FILES, RAW_SPECS
 
 
 def _fresh(prefix: str) -> str:
@@ -69,3 +70,30 @@ def test_partitioned_export_replaces_only_written_seasons(spark, data_root):
     assert {k: v for k, v in after.items() if k != 2000} == {k: v for k, v in full.items() if k != 2000}
     loading.export_partitioned(clean, path)
     assert dict(loading.partition_row_counts(spark, path).collect()) == full
+
+
+def test_original_csv_files_load_under_either_index_header(spark, tmp_path):
+    # Made-up lines in the original layout.
+    values = {"Season": "2001", "seasonStartYear": "2001", "MIN": "12", "salary": '"$1,500"', "payroll": '"$2,500"', "Tm": "AAA",
+              "Player": " Á Player", "playerName": "B", "team": "Town", "Game_ID": "0021", "PTS": "7"}
+    found = []
+    for index in ("", "Unnamed: 0"):
+        folder = tmp_path / f"header{len(index)}"
+        folder.mkdir()
+        for name, file in ORIGINAL_FILES.items():
+            headers = [c.csv_header for c in RAW_SPECS[name] if c.raw not in ("row_id", "loaded_at")]
+            line = ",".join(values.get(h, "") for h in headers)
+            (folder / file).write_text(f"{index},{','.join(headers)}\n0,{line}\n")
+        elsewhere = folder / "moved.csv"
+        elsewhere.write_text((folder / ORIGINAL_FILES["payroll"]).read_text() + "1,Town,2002,$5,$6\n")
+        loading.run_etl(spark, str(folder), _fresh("csv"), "csv_test", {"payroll": str(elsewhere)})
+        totals = quality.control_totals({name: spark.table(f"csv_test.{name}") for name in loading.CLEAN_TABLES})
+        found.append({(r[0], r[1]): tuple(r)[2:] for r in totals.collect()})
+    assert found[0] == found[1]
+    assert found[0]["player_season_stats", "player_name"] == (1, 1, 9.0)
+    assert found[0]["player_box_scores", "game_id"] == (1, 1, 4.0)
+    assert found[0]["player_box_scores", "pts_per36"] == (1, 1, 21.0)
+    assert found[0]["player_box_scores", "is_home"] == (1, 1, None)
+    assert found[0]["player_box_scores", "assists"] == (1, 0, None)
+    assert found[0]["player_salaries", "salary"] == (1, 1, 1500.0)
+    assert found[0]["team_payroll", "payroll"] == (2, 2, 2505.0)

@@ -5,34 +5,27 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from statline.operators import (
     bottom_k,
-    drop_columns,
-    keep_at_least,
-    keep_positive,
     ordinal_within,
-    project_alias,
     rank_within,
-    require_present,
     sort_by,
-    sort_by_magnitude,
     top_k,
     union_labelled,
 )
 from statline.plans import cleaning
-from statline.schemas import BOX_SCORES, SALARIES
+from statline.schemas import BOX_SCORES, ORIGINAL_FILES, SALARIES
 from statline.sources import (
     create_namespace,
     csv_scan,
     drop_table,
     external_table,
-    load_parquet,
     raw_table,
-    replace_table,
     replace_view,
-    table_scan,
+    store_table,
     write_parquet,
 )
 
@@ -80,30 +73,20 @@ def test_catalog_round_trip(spark):
     assert write_parquet(df.limit(1), f"{root}/t") == 1  # overwrite, not append
     external_table(spark, "catalog_test.t", f"{root}/t")
     external_table(spark, "catalog_test.t", f"{root}/t")
-    assert table_scan(spark, "catalog_test.t").count() == 1
-    replace_table(df, "catalog_test.m")
-    replace_table(df, "catalog_test.m")
-    assert table_scan(spark, "catalog_test.m").count() == 2
+    assert spark.table("catalog_test.t").count() == 1
+    assert store_table(spark, df, root, "m", "catalog_test") == 2
     replace_view(spark, "catalog_test.v", "SELECT id FROM catalog_test.m WHERE id > 1")
-    assert table_scan(spark, "catalog_test.v").count() == 1
+    assert spark.table("catalog_test.v").count() == 1
     drop_table(spark, "catalog_test.t")
     drop_table(spark, "catalog_test.t")
     assert spark.read.parquet(f"{root}/t").count() == 1  # files of an external table stay
-    loaded = load_parquet(spark, f"{root}/t", "catalog_test.loaded", f"{root}/store")
-    assert loaded.count() == 1 and loaded.columns == ["id", "v"]
 
 
 def test_small_operators(spark):
     df = spark.createDataFrame(
         [(1, 5.0, "x", None), (2, -7.0, "y", 1), (3, 0.0, None, 2), (4, 3.0, "z", 3)], "id int, v double, s string, n int"
     )
-    assert drop_columns(df, ["s", "absent"]).columns == ["id", "v", "n"]
-    assert project_alias(df, {"v": "value", "id": "key"}).columns == ["value", "key"]
-    assert [r.id for r in keep_positive(df, "v").collect()] == [1, 4]
-    assert sorted(r.id for r in require_present(df, ["s", "n"]).collect()) == [2, 4]
-    assert [r.id for r in keep_at_least(df, {"n": 2, "v": 0}).orderBy("id").collect()] == [3, 4]
     assert [r.id for r in sort_by(df, "v", descending=True).collect()] == [1, 4, 3, 2]
-    assert [r.id for r in sort_by_magnitude(df, "v").collect()] == [2, 1, 4, 3]
     assert [r.id for r in top_k(df, "v", 2).collect()] == [1, 4]
     assert [r.id for r in bottom_k(df, "v", 2).collect()] == [2, 3]
     u = union_labelled({"a": df.select("id"), "b": df.select("id")}, "part")
@@ -136,3 +119,11 @@ def test_row_numbers_over_slices_match_a_plain_window(spark):
     w = Window.partitionBy("team", "season").orderBy("game_id")
     want = df.select("game_id", F.row_number().over(w).alias("n")).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_csv_without_a_statistics_column_is_refused(spark):
+    folder = _fresh("csv3")
+    with open(f"{folder}/{ORIGINAL_FILES['salaries']}", "w") as fh:
+        fh.write(",playerName,seasonStartYear,inflationAdjSalary\n0,A,2000,$5\n")
+    with pytest.raises(ValueError, match="salary"):
+        raw_table(spark, folder, "salaries")

@@ -8,6 +8,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Tells apart processes whose applications share an id, as local ones can.
+_SESSION = uuid.uuid4().hex
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints, stored tables and models.
@@ -44,8 +47,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared folder for one run of one job."""
-    return f"{shared_dir(spark)}/statline/{purpose}/{uuid.uuid4().hex}"
+    """A fresh folder under the shared folder for one run of one job, deleted when the session ends."""
+    root = f"{shared_dir(spark)}/statline/runs/{spark.sparkContext.applicationId}-{_SESSION}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return f"{root}/{purpose}/{uuid.uuid4().hex}"
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -58,8 +66,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     spark = df.sparkSession
     path = run_dir(spark, purpose)
     df.write.option("compression", "zstd").parquet(path)
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -152,14 +152,22 @@ def test_day_merged_again_changes_neither_table_nor_log(spark, data_root):
     )
 
 
-def test_half_done_replacement_is_finished(spark, data_root):
+def test_half_done_replacement_is_finished(spark, data_root, monkeypatch):
     raw = raw_table(spark, f"{data_root}/odd", "box_scores")
     expected = multiset(map(tuple, cleaning.clean_box_scores(raw).collect()))
     path = _fresh("stop") + "/t"
-    incremental.merge_box_score_lines(spark, raw, path)
-    # As after a stop: the merged partitions are written, but one is not in place.
-    pending, = Path(f"{path}{incremental.PENDING}").iterdir()
-    (pending / incremental.APPLIED).unlink()
+    waiting = Path(f"{path}{incremental.PENDING}")
+    incremental.merge_box_score_lines(spark, raw.filter("row_id % 2 = 0"), path)
+    assert not list(waiting.iterdir())
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        m.setattr(incremental, "_replace_partitions", stop)
+        incremental.merge_box_score_lines(spark, raw, path)
+    # As after a stop while partitions are replaced: all are written beside the table, and a live one is gone.
+    assert len(list(waiting.iterdir())) == 1
     shutil.rmtree(next(Path(path).glob("bucket=*")))
     incremental.merge_box_score_lines(spark, raw.filter("row_id % 50 = 0"), path)
     assert multiset(map(tuple, incremental.stored_clean_box_scores(spark, path).collect())) == expected

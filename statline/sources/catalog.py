@@ -46,7 +46,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def external_table(spark: SparkSession, name: str, path: str) -> None:
     """Name a Parquet folder as a table without copying; replace an earlier definition."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    drop_table(spark, name)
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
 

@@ -132,13 +132,13 @@ def test_importance_of_features(spark):
     # A constant feature cannot matter; points per game drive the made-up salary.
     rows = models.feature_rows(_made_up_rows(spark)[0].withColumn("games_played", F.lit(50.0)))
     model = models.fit_linear(rows)
-    got = models.feature_importance(model, rows)
+    got = models.feature_importance(model, rows).collect()
     again = {r["feature"]: r["importance"] for r in models.feature_importance(model, rows.repartition(3)).collect()}
-    found = {r["feature"]: r["importance"] for r in got.collect()}
+    found = {r["feature"]: r["importance"] for r in got}
     assert sorted(found) == sorted(SALARY_FEATURES)
     assert found == pytest.approx(again, abs=1e-3)
     assert found["games_played"] == pytest.approx(0, abs=1e-3)
-    assert got.first()["importance"] == max(found.values()) > 1000
+    assert got[0]["importance"] == max(found.values()) > 1000
 
 
 def test_forecast_ignores_later_salaries(spark, data_root):

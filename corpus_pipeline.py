@@ -16,7 +16,7 @@ from statline.session import stored
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; the others hold no letters or are too mixed to name."""
+    """Documents in a language that their labels make known; the others hold no letters, or are in another or too mixed to name."""
     return language.keep_known_languages(docs, language.fit_language_model(docs))
 
 

@@ -5,11 +5,17 @@ bucket with a learned vector; a text is the average of its vectors, and a
 linear softmax on top gives the languages' probabilities.  Both layers are
 trained by stochastic gradient descent on a bounded sample of labelled
 documents.  Part of the sample is kept back to calibrate the probabilities
-and the confidence under which a text is rejected.
+and the limits beyond which a text is rejected.
+
+The softmax only compares known languages, and is as sure of a text in any
+other one.  So a text must also look like its language: its subwords must be
+about as common there as those of the texts kept back.  They are not in texts
+of unknown languages, nor in those that are half in another language.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,11 +30,15 @@ BUCKET_BITS = 13
 SUBWORD_BYTES = (3, 4)
 UNKNOWN = "und"
 PIECE = 1 << 20
+#: A text is never rejected for less strangeness; one that is half in another language has about 1.1.
+LEAST_LIMIT = 0.9
+#: Digits, marks and white space, which say little about a language.
+NO_LETTERS = re.compile(rb"[\x00-\x40\x5B-\x60\x7B-\x7F]+")
 
 
 def subword_shares(text: bytes) -> np.ndarray:
     """Share of each bucket among the text's subwords (all of them, in pieces of bounded memory)."""
-    data = np.frombuffer(b"  " + text.lower() + b"  ", np.uint8)
+    data = np.frombuffer(b"  " + NO_LETTERS.sub(b" ", text.lower()) + b"  ", np.uint8)
     counts = np.zeros(1 << BUCKET_BITS, np.int64)
     for start in range(0, len(data) - 3, PIECE):
         piece = data[start : start + PIECE + 3].astype(np.uint32)
@@ -48,17 +58,33 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Languages, each bucket's score for each of them, and what calibration found."""
+    """Languages, each bucket's score for each of them, how usual it is there, and what calibration found."""
 
     languages: list[str]
     scores: np.ndarray
     bias: np.ndarray
+    usual: np.ndarray
+    most_strangeness: np.ndarray
     sharpness: float = 1.0
     least_confidence: float = 0.0
 
     def probabilities(self, shares: np.ndarray) -> np.ndarray:
         return _softmax(self.sharpness * (shares @ self.scores + self.bias))
 
+    def strangeness(self, shares: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """How much rarer (in logarithms) a text's subwords are in each language than those of its own texts.
+
+        Few subwords vary more, so the strangeness of short texts (`sizes` in bytes) counts less.
+        """
+        return -(shares @ self.usual) / (1 + 3 / np.sqrt(np.maximum(sizes, 1)))[:, None]
+
+
+def usual_subwords(shares: np.ndarray, labels: np.ndarray, n_languages: int) -> np.ndarray:
+    """Log share of each bucket in each language, less its mean over the language's own subwords."""
+    own = np.stack([shares[labels == i].mean(axis=0) if (labels == i).any() else shares.mean(axis=0) for i in range(n_languages)], axis=1)
+    logs = np.log(0.98 * own + 0.02 / len(own))
+    return logs - (own * logs).sum(axis=0)
+
 
 def train(shares: np.ndarray, labels: np.ndarray, n_languages: int, size: int = 16, epochs: int = 12,
           rate: float = 60.0, batch: int = 32) -> tuple[np.ndarray, np.ndarray]:
@@ -82,9 +108,14 @@ def train(shares: np.ndarray, labels: np.ndarray, n_languages: int, size: int =
     return embeddings @ output, bias
 
 
-def calibrate(model: LanguageModel, shares: np.ndarray, labels: np.ndarray) -> None:
-    """Set the sharpness that makes held-back labels likeliest, and the confidence
-    under which held-back texts are wrong more often than right."""
+def calibrate(model: LanguageModel, shares: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> None:
+    """Set the sharpness that makes held-back labels likeliest, and limits that held-back texts keep.
+
+    A text is rejected if its language is likelier wrong than right, unless
+    that is common among texts named rightly, or if it is clearly stranger
+    than all but a hundredth of its language's texts.  A language with fewer
+    than 5 texts kept back has no such limit.
+    """
     if not len(labels):
         return
     at = np.arange(len(labels))
@@ -94,11 +125,14 @@ def calibrate(model: LanguageModel, shares: np.ndarray, labels: np.ndarray) -> N
         losses[model.sharpness] = -np.log(model.probabilities(shares)[at, labels] + 1e-12).mean()
     model.sharpness = min(losses, key=losses.get)
     found = model.probabilities(shares)
-    order = np.argsort(found.max(axis=1), kind="stable")
-    wrong = found.argmax(axis=1)[order] != labels[order]
-    surplus = np.cumsum(np.where(wrong, 1, -1))
-    if surplus.max() >= 5:  # fewer are no evidence
-        model.least_confidence = float(found.max(axis=1)[order][surplus.argmax()])
+    right = found.argmax(axis=1) == labels
+    if right.any():
+        model.least_confidence = min(0.5, float(np.quantile(found.max(axis=1)[right], 0.005)))
+    strangeness = model.strangeness(shares, sizes)[at, labels]
+    for i in range(len(model.languages)):
+        own = strangeness[labels == i]
+        if len(own) >= 5:
+            model.most_strangeness[i] = max(LEAST_LIMIT, 1.25 * np.quantile(own, 0.99))
 
 
 def fit_language_model(docs: DataFrame, per_language: int = 500) -> LanguageModel:
@@ -112,24 +146,28 @@ def fit_language_model(docs: DataFrame, per_language: int = 500) -> LanguageMode
         rows = [subword_shares(t) for t in batch["text"].to_pylist()]
         return pa.RecordBatch.from_pydict({
             "doc_id": batch["doc_id"], "lang": batch["lang"],
+            "size": pa.array([len(t) for t in batch["text"].to_pylist()], pa.int64()),
             "buckets": pa.array([np.flatnonzero(r).astype(np.uint16).tobytes() for r in rows], pa.binary()),
             "shares": pa.array([r[r > 0].tobytes() for r in rows], pa.binary()),
         })
 
     sample = labelled_sample(docs.select("doc_id", "lang"), docs, "lang", per_language)
     sample = sample.withColumn("doc_id", F.col("doc_id").cast("string"))
-    counted = map_batches(sample, count, "doc_id string, lang string, buckets binary, shares binary")
+    counted = map_batches(sample, count, "doc_id string, lang string, size long, buckets binary, shares binary")
     rows = sorted(counted.dropDuplicates(["doc_id"]).collect(), key=lambda r: r["doc_id"])
     languages = sorted({r["lang"] for r in rows})
     if not languages:
-        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(0, np.float32))
+        none = np.zeros((1 << BUCKET_BITS, 0), np.float32)
+        return LanguageModel([], none, none[0], none, none[0])
     shares = np.zeros((len(rows), 1 << BUCKET_BITS), np.float32)
     for i, r in enumerate(rows):
         shares[i, np.frombuffer(r["buckets"], np.uint16)] = np.frombuffer(r["shares"], np.float32)
     labels = np.array([languages.index(r["lang"]) for r in rows])
+    sizes = np.array([r["size"] for r in rows])
     kept_back = np.arange(len(rows)) % 5 == 4
-    model = LanguageModel(languages, *train(shares[~kept_back], labels[~kept_back], len(languages)))
-    calibrate(model, shares[kept_back], labels[kept_back])
+    known = shares[~kept_back], labels[~kept_back], len(languages)
+    model = LanguageModel(languages, *train(*known), usual_subwords(*known), np.full(len(languages), np.inf))
+    calibrate(model, shares[kept_back], sizes[kept_back], labels[kept_back])
     return model
 
 
@@ -137,9 +175,11 @@ def _name(model: LanguageModel, text: bytes | None) -> tuple[str, float, bool]:
     """Language, its probability, and whether to reject the text."""
     if text is None or not model.languages:
         return UNKNOWN, 0.0, True
-    found = model.probabilities(subword_shares(text)[None, :])[0]
+    shares = subword_shares(text)[None, :]
+    found = model.probabilities(shares)[0]
     best = int(found.argmax())
-    return model.languages[best], float(found[best]), bool(found[best] < model.least_confidence)
+    strange = model.strangeness(shares, np.array([len(text)]))[0, best] > model.most_strangeness[best]
+    return model.languages[best], float(found[best]), bool(strange or found[best] < model.least_confidence)
 
 
 def _with_letters(text: Column) -> Column:
@@ -152,8 +192,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is `und` with score 0 and rejected,
     as is every text if the model knows no language.  Other texts get their
-    likeliest language; `rejected` says that its calibrated probability is
-    too low to rely on.  Only the id and the text are read.
+    likeliest known language; `rejected` says that its calibrated probability
+    is too low to rely on, or that the text does not look like that language.
+    Only the id and the text are read.
     """
 
     def name(batch: pa.RecordBatch) -> pa.RecordBatch:

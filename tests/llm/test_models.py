@@ -24,6 +24,18 @@ def test_language_of_odd_texts(spark, table, data_root):
     assert [r["lang_pred"] for r in language.identify_language(docs, nothing).collect()] == ["und"] * 5
 
 
+def test_texts_in_an_unknown_or_mixed_language_are_rejected(spark, table, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").filter("length(text) > 300")
+    model = language.fit_language_model(docs.filter("lang <> 'fr'"))
+    rejected = lambda rows: [r["rejected"] for r in language.identify_language(rows, model).collect()]
+    unknown, known = docs.filter("lang = 'fr'"), docs.filter("lang <> 'fr'")
+    assert sum(rejected(unknown)) > 0.95 * unknown.count() and sum(rejected(known)) < 0.02 * known.count()
+    assert language.keep_known_languages(unknown, model).count() < 0.05 * unknown.count()
+    first = {r["lang"]: r["text"] for r in known.groupBy("lang").agg({"text": "min"}).toDF("lang", "text").collect()}
+    halves = [first[lang][:300] for lang in ("de", "en")]
+    assert rejected(table([(1, " ".join(halves)), (2, "Правительство объявило вчера, что новый закон вступит в силу")])) == [True, True]
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     rows = queries.toxic_documents(spark, f"{data_root}/sf0.1")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")

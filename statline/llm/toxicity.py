@@ -67,12 +67,55 @@ def _telling(texts: list[np.ndarray], labels: np.ndarray, least: float = 3.0) ->
     return (difference >= least * spread) & (with_it + without >= 3)
 
 
-def train(texts: list[np.ndarray], labels: np.ndarray, size: int = 4, epochs: int = 12, rate: float = 0.1,
-          shrink: float = 1e-4, batch: int = 64) -> ToxicityModel:
-    """Fit by gradient descent with a step of its own for every bucket (AdaGrad)."""
+def _telling_in_pairs(texts: list[np.ndarray], labels: np.ndarray, scores: np.ndarray, least: float = 6.0, block: int = 1024) -> np.ndarray:
+    """Which buckets, each perhaps as common in both classes, form pairs that tell what `scores` miss.
+
+    Tested is how far the scores are off in the texts that have both
+    of a pair, in standard errors.  All pairs are tested, so the limit is
+    higher than for single buckets; no pair in fewer than least^2 / 4 texts
+    is off that far by scores near a half.
+    """
+    found = np.zeros(1 << BUCKET_BITS, bool)
+    common = np.flatnonzero(np.bincount(np.concatenate([np.zeros(0, np.int32), *texts]), minlength=len(found)) >= least**2 / 4)
+    place = np.full(len(found), -1)
+    place[common] = np.arange(len(common))
+    has = np.zeros((len(texts), len(common)), bool)
+    for row, text in enumerate(texts):
+        at = place[text]
+        has[row, at[at >= 0]] = True
+    off, spread = (labels - scores)[:, None].astype(np.float32), (scores * (1 - scores))[:, None]
+    unsure = np.flatnonzero((np.abs(off) > 0.01)[:, 0])  # the others add next to nothing
+    has, off, spread = has[unsure], off[unsure], spread[unsure]
+    enough = has.sum(axis=0) >= least  # a text is off by 1 at most
+    has, common = has[:, enough], common[enough]
+    for a in range(0, len(common), block):
+        left = has[:, a : a + block].astype(np.float32)
+        for b in range(a, len(common), block):
+            right = has[:, b : b + block].astype(np.float32)
+            telling = np.abs((left * off).T @ right) >= least * np.sqrt((left * spread).T @ right + 1)
+            found[common[a : a + block][telling.any(axis=1)]] = True
+            found[common[b : b + block][telling.any(axis=0)]] = True
+    return found
+
+
+def train(texts: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
+    """Fit on the buckets that tell by themselves, then also on those that tell in pairs what is left."""
+    telling = _telling(texts, labels)
+    # Each half is scored by a model of the other: a model may know its own texts by heart.
+    scores, half = np.zeros(len(texts), np.float32), np.random.default_rng(17).permutation(len(texts)) % 2
+    for own in (0, 1):
+        others = np.flatnonzero(half != own)
+        model = _descend([texts[i] for i in others], labels[others], telling)
+        for i in np.flatnonzero(half == own):
+            scores[i] = model.score(texts[i])
+    return _descend(texts, labels, telling | _telling_in_pairs(texts, labels, scores))
+
+
+def _descend(texts: list[np.ndarray], labels: np.ndarray, telling: np.ndarray, size: int = 4, epochs: int = 12,
+             rate: float = 0.1, shrink: float = 1e-4, batch: int = 64) -> ToxicityModel:
+    """Fit the telling buckets by gradient descent with a step of its own for every bucket (AdaGrad)."""
     rng = np.random.default_rng(17)
     n = 1 << BUCKET_BITS
-    telling = _telling(texts, labels)
     texts = [t[telling[t]] for t in texts]
     # Columns: the weight, then the vector.
     params = np.concatenate([np.zeros((n, 1)), rng.normal(0, 0.01, (n, size))], axis=1).astype(np.float32)
@@ -81,6 +124,10 @@ def train(texts: list[np.ndarray], labels: np.ndarray, size: int = 4, epochs: in
         order = rng.permutation(len(texts))
         for at in range(0, len(order), batch):
             rows = [i for i in order[at : at + batch] if len(texts[i])]
+            bare = [i for i in order[at : at + batch] if not len(texts[i])]
+            bias_slope = float((1 / (1 + np.exp(-bias)) - labels[bare]).sum())
+            bias_seen += bias_slope**2
+            bias -= rate * bias_slope / bias_seen**0.5
             if not rows:
                 continue
             lengths = np.array([len(texts[i]) for i in rows])

@@ -55,6 +55,16 @@ def test_pairs_of_terms_that_are_toxic_only_together(spark, table):
     assert score[3] > 0.5 > max(score[1], score[2]) and score[4] == score[5]
 
 
+def test_pairs_of_words_that_are_as_common_in_other_texts(spark, table):
+    texts = {0: ["about those people", "about vermin there"], 1: ["about those people vermin there", "about"]}
+    docs = [(i, texts[i % 2][i // 2 % 2] + f" number{i}") for i in range(1200)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1200)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(table(docs), labels)
+    rows = toxicity.score_toxicity(table([(1, texts[0][0]), (2, texts[0][1]), (3, texts[1][0])]), model)
+    score = {r["doc_id"]: r["score"] for r in rows.collect()}
+    assert score[3] > 0.8 and max(score[1], score[2]) < 0.2
+
+
 def test_toxicity_without_labels(spark, table):
     model = toxicity.fit_toxicity(table([(1, "a")]), spark.createDataFrame([], "doc_id long, toxic int"))
     assert [r["score"] for r in toxicity.score_toxicity(table([(1, "a")]), model).collect()] == [0.5]

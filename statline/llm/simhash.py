@@ -209,7 +209,19 @@ def hex_digits(value: Column) -> Column:
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
-    """The rows of `docs` whose id is the smallest of its near duplicates; one row of an id that repeats
-    stays for each different text.  Rows without an id stay."""
-    found = near_duplicates(docs, shingle_words, distance).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    """One row of `docs` for each group of near duplicates: the one with the smallest id.
+
+    Rows that share an id but not a text are documents of their own; of those
+    in one group, the text with the smallest hash stays.  Rows without an id
+    stay.
+    """
+    version = F.xxhash64("text")
+    document = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", version.alias("_version")))
+    found = near_duplicates(docs.select(document.alias("doc_id"), "text"), shingle_words, distance)
+    counted = found.filter("doc_id IS NOT NULL").groupBy("doc_id", "component_id").agg(F.count(F.lit(1)).alias("n"))
+    fewer = counted.filter("doc_id <> component_id OR n > 1").select("doc_id.*", (F.col("doc_id") == F.col("component_id")).alias("stays"))
+    fewer = stored(fewer, "near-duplicates")
+    marked, key = docs.withColumn("_version", version), ["doc_id", "_version"]
+    # Only rows that are there more than once are grouped with their texts.
+    repeated = marked.join(fewer.filter("stays"), key, "left_semi").dropDuplicates(key)
+    return marked.join(fewer, key, "left_anti").unionByName(repeated).drop("_version")

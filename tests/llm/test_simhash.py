@@ -77,7 +77,13 @@ def test_odd_rows(table):
         (0, 7), (2, 2), (4, 2), (7, 7), (7, 7), (8, 8), (9, 2)
     ]
     assert simhash.near_duplicates(table([])).count() == 0
-    assert sorted(r["doc_id"] or 0 for r in simhash.one_of_each(table(rows)).collect()) == [0, 0, 2, 7, 7, 8]
+    assert sorted(r["doc_id"] or 0 for r in simhash.one_of_each(table(rows)).collect()) == [0, 0, 2, 7, 8]
+
+
+def test_texts_that_share_an_id_are_kept_or_dropped_on_their_own(table):
+    rows = [(1, "a b c d e"), (2, "a b c d e"), (2, "quite another text than that"), (3, "one more here now"), (3, "one more here now")]
+    kept = simhash.one_of_each(table(rows)).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == [rows[0], rows[2], rows[3]]
 
 
 def test_components_of_a_long_chain(spark):

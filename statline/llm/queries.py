@@ -6,11 +6,14 @@ Where an operator returns texts or trees, the query returns their digests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statline.llm import embeddings, language, lines, mixing, packing, passages, personal_data, simhash, toxicity
+from statline.llm import embeddings, language, lines, mixing, packing, passages, personal_data, ranking, simhash, token_files, toxicity, whitening
 from statline.llm.text import training_row
+from statline.session import run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +90,27 @@ def documents_with_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings of one label with a cosine of 0.98 or more."""
     return embeddings.near_duplicates(_table(spark, folder, "embeddings"), least_cosine=0.98)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 16 strongest principal components, scaled to variance 1."""
+    white = whitening.whitened_embeddings(_table(spark, folder, "embeddings"), components=16)
+    return white.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents whose terms match each benchmark item best."""
+    return ranking.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), most=10)
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to files, and report what the files hold of each document.
+
+    The tokenizer's definition is in the folder that TOKENIZER_DIR names.
+    """
+    docs, written = _table(spark, folder, "documents"), run_dir(spark, "token-files")
+    token_files.write_token_files(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", end_id=2, folder=written)
+    copies = F.explode(F.sequence(F.lit(0), F.col("count").cast("int") - 1)).alias("copy")
+    keys = docs.groupBy("doc_id").count().select("doc_id", copies)
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return token_files.read_documents(spark, written, keys).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))

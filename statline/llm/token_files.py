@@ -19,6 +19,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,26 +37,29 @@ FILES = "files"
 INDEX = "index"
 #: White space as Unicode defines it, which Python's own class exceeds.
 BLANK = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
+LETTER = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+#: White space with a word up to its punctuation, with anything up to the next white space, or at the end.
+PIECE = re.compile(rf"[{BLANK}]*+[{LETTER}]++(?=[!-/:-@\[-`{{-~])|[{BLANK}]*+[^{BLANK}]++|[{BLANK}]++")
 
 
 class Encoder:
     """A tokenizer that remembers the ids of pieces of text.
 
     Byte-level tokenizers never join characters over the start of white
-    space, so a text's ids are those of its pieces, cut there.  Most pieces
-    repeat.  Other tokenizers get whole texts.
+    space or the end of a word, so a text's ids are those of its pieces, cut
+    there.  Most pieces repeat.  Other tokenizers get whole texts.
     """
 
-    def __init__(self, definition: str, most_pieces: int = 200_000) -> None:
+    def __init__(self, definition: str, most_pieces: int = 400_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core already
         parts = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
         split = parts["pre_tokenizer"] or {}
-        blanks = any(set(t["content"]) & set(" \t\r\n") or t["lstrip"] or t["rstrip"] for t in parts["added_tokens"])
+        # Added tokens are found before the text is split, so no piece may end inside one.
+        cut = any(PIECE.fullmatch(t["content"]) is None or t["content"][0].isalnum() or t["lstrip"] or t["rstrip"] for t in parts["added_tokens"])
         self.by_piece = (
             split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
-            and not parts["normalizer"] and not parts["truncation"] and not parts["padding"] and not blanks
+            and not parts["normalizer"] and not parts["truncation"] and not parts["padding"] and not cut
         )
         self.kind = id_kind(self.tokenizer.get_vocab_size())
         self.known: dict[str, bytes] = {}
@@ -69,13 +73,19 @@ class Encoder:
         if not self.by_piece:
             return self._ids([text])[0]
         pieces = PIECE.findall(text)
-        new = [p for p in set(pieces) if p not in self.known]
+        new = list(set(pieces).difference(self.known))
         if len(self.known) + len(new) > self.most_pieces:
             self.known, new = {}, list(set(pieces))
         self.known.update(zip(new, self._ids(new)))
         return b"".join(map(self.known.__getitem__, pieces))
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    """One for all tasks of a Python worker, so that they share the known pieces."""
+    return Encoder(definition)
+
+
 def id_kind(vocabulary: int) -> np.dtype:
     """How ids are stored: little-endian, in as few bytes as the vocabulary allows."""
     return np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
@@ -142,7 +152,7 @@ def _write_ids(docs: DataFrame, definition: str, end_id: int, folder: str) -> Da
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = Encoder(definition), TaskContext.get()
+        encoder, task = _encoder(definition), TaskContext.get()
         end = np.array([end_id], encoder.kind).tobytes()
         # Each attempt at a task writes a file of its own, and only a finished one is listed.
         files, base = fs.FileSystem.from_uri(folder)

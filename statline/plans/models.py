@@ -4,24 +4,28 @@ boosted-forest model, evaluation, weights, predictions and rankings.
 All fitting runs on Spark MLlib; only coefficients, metrics and top-k rows
 reach the driver.
 
-The boosted model grows, in every round, a small forest of trees on the
-current residuals (each tree on a fresh 80% row sample) and adds the
-forest's mean, scaled by the learning rate, to the prediction: boosting
-with several parallel trees per round.  It is stored as an ordinary
-`PipelineModel` (imputer, assembler, one forest per round, and a SQL
-stage that sums the rounds), so saving and loading use MLlib's own
-persistence.
+The boosted model grows, in every round, a few trees on the current
+residuals (each on a fresh 80% row sample) and adds their mean, scaled by
+the learning rate, to the prediction: boosting with several parallel trees
+per round.  It is stored as an ordinary `PipelineModel` (imputer, bins,
+assembler, one forest of all trees, and a SQL stage that scales it), so
+saving and loading use MLlib's own persistence.
 """
 
 from __future__ import annotations
 
 import logging
+import math
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark import SparkContext, StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.feature import Bucketizer, Imputer, SQLTransformer, VectorAssembler
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel, DecisionTreeRegressor, LinearRegression, RandomForestRegressionModel,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,12 +47,14 @@ VECTOR = "features_vec"
 LABEL = "label"
 PREDICTION = "prediction"
 EVAL_PERCENT = 20
+ROWS_IN_TASK = 20_000
 
 
 @dataclass(frozen=True)
 class BoostSettings:
     """Boosted-forest settings: rounds, learning rate, trees per round, depth, row
-    sample, and how often the residual table is checkpointed (it is cached in between)."""
+    sample, how often the residual table is checkpointed (it is cached in between), and
+    its partitions, by default one for every ROWS_IN_TASK rows; they do not change the model."""
 
     rounds: int = 20
     learning_rate: float = 0.3
@@ -57,7 +63,7 @@ class BoostSettings:
     subsample: float = 0.8
     seed: int = 42
     checkpoint_every: int = 5
-    partitions: int = 16
+    partitions: int | None = None
 
 
 def model_slug(name: str) -> str:
@@ -131,63 +137,91 @@ def fit_linear(train: DataFrame, max_iter: int = 20) -> PipelineModel:
     return Pipeline(stages=[*_prep_stages(), lr]).fit(train)
 
 
+def _bins(rows: DataFrame, columns: dict[str, str], count: int = 32) -> Bucketizer:
+    """Cut each column (name -> name of its bins) at exact quantiles.
+
+    The features are rounded means and ratios, so they take few enough values to count.
+    """
+    shares = F.array(*[F.lit(i / count) for i in range(1, count)])
+    found = rows.agg(*[F.percentile(c, shares).alias(c) for c in columns]).first()
+    inner = [sorted(set(found[c])) for c in columns]
+    splits = [[-math.inf, *cuts, math.inf] for cuts in inner]
+    return Bucketizer(splitsArray=splits, inputCols=list(columns), outputCols=list(columns.values()))
+
+
+def _forest(trees: list[DecisionTreeRegressionModel]) -> RandomForestRegressionModel:
+    """Trees that were fitted one by one as a forest: one stage to apply and to store."""
+    context = SparkContext._active_spark_context
+    regression = context._jvm.org.apache.spark.ml.regression
+    grown = context._gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    for i, tree in enumerate(trees):
+        grown[i] = tree._java_obj
+    name = f"RandomForestRegressionModel_{uuid.uuid4().hex[:12]}"
+    forest = regression.RandomForestRegressionModel(name, grown, len(SALARY_FEATURES))
+    forest.set(forest.getParam("numTrees"), len(trees))
+    return RandomForestRegressionModel(forest).setFeaturesCol(VECTOR)
+
+
 def fit_boosted(train: DataFrame, settings: BoostSettings = BoostSettings()) -> PipelineModel:
     """Boosted forests on squared error: every round fits `parallel_trees` trees
     (row sample `subsample`, depth `max_depth`) to the residuals and adds
     learning_rate times their mean.
 
-    Trees sample rows by partition and order, so rows are placed by a hash of
-    their values into `partitions` partitions and sorted by it: the model does
-    not depend on the session's settings or on how the input is partitioned.
+    The same rows give the same model, however they are partitioned and in
+    any session: a hash of a row decides which trees see it, features are
+    binned at exact quantiles, and residuals enter as whole numbers of a
+    small unit, so that their sums and the sums of their squares do not
+    depend on the order of adding (up to about 8 million rows).
 
     The residual table is cached every round and checkpointed every
     `checkpoint_every` rounds, so its lineage stays a few rounds deep and a
     lost executor recomputes at most that many rounds.
     """
     require_rows(train)
-    spark = train.sparkSession
-    ensure_checkpoint_dir(spark)
-    prep = Pipeline(stages=_prep_stages()).fit(train)
-    place = F.xxhash64(*sorted(train.columns))
-    data = (
-        prep.transform(train).select(VECTOR, LABEL, place.alias("_place"))
-        .repartition(settings.partitions, "_place").sortWithinPartitions("_place")
-        .select(VECTOR, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    base = data.agg(F.avg(LABEL)).first()[0] or 0.0
-    current = data.withColumn("_resid", F.col(LABEL) - F.lit(base)).select(VECTOR, "_resid").checkpoint()
-    forests = []
+    ensure_checkpoint_dir(train.sparkSession)
+    filled = {f: FILLED.get(f, f) for f in SALARY_FEATURES}
+    imputer = Imputer(strategy="mean", inputCols=IMPUTED, outputCols=[FILLED[f] for f in IMPUTED]).fit(train)
+    bins = _bins(imputer.transform(train), {c: f"{f}__bin" for f, c in filled.items()})
+    assembler = VectorAssembler(inputCols=bins.getOutputCols(), outputCol=VECTOR)
+    prep = PipelineModel(stages=[imputer, bins, assembler])
+    rows, base, least, most, first = train.agg(
+        F.count(F.lit(1)), F.avg(LABEL), F.min(LABEL), F.max(LABEL), F.min(F.xxhash64(*sorted(train.columns)))
+    ).first()
+    unit = max(most - base, base - least) / 2**15 or 1.0
+    # Bins are marked as categories, which trees would split in any order; they are numbers here.
+    ordered = F.col(VECTOR).alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(SALARY_FEATURES)}})
+    data = prep.transform(train).select(ordered, LABEL, F.xxhash64(*sorted(train.columns)).alias("_row"))
+    residual = (F.col(LABEL) - F.lit(base)).alias("_residual")
+    current = data.repartition(settings.partitions or rows // ROWS_IN_TASK + 1).select(VECTOR, "_row", residual).checkpoint()
+    trees: list[DecisionTreeRegressionModel] = []
     previous = None
-    for k in range(settings.rounds):
-        rf = RandomForestRegressor(
-            featuresCol=VECTOR, labelCol="_resid", predictionCol="_step",
-            numTrees=settings.parallel_trees, maxDepth=settings.max_depth,
-            subsamplingRate=settings.subsample, bootstrap=False,
-            featureSubsetStrategy="all", seed=settings.seed + k,
-        )
-        # The fit's first pass materialises `current`; the round before it can then go.
-        forest = rf.fit(current)
-        if previous is not None:
-            previous.unpersist()
-        nxt = forest.transform(current).select(
-            VECTOR, (F.col("_resid") - F.lit(settings.learning_rate) * F.col("_step")).alias("_resid")
-        )
-        if (k + 1) % settings.checkpoint_every == 0:
-            nxt = nxt.checkpoint()
-        else:
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        previous, current = current, nxt
-        forest.setPredictionCol(f"_round{k}")
-        forests.append(forest)
+
+    def grow(number: int) -> DecisionTreeRegressionModel:
+        drawn = F.pmod(F.xxhash64("_row", F.lit(settings.seed), F.lit(number)), F.lit(10**6)) < round(settings.subsample * 10**6)
+        sample = current.filter(drawn | (F.col("_row") == first)).select(VECTOR, F.round(F.col("_residual") / unit).alias("_units"))
+        return DecisionTreeRegressor(featuresCol=VECTOR, labelCol="_units", predictionCol="_step", maxDepth=settings.max_depth).fit(sample)
+
+    with ThreadPoolExecutor(settings.parallel_trees) as pool:
+        for k in range(settings.rounds):
+            # The fits materialise `current`; the round before it can then go.
+            grown = list(pool.map(grow, range(k * settings.parallel_trees, (k + 1) * settings.parallel_trees)))
+            trees += grown
+            if previous is not None:
+                previous.unpersist()
+            left = F.col("_residual") - F.lit(settings.learning_rate * unit) * F.col("_step")
+            following = _forest(grown).setPredictionCol("_step").transform(current).select(VECTOR, "_row", left.alias("_residual"))
+            if (k + 1) % settings.checkpoint_every == 0:
+                following = following.checkpoint()
+            else:
+                following = following.persist(StorageLevel.MEMORY_AND_DISK)
+            previous, current = current, following
     for frame in (previous, current):
         if frame is not None:
             frame.unpersist()
-    data.unpersist()
-    total = " + ".join(f"_round{k}" for k in range(settings.rounds)) or "0"
-    combine = SQLTransformer(
-        statement=f"SELECT *, CAST({base!r} AS DOUBLE) + {settings.learning_rate!r} * ({total}) AS {PREDICTION} FROM __THIS__"
-    )
-    return PipelineModel(stages=[*prep.stages, *forests, combine])
+    # The mean of all trees times the rounds is the sum of the rounds' means.
+    step = settings.learning_rate * unit * settings.rounds
+    combine = SQLTransformer(statement=f"SELECT *, CAST({base!r} AS DOUBLE) + CAST({step!r} AS DOUBLE) * _mean_tree AS {PREDICTION} FROM __THIS__")
+    return PipelineModel(stages=[imputer, bins, assembler, _forest(trees).setPredictionCol("_mean_tree"), combine])
 
 
 def fit_models(train: DataFrame, boost: BoostSettings = BoostSettings()) -> dict[str, PipelineModel]:

@@ -58,16 +58,15 @@ def test_export_reports_only_its_own_seasons(spark, data_root, tmp_path):
 
 def test_boosted_model_does_not_depend_on_partitions(spark, data_root):
     rows = jobs.model_rows(spark, f"{data_root}/sf0.01")
-    settings = models.BoostSettings(rounds=2)
-    first = models.fit_boosted(rows, settings)
+    first = models.fit_boosted(rows, models.BoostSettings(rounds=3, partitions=16))
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "13")
     try:
-        second = models.fit_boosted(rows.repartition(5), settings)
+        second = models.fit_boosted(rows.repartition(5), models.BoostSettings(rounds=3, partitions=64))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     both = models.predict(second, models.predict(first, rows, "a"), "b")
-    assert both.agg(F.max(F.abs(F.col("a") - F.col("b")))).first()[0] < 1.0  # dollars
+    assert both.agg(F.max(F.abs(F.col("a") - F.col("b")))).first()[0] == 0
 
 
 def test_residuals_by_season(spark):

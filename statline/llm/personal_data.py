@@ -12,7 +12,8 @@ finds in a bounded sample of documents.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -98,11 +99,13 @@ def _describe(text: str, start: int, end: int) -> tuple[str, list[float]]:
 
 
 def find_mentions(text: str, spans: list[tuple[int, int, str]]) -> Mentions | None:
-    """Pattern finds and the open mentions that resemble another one; None if none is open.
+    """Pattern finds and the open mentions that resemble one of them; None if none is open.
 
-    A mention that resembles no other is left to the patterns.  Each mention
-    is linked with the one before it and with the last similar one, so links
-    grow with the mentions, not with their pairs.
+    What resembles no find is left to the patterns.  Each mention
+    is linked with the one before it and with the last similar one, an open
+    one also with the nearest similar one that a pattern found.  So links grow
+    with the mentions, not with their pairs, and no open mention is far from
+    the evidence, however often a number is repeated.
     """
     nodes = [(s, e, LABELS.index(k)) for s, e, k in spans]
     taken, at = sorted((s, e) for s, e, _ in spans), 0
@@ -115,22 +118,30 @@ def find_mentions(text: str, spans: list[tuple[int, int, str]]) -> Mentions | No
         return None
     nodes.sort()
     described = [_describe(text, s, e) for s, e, _ in nodes]
-    times = Counter(key for key, _ in described)
-    keep = [i for i, (s, e, label) in enumerate(nodes) if label >= 0 or times[described[i][0]] > 1]
+    sure = {described[i][0] for i, node in enumerate(nodes) if node[2] >= 0}
+    keep = [i for i in range(len(nodes)) if described[i][0] in sure]
     if not any(nodes[i][2] < 0 for i in keep):
         return None
-    last, skips = {}, []
+    last, found, skips = {}, defaultdict(list), set()
     for new, i in enumerate(keep):
         key = described[i][0]
         if key in last:
-            skips.append((last[key], new))
+            skips.add((last[key], new))
         last[key] = new
+        if nodes[i][2] >= 0:
+            found[key].append(new)
+    for new, i in enumerate(keep):
+        if nodes[i][2] < 0:
+            alike = found[described[i][0]]
+            after = bisect(alike, new)
+            nearest = min(alike[max(after - 1, 0) : after + 1], key=lambda j: abs(j - new))
+            skips.add((min(nearest, new), max(nearest, new)))
     return Mentions(
         [nodes[i][:2] for i in keep],
         np.array([nodes[i][2] for i in keep]),
         np.array([described[i][1] for i in keep], float),
         np.array([(i, i + 1) for i in range(len(keep) - 1)], int).reshape(-1, 2),
-        np.array(skips, int).reshape(-1, 2),
+        np.array(sorted(skips), int).reshape(-1, 2),
     )
 
 
@@ -142,11 +153,15 @@ class SkipChainField:
     chain: np.ndarray
     skip: np.ndarray
 
-    def beliefs(self, m: Mentions, rounds: int = 12) -> np.ndarray:
-        """Each mention's label probabilities after loopy message passing; known labels stay."""
+    def beliefs(self, m: Mentions, precision: float = 1e-6) -> np.ndarray:
+        """Each mention's label probabilities after loopy message passing; known labels stay.
+
+        Messages pass until they change no more.  Where loops make them
+        swing, ever smaller steps bring them to rest.
+        """
         own = m.features @ self.features
         known = m.labels >= 0
-        own[known] = -50.0
+        own[known] = -1e9  # beyond what any number of neighbours can outweigh
         own[known, m.labels[known]] = 0.0
         links = np.concatenate([m.chain, m.skips])
         pair = np.concatenate([np.repeat(self.chain[None], len(m.chain), 0), np.repeat(self.skip[None], len(m.skips), 0)])
@@ -154,12 +169,15 @@ class SkipChainField:
         pair = np.concatenate([pair, pair])
         back = np.roll(np.arange(len(source)), len(links))
         sent = np.zeros((len(source), len(LABELS)))
-        total = own
-        for _ in range(rounds):
+        total, step, turn, change = own, 0.5, 0, np.inf
+        while change > precision:
             into = (total[source] - sent[back])[:, :, None] + pair
             top = into.max(axis=1, keepdims=True)
             new = top[:, 0] + np.log(np.exp(into - top).sum(axis=1))
-            sent = 0.5 * sent + 0.5 * (new - new.max(axis=1, keepdims=True))
+            move = step * (new - new.max(axis=1, keepdims=True) - sent)
+            sent, change, turn = sent + move, np.abs(move).max(initial=0.0), turn + 1
+            # A chain needs a turn for each of its mentions at most.
+            step = step if turn < 50 + 2 * len(own) else 0.8 * step
             total = own.copy()
             np.add.at(total, target, sent)
         e = np.exp(total - total.max(axis=1, keepdims=True))
@@ -188,7 +206,7 @@ def train_field(documents: list[tuple[list[int], list[list[float]], list[str]]],
         rows.append(np.concatenate([np.array(features, float).reshape(-1, size), around], axis=1))
         labels.append(np.array(own, int))
     x, y = np.concatenate(rows), np.concatenate(labels)
-    prior = np.concatenate([np.zeros((size + k, k)), 3 * np.eye(k)])
+    prior = np.concatenate([np.zeros((size + k, k)), 6 * np.eye(k)])
     weights = prior.copy()
     for _ in range(steps if len(y) else 0):
         raw = x @ weights
@@ -202,7 +220,11 @@ def train_field(documents: list[tuple[list[int], list[list[float]], list[str]]],
 
 def fit_field(docs: DataFrame, documents: int = 2000, mentions: int = 200) -> SkipChainField:
     """Learn from the patterns' finds, and the other mentions beside them, in up to `documents`
-    documents with digits or at signs, the first `mentions` of each; ids with small hashes are taken."""
+    documents with digits or at signs, the first `mentions` of each; ids with small hashes are taken.
+
+    Mentions that resemble a find of their document say nothing about what
+    other numbers look like: they are what the field has to decide on.
+    """
 
     def read(batch: pa.RecordBatch) -> pa.RecordBatch:
         out = []
@@ -210,7 +232,8 @@ def fit_field(docs: DataFrame, documents: int = 2000, mentions: int = 200) -> Sk
             found = {(s, e): LABELS.index(k) for s, e, k in pattern_spans(text)}
             covered = sorted(found)
             free = [m.span() for m in MENTION.finditer(text) if not any(s < m.end() and m.start() < e for s, e in covered[:mentions])]
-            nodes = sorted([*found.items(), *((span, 0) for span in free)])[:mentions]
+            sure = {_describe(text, *span)[0] for span in found}
+            nodes = sorted([*found.items(), *((span, 0) for span in free if _describe(text, *span)[0] not in sure)])[:mentions]
             described = [_describe(text, *span) for span, _ in nodes]
             out.append({"labels": [y for _, y in nodes], "features": [[float(v) for v in f] for _, f in described], "keys": [key for key, _ in described]})
         kind = pa.struct({"labels": pa.list_(pa.int32()), "features": pa.list_(pa.list_(pa.float64())), "keys": pa.list_(pa.string())})

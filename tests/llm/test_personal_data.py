@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
+import numpy as np
+import pytest
+
 from statline.llm import personal_data as pii
 
 PATTERNS = {
@@ -47,6 +51,39 @@ def test_other_forms_of_a_number_are_found_and_lone_numbers_are_not(spark, table
     assert rows[2]["found"] == rows[3]["found"] == rows[3]["added"] == [] and len(rows[None]["found"]) == 1
 
 
+def made_up_notes(table):
+    return table([(i, f"call +1 (555) 010-{1000 + i} or write to me{i}@mail.test. again: +1 (555) 010-{1000 + i}, order {10**9 + 7919 * i}") for i in range(300)])
+
+
+@pytest.mark.parametrize("learned_from", ["notes", "sample"])
+def test_every_short_form_gets_the_label_of_its_number(spark, table, data_root, learned_from):
+    sample = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    field = pii.fit_field(made_up_notes(table) if learned_from == "notes" else sample)
+    full, short, order = "+1 (555) 010-2345", "555 010-2345", "8812345678"
+    for times in (1, 2, 5, 20, 100, 1000):
+        for text in (f"{full} " + f"or {short} " * times + f"for order {order}", f"or {short} " * times + full + f" for order {order}"):
+            mentions = pii.find_mentions(text, pii.pattern_spans(text))
+            found = field.beliefs(mentions).argmax(axis=1)
+            assert [pii.LABELS[k] for k in found] == ["phone"] * (times + 1), times
+    assert pii.find_mentions(f"order {order} and order {order} again", []) is None
+
+
+def test_beliefs_against_all_labellings():
+    rng = np.random.default_rng(7)
+    n, k = 5, len(pii.LABELS)
+    field = pii.SkipChainField(rng.normal(0, 1, (3, k)), (c := rng.normal(0, 0.5, (k, k))) + c.T, np.eye(k))
+    for skips, within in (([], 1e-4), ([(0, 2), (1, 4)], 0.1)):  # exact without loops
+        links = np.array([(i, i + 1) for i in range(n - 1)])
+        m = pii.Mentions([(i, i + 1) for i in range(n)], np.array([-1, -1, 3, -1, -1]), rng.normal(0, 1, (n, 3)), links, np.array(skips, int).reshape(-1, 2))
+        own, want = m.features @ field.features, np.zeros((n, k))
+        for labels in itertools.product(range(k), repeat=n):
+            if labels[2] == 3:
+                score = sum(own[i, y] for i, y in enumerate(labels) if i != 2)
+                score += sum(field.chain[labels[i], labels[j]] for i, j in links) + sum(field.skip[labels[i], labels[j]] for i, j in skips)
+                want[np.arange(n), labels] += np.exp(score)
+        assert np.abs(field.beliefs(m) - want / want.sum(axis=1, keepdims=True)).max() < within
+
+
 def test_without_anything_to_learn_from(table):
     field = pii.fit_field(table([]))
     assert pii.find_personal_data(table([]), field).count() == 0

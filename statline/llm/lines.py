@@ -69,8 +69,9 @@ def _without(lines: Column, dropped: Column) -> Column:
     return F.flatten(F.transform(F.arrays_zip(before.alias("before"), after.alias("after")), stretch))
 
 
-def drop_repeated_lines(docs: DataFrame, least_length: int = 10) -> DataFrame:
-    """All columns of `docs` with the shortened text, plus n_lines and n_dropped.
+def drop_repeated_lines(docs: DataFrame, least_length: int = 10, counts: tuple[str, str] = ("n_lines", "n_dropped")) -> DataFrame:
+    """All columns of `docs` with the shortened text, plus the numbers of lines and of dropped
+    lines in columns named by `counts`, which replace columns of these names.
 
     Needs doc_id and text.  Rows without an id own no lines and lose none.
     Rows that repeat an id count as one document: they do not take lines
@@ -78,14 +79,13 @@ def drop_repeated_lines(docs: DataFrame, least_length: int = 10) -> DataFrame:
     the lines left are joined by line feeds.
     """
     lost = repeated_lines(docs, least_length).alias("r")
-    kept = docs.withColumn("_text_version", F.xxhash64("text")).alias("d")
-    same = (F.col("d.doc_id") == F.col("r.doc_id")) & (F.col("d._text_version") == F.col("r.version"))
+    same = (F.col("d.doc_id") == F.col("r.doc_id")) & (F.xxhash64("d.text") == F.col("r.version"))
     lines = text_lines(F.col("d.text"))
     dropped = F.col("r.dropped")
     text = F.when(dropped.isNull(), F.col("d.text")).otherwise(F.array_join(_without(lines, dropped), "\n"))
-    others = [F.col(f"d.`{c}`") if c != "text" else text.alias("text") for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return kept.join(lost, same, "left").select(
+    others = [F.col(f"d.`{c}`") if c != "text" else text.alias("text") for c in docs.columns if c not in counts]
+    return docs.alias("d").join(lost, same, "left").select(
         *others,
-        F.size(lines).cast("long").alias("n_lines"),
-        F.coalesce(F.size(dropped), F.lit(0)).cast("long").alias("n_dropped"),
+        F.size(lines).cast("long").alias(counts[0]),
+        F.coalesce(F.size(dropped), F.lit(0)).cast("long").alias(counts[1]),
     )

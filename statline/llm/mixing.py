@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statline.llm.text import word_count
+from statline.llm.text import free_name, word_count
 from statline.session import stored
 
 HASH_BITS = 60
@@ -138,10 +138,11 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_
     sizes = stored(document_sizes(docs), "mix-sizes")
     plan = stored(mixing_plan(sizes, source_targets(sizes, weights, most_passes), most_passes), "mix-plan")
     times = times_taken(F.col("d.doc_id"), F.col("p.passes"), F.col("p.below"))
+    turn = free_name(docs, "turn")
     return (
         docs.alias("d")
         .join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
         .filter(times > 0)
-        .select("d.*", F.explode(F.sequence(F.lit(1).cast("long"), times)).alias("_times_in_mix"))
-        .drop("_times_in_mix")
+        .select("d.*", F.explode(F.sequence(F.lit(1).cast("long"), times)).alias(turn))
+        .drop(turn)
     )

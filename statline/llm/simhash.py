@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from statline.llm.components import connected_components
-from statline.llm.text import whole_groups
+from statline.llm.text import free_name, whole_groups
 from statline.session import stored
 
 SEED = 42
@@ -155,7 +155,7 @@ def _split_full_anchors(anchored: DataFrame, sampled: DataFrame, most: int) -> D
     return anchored.join(full, "anchor", "left").select(F.explode(groups).alias("anchor"), "fingerprint")
 
 
-def fingerprint_links(prints: DataFrame, distance: int, most_in_group: int = 1_000_000) -> DataFrame:
+def fingerprint_links(prints: DataFrame, distance: int, most_in_group: int = 30_000) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints at most `distance` bits apart.
 
     Each anchor gives one link for a fingerprint at most, to the smallest
@@ -215,13 +215,13 @@ def one_of_each(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> D
     in one group, the text with the smallest hash stays.  Rows without an id
     stay.
     """
-    version = F.xxhash64("text")
-    document = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", version.alias("_version")))
+    version, name = F.xxhash64("text"), free_name(docs, "version")
+    document = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", version.alias(name)))
     found = near_duplicates(docs.select(document.alias("doc_id"), "text"), shingle_words, distance)
     counted = found.filter("doc_id IS NOT NULL").groupBy("doc_id", "component_id").agg(F.count(F.lit(1)).alias("n"))
     fewer = counted.filter("doc_id <> component_id OR n > 1").select("doc_id.*", (F.col("doc_id") == F.col("component_id")).alias("stays"))
     fewer = stored(fewer, "near-duplicates")
-    marked, key = docs.withColumn("_version", version), ["doc_id", "_version"]
+    marked, key = docs.withColumn(name, version), ["doc_id", name]
     # Only rows that are there more than once are grouped with their texts.
     repeated = marked.join(fewer.filter("stays"), key, "left_semi").dropDuplicates(key)
-    return marked.join(fewer, key, "left_anti").unionByName(repeated).drop("_version")
+    return marked.join(fewer, key, "left_anti").unionByName(repeated).drop(name)

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statline.session import stored
+
 #: A word is a run of characters other than ASCII white space; bytes.split() cuts UTF-8 text the same way.
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -31,6 +33,14 @@ def training_row(doc_id: Column, folds: int, held_out: int) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds)) != held_out
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """The name, with as many underscores before it as it takes to be no column of `df`."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def map_batches(
     df: DataFrame, rows: Callable[[pa.RecordBatch], pa.RecordBatch | Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
@@ -54,7 +64,9 @@ def labelled_sample(rows: DataFrame, texts: DataFrame, label: str, per_label: in
     """
     clean = rows.filter(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
     single = clean.groupBy("doc_id").agg(F.max(label).alias(label))
-    counts = single.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
+    counts = stored(single.groupBy(label).agg(F.count(F.lit(1)).alias("n")), "label-counts")
+    # The ids of a common label must not meet in one task; labels are nearly always few.
+    counts = F.broadcast(counts) if counts.count() <= 100_000 else counts
     place = F.xxhash64("doc_id")
     # Of a common label only the smallest hashes, about four times the number wanted, are ranked.
     low = single.join(counts, label).filter(place / 2.0**64 + 0.5 < F.lit(4.0 * per_label + 100) / F.col("n")).drop("n")

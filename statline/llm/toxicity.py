@@ -67,6 +67,16 @@ def _telling(texts: list[np.ndarray], labels: np.ndarray, least: float = 3.0) ->
     return (difference >= least * spread) & (with_it + without >= 3)
 
 
+def _can_tell(off: np.ndarray, spread: np.ndarray, least: float) -> bool:
+    """Whether any of these texts together could be off by `least` standard errors; if not, no pair within them is.
+
+    No k texts are off by more than the k largest, nor spread less than the k smallest.
+    """
+    errors = np.sqrt(np.cumsum(np.sort(spread)) + 1)
+    farthest = lambda side: np.cumsum(np.sort(np.maximum(side, 0))[::-1])
+    return bool(len(off)) and bool((np.maximum(farthest(off), farthest(-off)) >= least * errors).any())
+
+
 def _telling_in_pairs(texts: list[np.ndarray], labels: np.ndarray, scores: np.ndarray, least: float = 6.0, block: int = 1024) -> np.ndarray:
     """Which buckets, each perhaps as common in both classes, form pairs that tell what `scores` miss.
 
@@ -86,8 +96,8 @@ def _telling_in_pairs(texts: list[np.ndarray], labels: np.ndarray, scores: np.nd
     off, spread = (labels - scores)[:, None].astype(np.float32), (scores * (1 - scores))[:, None]
     unsure = np.flatnonzero((np.abs(off) > 0.01)[:, 0])  # the others add next to nothing
     has, off, spread = has[unsure], off[unsure], spread[unsure]
-    enough = has.sum(axis=0) >= least  # a text is off by 1 at most
-    has, common = has[:, enough], common[enough]
+    able = np.array([_can_tell(off[own, 0], spread[own, 0], least) for own in has.T], bool)
+    has, common = has[:, able], common[able]
     for a in range(0, len(common), block):
         left = has[:, a : a + block].astype(np.float32)
         for b in range(a, len(common), block):

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -23,3 +25,16 @@ def test_odd_rows_pass_through_all_stages(spark, table, data_root):
         for _, stage in corpus_pipeline.STAGES:
             docs = stage(spark, docs, data_root)
         docs.collect()
+
+
+def test_extra_columns_keep_their_values(spark, table, data_root):
+    names = ["_version", "version", "turn", "_times_in_mix", "_text_version", "n_lines", "N_dropped", "passes", "below", "a", "b", "node", "r", "d"]
+    rows = [(i, f"a shared line of text\nsome words that make up text number {i} of the table", "web") for i in range(40)]
+    docs = table(rows + [(50, rows[0][1]), (3, "a second text of the same id")])
+    for i, name in enumerate(names):
+        docs = docs.withColumn(name, F.concat_ws("-", F.lit(i), "doc_id"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, data_root)
+        assert docs.columns[-len(names) :] == names
+    kept = docs.collect()
+    assert kept and all(r[name] == f"{i}-{r['doc_id']}" for r in kept for i, name in enumerate(names))

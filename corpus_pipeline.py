@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.llm import language, lines, mixing, packing, simhash
+from statline.llm.text import free_name
 from statline.session import stored
 
 
@@ -22,7 +23,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that an earlier one has; those with no word left go."""
-    left = lines.drop_repeated_lines(docs).filter(F.col("n_dropped").eqNullSafe(0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    dropped = free_name(docs, "n_dropped")
+    left = lines.drop_repeated_lines(docs, counts=(free_name(docs, "n_lines"), dropped))
+    left = left.filter(F.col(dropped).eqNullSafe(0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.operators.sketches import approx_distinct, approx_quantiles
-from statline.plans import cleaning, comparables, incremental, loading, models, players, quality, salary, teams, views
+from statline.plans import cleaning, comparables, history, identities, incremental, loading, models, players, quality, salary, teams, views
 from statline.schemas import SALARY_FEATURES
 from statline.session import run_dir, shared_dir
 from statline.sources import raw_table, store_table
@@ -76,6 +76,21 @@ def clean_payroll(spark: SparkSession, root: str) -> DataFrame:
     return _store(spark, clean_payroll_rows(spark, root), "team_payroll")
 
 
+def clean_box_score_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of the clean box scores with its period; stored as table player_box_score_history."""
+    return _store(spark, history.clean_box_score_history(raw_table(spark, root, "box_scores")), "player_box_score_history")
+
+
+def clean_box_scores_as_of(spark: SparkSession, moment: str) -> DataFrame:
+    """The clean box scores as they were at a moment, from the stored history."""
+    return history.clean_box_scores_as_of(spark.table(f"{NAMESPACE}.player_box_score_history"), moment)
+
+
+def complete_salaries(spark: SparkSession, root: str) -> DataFrame:
+    """Clean salaries with a missing listed or adjusted amount filled in from the other one."""
+    return salary.complete_salaries(raw_table(spark, root, "salaries"))
+
+
 def normalize_game_dates(spark: SparkSession, root: str) -> DataFrame:
     """Raw date texts of every box-score line next to the dates they denote."""
     return cleaning.normalize_game_dates(raw_table(spark, root, "box_scores"))
@@ -189,6 +204,16 @@ def player_dimension(spark: SparkSession, root: str) -> DataFrame:
     return _store(spark, names, "player_dimension")
 
 
+def player_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Players told apart by year of birth, with their rows in each raw table.
+
+    The player of every row is stored in tables box_scores_players,
+    season_stats_players and salaries_players.
+    """
+    given = identities.player_rows({table: raw_table(spark, root, table) for table in identities.SOURCES})
+    return identities.player_identities({table: _store(spark, rows, f"{table}_players") for table, rows in given.items()})
+
+
 # ---------------------------------------------------------------- teams
 
 def team_season_records(spark: SparkSession, root: str) -> DataFrame:
@@ -554,10 +579,9 @@ def bulk_load_parquet_tables(spark: SparkSession, root: str) -> DataFrame:
 def partitioned_box_score_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean box scores partitioned by season and report rows per season."""
     path = f"{shared_dir(spark)}/statline/export/player_box_scores_by_season"
-    rows = clean_box_score_rows(spark, root)
-    loading.export_partitioned(rows, path)
+    seasons = loading.export_partitioned(clean_box_score_rows(spark, root), path)
     # The folder may hold seasons of earlier exports too.
-    return loading.partition_row_counts(spark, path).join(rows.select("season").distinct(), "season", "left_semi")
+    return loading.partition_row_counts(spark, path).filter(F.col("season").isin(seasons))
 
 
 def salary_value_full_run(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL that returns the same rows."""
-    from statline.plans import cleaning, players, quality, salary, teams, views
+    from statline.plans import cleaning, history, identities, players, quality, salary, teams, views
 
     return {
         "win_loss_splits": players.WIN_LOSS_SPLITS_SQL,
@@ -50,6 +50,9 @@ def oracle_queries() -> dict[str, str]:
         "scoring_salary_correlation": salary.SCORING_SALARY_CORRELATION_SQL,
         "salary_join_coverage": salary.SALARY_JOIN_COVERAGE_SQL,
         "name_variant_report": salary.NAME_VARIANT_REPORT_SQL,
+        "complete_salaries": salary.COMPLETE_SALARIES_SQL,
+        "player_identities": identities.PLAYER_IDENTITIES_SQL,
+        "clean_box_score_history": history.CLEAN_BOX_SCORE_HISTORY_SQL,
         "payroll_conflicts": salary.PAYROLL_CONFLICTS_SQL,
         "box_score_consistency_checks": quality.BOX_SCORE_CONSISTENCY_CHECKS_SQL,
         "duplicate_key_report": quality.DUPLICATE_KEY_REPORT_SQL,

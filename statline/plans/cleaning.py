@@ -67,6 +67,15 @@ def with_box_score_rates(df: DataFrame) -> DataFrame:
     )
 
 
+def _finished(lines: DataFrame) -> DataFrame:
+    return with_box_score_rates(lines.withColumn("game_date", parse_game_date("game_date")))
+
+
+def clean_lines(raw: DataFrame) -> DataFrame:
+    """Every raw line in the form of the clean table, with its row_id; none is dropped."""
+    return _finished(typed_box_scores(raw, parse_dates=False)).select("row_id", *CLEAN_BOX_SCORE_COLUMNS)
+
+
 def clean_box_scores(raw: DataFrame, keep_row_id: bool = False) -> DataFrame:
     """One typed line per (player_name, game_id) with rates and home flag.
 
@@ -77,8 +86,7 @@ def clean_box_scores(raw: DataFrame, keep_row_id: bool = False) -> DataFrame:
     evenly spread partitions rather than on however the input is split.
     """
     played = typed_box_scores(raw, parse_dates=False).filter(F.col("minutes") > 0)
-    kept = first_by_unique_id(played, BOX_SCORE_KEY, "row_id").withColumn("game_date", parse_game_date("game_date"))
-    out = with_box_score_rates(kept)
+    out = _finished(first_by_unique_id(played, BOX_SCORE_KEY, "row_id"))
     cols = (["row_id"] if keep_row_id else []) + CLEAN_BOX_SCORE_COLUMNS
     return out.select(*cols)
 
@@ -92,15 +100,20 @@ def clean_season_stats(raw: DataFrame) -> DataFrame:
     return first_by_unique_id(stints, SEASON_STATS_KEY, "row_id").select(*CLEAN_SEASON_STATS_COLUMNS)
 
 
-def parsed_salaries(raw: DataFrame) -> DataFrame:
-    """Salary listings with money parsed; rows with no usable salary dropped."""
+def salary_amounts(raw: DataFrame) -> DataFrame:
+    """Salary listings with money parsed, NULL where it is not usable."""
     return raw.select(
         F.col("row_id"),
         F.col("player_name"),
         F.col("season_start_year").alias("season"),
         parse_money("salary").alias("salary"),
         parse_money("inflation_adj_salary").alias("salary_inflation_adj"),
-    ).filter(F.col("salary").isNotNull())
+    )
+
+
+def parsed_salaries(raw: DataFrame) -> DataFrame:
+    """Salary listings with money parsed; rows with no usable salary dropped."""
+    return salary_amounts(raw).filter(F.col("salary").isNotNull())
 
 
 def clean_salaries(raw: DataFrame, keep_row_id: bool = False) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from statline.operators import union_labelled
@@ -91,11 +91,18 @@ def bulk_load(spark: SparkSession, sources: Mapping[str, str], out_root: str, na
     return counts.join(shape, "table_name").select("table_name", "row_count", "column_count")
 
 
-def export_partitioned(df: DataFrame, path: str, column: str = "season") -> None:
+def export_partitioned(df: DataFrame, path: str, column: str = "season") -> list[int]:
     """Write df as Parquet with one folder per `column` value, replacing only the
-    values written.  The rebalance hint lets adaptive execution split a large
-    value over several files and merge small ones."""
-    write_parquet(df.hint("rebalance", column), path, partition_by=[column], dynamic=True)
+    values written, and return these (whole numbers from 1 to 32,768, such as years).
+
+    The rebalance hint lets adaptive execution split a large value over
+    several files and merge small ones.  The values are observed during the
+    write, as a bitmap, so df is computed once.
+    """
+    seen = Observation()
+    observed = df.observe(seen, F.bitmap_construct_agg(F.bitmap_bit_position(column)).alias("values"))
+    write_parquet(observed.hint("rebalance", column), path, partition_by=[column], dynamic=True)
+    return [8 * at + bit + 1 for at, byte in enumerate(seen.get["values"]) for bit in range(8) if byte >> bit & 1]
 
 
 def partition_row_counts(spark: SparkSession, path: str, column: str = "season") -> DataFrame:

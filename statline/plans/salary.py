@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from statline.functions import exact_mean, exact_ratio, normalize_name
 from statline.functions.sql_text import d_mean, d_micros, d_norm, d_ratio
-from statline.operators import rank_within, top_n_per_group
-from statline.plans.cleaning import CLEAN_BOX_SCORES_CTE, CLEAN_PAYROLL_CTE, CLEAN_SALARIES_CTE
+from statline.operators import first_by_unique_id, ordinal_within, rank_within, top_n_per_group
+from statline.plans.cleaning import CLEAN_BOX_SCORES_CTE, CLEAN_PAYROLL_CTE, CLEAN_SALARIES_CTE, SALARY_KEY, salary_amounts
 from statline.plans.views import PLAYER_SEASON_AVERAGES_CTE, PLAYER_STATS_WITH_SALARY_CTE, SALARY_TRAINING_SET_CTE
 
 
@@ -23,6 +23,41 @@ def salary_rank_in_season(salaries: DataFrame) -> DataFrame:
     return ranked.select("player_name", "season", "salary", "salary_rank")
 
 
+def price_factors(amounts: DataFrame) -> DataFrame:
+    """(season, factor): the median of adjusted over listed amounts, where both are above 0.
+
+    Taken by position from balanced slices of the sorted ratios, so no
+    season has to fit into one task.
+    """
+    ratio = F.col("salary_inflation_adj").cast("double") / F.col("salary")
+    ratios = amounts.filter("salary > 0 AND salary_inflation_adj > 0").select("season", ratio.alias("ratio"))
+    placed = ordinal_within(ratios, ["season"], [F.col("ratio")], "place")
+    middle = ratios.groupBy("season").agg(F.count(F.lit(1)).alias("n"))
+    at_middle = F.col("place").isin(F.floor((F.col("n") + 1) / 2), F.floor((F.col("n") + 2) / 2))
+    return placed.join(middle, "season").filter(at_middle).groupBy("season").agg(((F.min("ratio") + F.max("ratio")) / 2).alias("factor"))
+
+
+def complete_salaries(raw: DataFrame) -> DataFrame:
+    """Clean salaries in which a missing amount is filled in from the other one, and `filled` names it.
+
+    Listed and inflation-adjusted amounts of a season differ by its price
+    factor; a season without one fills nothing.  As in the clean salaries,
+    the smallest usable row_id of each player and season stays.
+    """
+    amounts = salary_amounts(raw)
+    rows = amounts.join(price_factors(amounts), "season", "left")
+    adjusted = F.round(F.col("salary") * F.col("factor")).cast("long")
+    listed = F.round(F.col("salary_inflation_adj") / F.col("factor")).cast("long")
+    filled = F.when(F.col("salary").isNull() & listed.isNotNull(), "salary").when(
+        F.col("salary_inflation_adj").isNull() & adjusted.isNotNull(), "salary_inflation_adj"
+    )
+    usable = rows.select(
+        "row_id", "player_name", "season", F.coalesce("salary", listed).alias("salary"),
+        F.coalesce("salary_inflation_adj", adjusted).alias("salary_inflation_adj"), filled.alias("filled"),
+    ).filter(F.col("salary").isNotNull())
+    return first_by_unique_id(usable, SALARY_KEY, "row_id").drop("row_id")
+
+
 def salary_growth_by_player(salaries: DataFrame) -> DataFrame:
     """Each salary with the same player's salary of the season before and the change in percent.
 
@@ -217,3 +252,18 @@ PAYROLL_CONFLICTS_SQL = f"""WITH {CLEAN_PAYROLL_CTE}
 SELECT team_name, season, count(*) AS rows, count(DISTINCT payroll) AS distinct_payrolls,
   min(payroll) AS min_payroll, max(payroll) AS max_payroll
 FROM clean_pay GROUP BY team_name, season HAVING count(*) >= 2"""
+
+COMPLETE_SALARIES_SQL = f"""
+WITH {CLEAN_SALARIES_CTE},
+ratios AS (
+  SELECT season, list_sort(list(salary_inflation_adj::DOUBLE / salary)) AS r
+  FROM sal_parsed WHERE salary > 0 AND salary_inflation_adj > 0 GROUP BY season),
+factors AS (SELECT season, (r[(len(r) + 1) // 2] + r[(len(r) + 2) // 2]) / 2 AS factor FROM ratios),
+complete AS (
+  SELECT row_id, player_name, season, coalesce(salary, CAST(round(salary_inflation_adj / factor) AS BIGINT)) AS full_salary,
+    coalesce(salary_inflation_adj, CAST(round(salary * factor) AS BIGINT)) AS full_adj,
+    CASE WHEN salary IS NULL AND full_salary IS NOT NULL THEN 'salary'
+      WHEN salary_inflation_adj IS NULL AND full_adj IS NOT NULL THEN 'salary_inflation_adj' END AS filled
+  FROM sal_parsed LEFT JOIN factors USING (season))
+SELECT player_name, season, full_salary AS salary, full_adj AS salary_inflation_adj, filled FROM complete WHERE full_salary IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY player_name, season ORDER BY row_id) = 1"""

@@ -152,6 +152,25 @@ def test_day_merged_again_changes_neither_table_nor_log(spark, data_root):
     )
 
 
+def test_logged_day_that_was_not_merged_is_merged_by_the_next_run(spark, data_root, monkeypatch):
+    raw = raw_table(spark, f"{data_root}/odd", "box_scores")
+    root = _fresh("unmerged")
+    days = sorted(str(r[0]) for r in raw.select(F.to_date("loaded_at")).distinct().collect())[-3:]
+    incremental.merge_logged_days(spark, raw, days[0], days[0], root)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        m.setattr(incremental, "merge_box_score_lines", stop)
+        incremental.merge_logged_days(spark, raw, days[1], days[1], root)
+    incremental.merge_logged_days(spark, raw, days[2], days[2], root)
+    log, table = incremental.load_log(spark, root), incremental.stored_clean_box_scores(spark, root + "/table")
+    assert log.count() == 3 and log.agg(F.max("stored_rows")).first()[0] == table.count()
+    want = cleaning.clean_box_scores(incremental.landed_between(raw, days[0], days[2]))
+    assert multiset(map(tuple, table.collect())) == multiset(map(tuple, want.collect()))
+
+
 def test_half_done_replacement_is_finished(spark, data_root, monkeypatch):
     raw = raw_table(spark, f"{data_root}/odd", "box_scores")
     expected = multiset(map(tuple, cleaning.clean_box_scores(raw).collect()))

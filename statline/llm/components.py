@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statline.session import stored
 
-HUB_LINKS = 1000
+HUB_LINKS = 100
 
 
 def _with_least(links: DataFrame, least: DataFrame, n_links: int) -> DataFrame:

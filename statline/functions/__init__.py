@@ -17,16 +17,18 @@ from statline.functions.numeric import (
     exact_mean_over,
     exact_mean_sql,
     exact_ratio,
+    mean_of_total_sql,
     per_million_sql,
     per_minutes,
     residual_amount,
     residual_pct,
     round_half_up,
+    scaled_long,
     true_shooting,
 )
 
 __all__ = [
     "cost_per_point_sql", "exact_mean", "exact_mean_over", "exact_mean_sql", "exact_ratio",
-    "home_flag", "is_plain_decimal", "normalize_name", "parse_game_date", "parse_minutes", "parse_money", "per_million_sql",
-    "per_minutes", "residual_amount", "residual_pct", "round_half_up", "true_shooting",
+    "home_flag", "is_plain_decimal", "mean_of_total_sql", "normalize_name", "parse_game_date", "parse_minutes", "parse_money", "per_million_sql",
+    "per_minutes", "residual_amount", "residual_pct", "round_half_up", "scaled_long", "true_shooting",
 ]

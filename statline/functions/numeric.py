@@ -62,6 +62,17 @@ def long_ratio(num: Column, den: Column, digits: int) -> Column:
     return F.when(d != 0, signed.cast("double") / F.lit(float(scale)))
 
 
+def mean_of_total_sql(total: str, count: str, digits: int, decimals: int = 6) -> str:
+    """SQL of total / count, exact, rounded half away from zero; NULL if count is 0.
+
+    `total` is a whole DECIMAL: the sum of `count` values times 10^decimals.
+    """
+    n, scale, unit = f"CAST({count} AS DECIMAL(38,0))", 10 ** digits, 10 ** decimals
+    # floor((2 * |total| * 10^d + n * unit) / (2 * n * unit)) is |mean| * 10^d rounded half up.
+    rounded = f"CAST((abs({total}) * {2 * scale} + {n} * {unit}) div ({n} * {2 * unit}) AS DOUBLE)"
+    return f"CASE WHEN {count} > 0 THEN signum({total}) * {rounded} / {scale}D END"
+
+
 def exact_mean_sql(value: str, digits: int, decimals: int = 6) -> str:
     """SQL of an aggregate: mean of non-NULL values, exact, rounded half away from zero.
 
@@ -77,10 +88,7 @@ def exact_mean_sql(value: str, digits: int, decimals: int = 6) -> str:
         f"(CAST(coalesce(sum(CASE WHEN NOT {large} THEN {x} END), 0) AS DECIMAL(38,0))"
         f" + CAST(coalesce(sum(CASE WHEN {large} THEN CAST({x} AS DECIMAL(20,0)) END), 0) AS DECIMAL(37,0)))"
     )
-    n, scale, unit = f"CAST(count({value}) AS DECIMAL(38,0))", 10 ** digits, 10 ** decimals
-    # floor((2 * |total| * 10^d + n * unit) / (2 * n * unit)) is |mean| * 10^d rounded half up.
-    rounded = f"CAST((abs({total}) * {2 * scale} + {n} * {unit}) div ({n} * {2 * unit}) AS DOUBLE)"
-    return f"CASE WHEN count({value}) > 0 THEN signum({total}) * {rounded} / {scale}D END"
+    return mean_of_total_sql(total, f"count({value})", digits, decimals)
 
 
 def exact_mean(value: str, digits: int, decimals: int = 6) -> Column:

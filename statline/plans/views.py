@@ -37,11 +37,16 @@ def _same(*names: str) -> dict[str, str]:
     return {name: name for name in names}
 
 
+#: Per-game means of a stint: the column they are taken of, and their decimal places.
+STINT_MEANS = {
+    "mpg": ("minutes", 1), "ppg": ("points", 1), "rpg": ("rebounds", 1), "apg": ("assists", 1),
+    "spg": ("steals", 1), "bpg": ("blocks", 1), "tpg": ("turnovers", 1),
+    "fg_pct": ("fg_pct", 3), "fg3_pct": ("fg3_pct", 3), "ft_pct": ("ft_pct", 3), "ts_pct": ("true_shooting_pct", 3),
+    "pts_per36": ("pts_per36", 1), "avg_plus_minus": ("plus_minus", 1),
+}
 STINT_AVERAGES = (
     {"games_played": "count(*)"}
-    | _means(1, mpg="minutes", ppg="points", rpg="rebounds", apg="assists", spg="steals", bpg="blocks", tpg="turnovers")
-    | _means(3, fg_pct="fg_pct", fg3_pct="fg3_pct", ft_pct="ft_pct", ts_pct="true_shooting_pct")
-    | _means(1, pts_per36="pts_per36", avg_plus_minus="plus_minus")
+    | {name: exact_mean_sql(column, digits) for name, (column, digits) in STINT_MEANS.items()}
     | _totals("total")
 )
 

@@ -54,23 +54,50 @@ def test_salary_upsert_batches(spark, data_root):
     assert got == multiset(map(tuple, cleaning.clean_salaries(raw).collect()))
 
 
-def test_stream_restart_resumes_without_loss_or_double_count(spark, data_root):
+def test_clean_stream_restart_resumes_without_loss_or_double_count(spark, data_root):
     raw = raw_table(spark, f"{data_root}/sf0.001", "box_scores")
-    landing, table, averages, ckpt = (_fresh(p) for p in ("land", "table", "avg", "ckpt"))
+    landing, table, ckpt = (_fresh(p) for p in ("land", "table", "ckpt"))
     cut = raw.approxQuantile("row_id", [0.5], 0.0)[0]
     # First landing, a stream run that stops, then more files and a restarted run.
     raw.filter(F.col("row_id") > cut).coalesce(1).write.mode("append").parquet(landing)
-    streams.run_clean_stream(spark, landing, table + "/t", ckpt, averages + "/a")
+    streams.run_clean_stream(spark, landing, table + "/t", ckpt)
     raw.filter(F.col("row_id") <= cut).coalesce(2).write.mode("append").parquet(landing)
-    streams.run_clean_stream(spark, landing, table + "/t", ckpt, averages + "/a")
-    streams.run_clean_stream(spark, landing, table + "/t", ckpt, averages + "/a")
-    clean = cleaning.clean_box_scores(raw)
+    streams.run_clean_stream(spark, landing, table + "/t", ckpt)
+    streams.run_clean_stream(spark, landing, table + "/t", ckpt)
     assert multiset(map(tuple, incremental.stored_clean_box_scores(spark, table + "/t").collect())) == multiset(
-        map(tuple, clean.collect())
+        map(tuple, cleaning.clean_box_scores(raw).collect())
     )
-    got = streams.stored_averages(spark, averages + "/a")
-    want = views.player_season_averages(clean)
-    assert multiset(map(tuple, got.select(*want.columns).collect())) == multiset(map(tuple, want.collect()))
+
+
+def test_streamed_averages_survive_stops_and_corrections(spark, data_root, monkeypatch):
+    raw = raw_table(spark, f"{data_root}/odd", "box_scores").filter("season >= 2010")
+    landing, sums, ckpt = _fresh("land"), _fresh("sums") + "/t", _fresh("ckpt")
+    # Later lines land first, so that earlier ones correct them; one moves to another team and season.
+    first = raw.filter("row_id % 3 > 0")
+    kept = cleaning.clean_box_scores(first, keep_row_id=True).agg(F.max("row_id")).first()[0]
+    moved = raw.filter(F.col("row_id") == kept).withColumns({
+        "row_id": F.lit(-1).cast("long"), "team": F.lit("ZZZ"), "season": F.lit(1999), "pts": F.lit(2_000_000_000)
+    })
+    first.coalesce(1).write.mode("append").parquet(landing)
+    streams.run_average_stream(spark, landing, sums, ckpt)
+    raw.filter("row_id % 3 = 0").unionByName(moved).coalesce(1).write.mode("append").parquet(landing)
+
+    add = incremental.add_stint_changes
+
+    def stop(*arguments):
+        add(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as m, pytest.raises(Exception, match="InterruptedError"):
+        # The sums are stored, but the stream does not learn of it and repeats the batch.
+        m.setattr(incremental, "add_stint_changes", stop)
+        streams.run_average_stream(spark, landing, sums, ckpt)
+    for _ in range(2):
+        streams.run_average_stream(spark, landing, sums, ckpt)
+    want = views.player_season_averages(cleaning.clean_box_scores(raw.unionByName(moved)))
+    got = streams.stored_averages(spark, sums)
+    assert got.dtypes == want.dtypes
+    assert multiset(map(tuple, got.collect())) == multiset(map(tuple, want.collect()))
 
 
 def test_daily_line_counts_stream(spark, data_root):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.operators.sketches import approx_distinct, approx_quantiles
-from statline.plans import cleaning, comparables, history, identities, incremental, loading, models, players, quality, salary, teams, views
+from statline.plans import cleaning, comparables, history, identities, impact, incremental, loading, models, players, quality, ranges, salary, teams, views
 from statline.schemas import SALARY_FEATURES
 from statline.session import run_dir, shared_dir
 from statline.sources import raw_table, store_table
@@ -135,6 +135,11 @@ def home_away_splits(spark: SparkSession, root: str) -> DataFrame:
     return players.home_away_splits(clean_box_score_rows(spark, root))
 
 
+def player_impact_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and player: points by which a full game of theirs moves the margin, allowing for everybody else on the floor."""
+    return impact.player_impact_ratings(clean_box_score_rows(spark, root))
+
+
 def player_career_highs(spark: SparkSession, root: str) -> DataFrame:
     """Per player name: career-high points, times reached and the first game reaching it."""
     return players.player_career_highs(clean_box_score_rows(spark, root))
@@ -481,6 +486,11 @@ def next_season_salary_forecast(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("player_name", "season", "team", "forecast_salary", "next_salary")
 
 
+def salary_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """The pay range that every modelled stint's statistics justify; stored as table salary_ranges."""
+    return _store(spark, ranges.salary_ranges(model_rows(spark, root, keep_team=True)), "salary_ranges")
+
+
 def comparable_players(spark: SparkSession, root: str) -> DataFrame:
     """The five most similar stints of the season for every modelled stint, with their pay."""
     rows = model_rows(spark, root, keep_team=True).dropna(subset=SALARY_FEATURES)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statline.functions import scaled_long
-from statline.session import ensure_checkpoint_dir
+from statline.session import ensure_checkpoint_dir, stored
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ def _times_minutes(minutes: DataFrame, ratings: DataFrame, column: str) -> DataF
 
 
 def player_impact_ratings(
-    box: DataFrame, penalty: float = 16.0, tolerance: float = 1e-7, max_steps: int = 300, checkpoint_every: int = 5
+    box: DataFrame, penalty: float = 16.0, tolerance: float = 1e-5, max_steps: int = 300, checkpoint_every: int = 5
 ) -> DataFrame:
     """Per season and player name: games, minutes and rating in points per 48 minutes.
 
@@ -55,13 +55,14 @@ def player_impact_ratings(
     ensure_checkpoint_dir(box.sparkSession)
     box = box.select(*GAME, "player_name", "team", "points", "minutes").persist(StorageLevel.MEMORY_AND_DISK)
     share = F.col("minutes") / FULL_GAME
-    played = (
+    # Stored, so that the planner knows the size and joins small tables without a shuffle.
+    played = stored(
         box.filter("player_name IS NOT NULL").join(game_margins(box), GAME)
-        .select(*GAME, "player_name", "minutes", "margin", F.when(F.col("team") == F.col("first_team"), share).otherwise(-share).alias("weight"))
-        .checkpoint()
+        .select(*GAME, "player_name", "minutes", "margin", F.when(F.col("team") == F.col("first_team"), share).otherwise(-share).alias("weight")),
+        "impact-minutes",
     )
     box.unpersist()
-    minutes = played.select(*GAME, "player_name", "weight")
+    minutes = played.select(*GAME, "player_name", "weight").persist(StorageLevel.MEMORY_AND_DISK)
     # The gap is what is left of each player's equation; scale makes players of few and many minutes alike.
     state = played.groupBy(*PLAYER).agg(
         F.count(F.lit(1)).alias("games"),
@@ -95,4 +96,5 @@ def player_impact_ratings(
         log.warning("impact ratings: an equation is still off by %g after %d steps", worst, max_steps)
     rated = state.select(*PLAYER, "games", "minutes", "rating").checkpoint()
     kept.unpersist()
+    minutes.unpersist()
     return rated

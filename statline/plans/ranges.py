@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statline.plans import models
+from statline.session import stored
 
 FOLDS = 5
 FEWEST = 50
@@ -35,10 +35,10 @@ def salary_ranges(rows: DataFrame, inside: float = 0.8, settings: models.BoostSe
     With fewer than FEWEST rows, ranges and verdicts are NULL.
     """
     label = F.log(F.greatest(F.col("salary").cast("double"), F.lit(1.0)))
-    rows = rows.withColumns({models.LABEL: label, "fold": fold_of()}).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = stored(rows.withColumns({models.LABEL: label, "fold": fold_of()}), "salary-ranges")
     if rows.count() < FEWEST:
-        nothing = F.lit(None)
-        return rows.select(*COLUMNS[:3], F.col("salary").cast("long").alias("salary"), nothing.cast("double").alias("low"), nothing.cast("double").alias("high"), nothing.cast("string").alias("verdict"))
+        unknown = {"low": "double", "high": "double", "verdict": "string"}
+        return rows.withColumns({c: F.lit(None).cast(kind) for c, kind in unknown.items()} | {"salary": F.col("salary").cast("long")}).select(*COLUMNS)
     tails = [(1 - inside) / 2, (1 + inside) / 2]
     ranged = []
     for fold in range(FOLDS):

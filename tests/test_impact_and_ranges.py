@@ -39,7 +39,16 @@ def _ridge(lines, penalty=16.0):
     return {n: (int((w[:, i] != 0).sum()), r) for i, (n, r) in enumerate(zip(names, solved)) if w[:, i].any()}
 
 
-def test_ratings_equal_a_dense_solve(spark):
+def test_ratings_of_ordinary_seasons_take_no_joined_steps(spark, monkeypatch):
+    monkeypatch.setattr(impact, "_times_minutes", lambda *_: pytest.fail("a small season was solved by joins"))
+    lines = [(2001, "g", "a", "AAA", 9, 48.0), (2001, "g", "b", "BBB", 5, 48.0)]
+    found = impact.player_impact_ratings(spark.createDataFrame(lines, LINES)).collect()
+    # Ratings a and -a minimise (4 - 2a)^2 + 16 * 2a^2.
+    assert {r["player_name"]: round(r["rating"], 6) for r in found} == {"a": round(4 / 18, 6), "b": round(-4 / 18, 6)}
+
+
+@pytest.mark.parametrize("task_lines", [impact.TASK_LINES, 0])
+def test_ratings_equal_a_dense_solve(spark, task_lines):
     draw = random.Random(3)
     lines = []
     for season in (2001, 2002):
@@ -51,7 +60,7 @@ def test_ratings_equal_a_dense_solve(spark):
         # Left out: a game of one team, of three teams, and one whose second team has no points.
         lines += [(season, "one", "AAA1", "AAA", 9, 30.0), *((season, "three", f"{t}1", t, 9, 30.0) for t in ("AAA", "BBB", "CCC"))]
         lines += [(season, "blank", "AAA1", "AAA", 9, 30.0), (season, "blank", "only here", "BBB", None, 30.0)]
-    found = impact.player_impact_ratings(spark.createDataFrame(lines, LINES)).collect()
+    found = impact.player_impact_ratings(spark.createDataFrame(lines, LINES), task_lines=task_lines).collect()
     for season in (2001, 2002):
         want = _ridge([line for line in lines if line[0] == season])
         got = {r["player_name"]: (r["games"], r["rating"]) for r in found if r["season"] == season}

@@ -45,18 +45,30 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: str = "row_id") -
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+#: Bits of an id that tell rows of a block apart; the other bits name the block.
+BLOCK_BITS = 12
+
+
 def first_by_unique_id(df: DataFrame, keys: Sequence[str], id_col: str = "row_id") -> DataFrame:
     """Keep, for every key, the row with the smallest `id_col`; ids must be unique.
 
-    The smallest id per key comes from a hash aggregate over the key and id
-    columns only, which combines map-side, so a key holding a third of the
-    rows leaves each map task as one row.  The wide rows then meet those ids
-    in a join on the unique id, so they spread evenly over partitions
-    whatever the keys; Spark chooses a join that can spill unless the ids are
-    few.  NULL keys form one group.
+    Only keys and ids are shuffled, never whole rows.  The smallest id per
+    key comes from a hash aggregate that combines map-side, so a key holding
+    a third of the rows leaves each map task as one row.  The ids of all
+    other rows are then sent to the tasks that read the rows: two bytes for
+    each, in one array per block of 4,096 successive ids, as exports number
+    their rows.  NULL keys form one group.
     """
     firsts = df.groupBy(*keys).agg(F.min(id_col).alias(id_col)).select(id_col)
-    return df.join(firsts, id_col, "left_semi")
+    block = F.shiftright(id_col, BLOCK_BITS)
+    place = F.col(id_col).bitwiseAND((1 << BLOCK_BITS) - 1).cast("short")
+    repeats = (
+        df.select(id_col).join(firsts, id_col, "left_anti")
+        .groupBy(block.alias("_block")).agg(F.collect_set(place).alias("_repeats"))
+    )
+    rows = df.filter(F.col(id_col).isNotNull()).withColumn("_block", block)
+    first = F.col("_repeats").isNull() | ~F.array_contains("_repeats", place)
+    return rows.join(F.broadcast(repeats), "_block", "left").filter(first).select(*df.columns)
 
 
 def ordinal_within(

@@ -31,6 +31,7 @@ from statline.schemas import (
     CLEAN_SEASON_STATS_COLUMNS,
     SEASON_STATS,
 )
+from statline.session import prefer_small_methods
 
 BOX_SCORE_KEY = ["player_name", "game_id"]
 SEASON_STATS_KEY = ["player_name", "season", "team"]
@@ -68,6 +69,7 @@ def with_box_score_rates(df: DataFrame) -> DataFrame:
 
 
 def _finished(lines: DataFrame) -> DataFrame:
+    prefer_small_methods(lines.sparkSession)
     return with_box_score_rates(lines.withColumn("game_date", parse_game_date("game_date")))
 
 
@@ -81,9 +83,7 @@ def clean_box_scores(raw: DataFrame, keep_row_id: bool = False) -> DataFrame:
 
     Lines whose minutes are not a plain decimal above 0 drop first; then the
     smallest `row_id` of each key survives (names compare exactly, NULL
-    names form one group).  Dates are parsed after the de-duplication
-    shuffle: duplicates are never parsed, and the parsing runs on the
-    evenly spread partitions rather than on however the input is split.
+    names form one group).  Dates are parsed last, so those of duplicates never are.
     """
     played = typed_box_scores(raw, parse_dates=False).filter(F.col("minutes") > 0)
     out = _finished(first_by_unique_id(played, BOX_SCORE_KEY, "row_id"))

@@ -46,6 +46,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def prefer_small_methods(spark: SparkSession) -> None:
+    """Let Spark split generated code that the JVM would otherwise not compile; keep a limit the session already names.
+
+    The JVM interprets methods of over 8,000 bytes, which makes wide projections several times slower.
+    """
+    if spark.conf.get("spark.sql.codegen.hugeMethodLimit", None) is None:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
+
+
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of one job, deleted when the session ends."""
     root = f"{shared_dir(spark)}/statline/runs/{spark.sparkContext.applicationId}-{_SESSION}"

@@ -56,15 +56,20 @@ def test_no_python_in_query_plans(spark, data_root):
 
 
 def test_dedup_plans_are_skew_safe_and_scan_prunes(spark, data_root):
-    # Cleaning: narrow partial aggregate per key, then a semi-join on the unique id that can spill.
+    # Cleaning: narrow partial aggregate per key, then an anti-join of ids alone that can spill.
     # Few ids are broadcast by their size; the plan for many is looked at here.
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = _plan(jobs.clean_box_score_rows(spark, f"{data_root}/sf0.001"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "SortMergeJoin" in plan and "ShuffledHashJoin" not in plan and "LeftSemi" in plan and "partial_min(row_id" in plan
-    assert "BroadcastHashJoin" not in plan
+    assert "SortMergeJoin" in plan and "ShuffledHashJoin" not in plan and "LeftAnti" in plan and "partial_min(row_id" in plan
+    # Only the ids of repeats are broadcast, and no whole row is shuffled or sorted.
+    assert plan.count("BroadcastHashJoin") == 1 and "BroadcastHashJoin [_block" in plan
+    cleaned = jobs.clean_box_score_rows(spark, f"{data_root}/sf0.001")
+    moved = [line for line in cleaned._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")).split("\n\n") if ") Exchange" in line or ") Sort" in line]
+    assert moved and not any("matchup" in step or "assists" in step for step in moved)
     # Merges: the window form, limited per partition before the shuffle.
     from statline.operators import dedup_by_key
 

@@ -49,26 +49,31 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: str = "row_id") -
 BLOCK_BITS = 12
 
 
+def without_ids(df: DataFrame, ids: DataFrame, id_col: str = "row_id") -> DataFrame:
+    """Rows of `df` whose id is not NULL and not among `ids`, without shuffling them.
+
+    The ids are sent to the tasks that read the rows: two bytes for each, in
+    one array per block of 4,096 successive ids, as exports number their rows.
+    """
+    block = F.shiftright(id_col, BLOCK_BITS)
+    place = F.col(id_col).bitwiseAND((1 << BLOCK_BITS) - 1).cast("short")
+    blocks = ids.groupBy(block.alias("_block")).agg(F.collect_set(place).alias("_places"))
+    rows = df.filter(F.col(id_col).isNotNull()).withColumn("_block", block)
+    other = F.col("_places").isNull() | ~F.array_contains("_places", place)
+    return rows.join(F.broadcast(blocks), "_block", "left").filter(other).select(*df.columns)
+
+
 def first_by_unique_id(df: DataFrame, keys: Sequence[str], id_col: str = "row_id") -> DataFrame:
     """Keep, for every key, the row with the smallest `id_col`; ids must be unique.
 
     Only keys and ids are shuffled, never whole rows.  The smallest id per
     key comes from a hash aggregate that combines map-side, so a key holding
     a third of the rows leaves each map task as one row.  The ids of all
-    other rows are then sent to the tasks that read the rows: two bytes for
-    each, in one array per block of 4,096 successive ids, as exports number
-    their rows.  NULL keys form one group.
+    other rows then tell the tasks that read the rows which to leave out
+    (`without_ids`).  NULL keys form one group.
     """
     firsts = df.groupBy(*keys).agg(F.min(id_col).alias(id_col)).select(id_col)
-    block = F.shiftright(id_col, BLOCK_BITS)
-    place = F.col(id_col).bitwiseAND((1 << BLOCK_BITS) - 1).cast("short")
-    repeats = (
-        df.select(id_col).join(firsts, id_col, "left_anti")
-        .groupBy(block.alias("_block")).agg(F.collect_set(place).alias("_repeats"))
-    )
-    rows = df.filter(F.col(id_col).isNotNull()).withColumn("_block", block)
-    first = F.col("_repeats").isNull() | ~F.array_contains("_repeats", place)
-    return rows.join(F.broadcast(repeats), "_block", "left").filter(first).select(*df.columns)
+    return without_ids(df, df.select(id_col).join(firsts, id_col, "left_anti"), id_col)
 
 
 def ordinal_within(

@@ -73,9 +73,9 @@ def _finished(lines: DataFrame) -> DataFrame:
     return with_box_score_rates(lines.withColumn("game_date", parse_game_date("game_date")))
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
-    """Every raw line in the form of the clean table, with its row_id; none is dropped."""
-    return _finished(typed_box_scores(raw, parse_dates=False)).select("row_id", *CLEAN_BOX_SCORE_COLUMNS)
+def clean_lines(raw: DataFrame, *keep: str) -> DataFrame:
+    """Every raw line in the form of the clean table, with its row_id and the columns in `keep`; none is dropped."""
+    return _finished(typed_box_scores(raw, parse_dates=False)).select("row_id", *keep, *CLEAN_BOX_SCORE_COLUMNS)
 
 
 def clean_box_scores(raw: DataFrame, keep_row_id: bool = False) -> DataFrame:

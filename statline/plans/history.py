@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statline.functions import parse_minutes
+from statline.operators import without_ids
 from statline.plans.cleaning import BOX_SCORE_KEY, CLEAN_BOX_SCORES_CTE, clean_lines
 from statline.schemas import CLEAN_BOX_SCORE_COLUMNS
 
@@ -20,16 +21,21 @@ def clean_box_score_history(raw: DataFrame) -> DataFrame:
 
     valid_from is when the line landed, valid_to when the next version did;
     it is NULL for the current one.  Lines of a key that land at the same
-    moment count together.  Versions are found on keys and indexes alone;
-    the wide lines meet them by their unique row_id.
+    moment count together.  Versions are found on keys and indexes alone,
+    and whole lines are never shuffled: the row_ids of lines that were never
+    a version, and the ends of past versions, are sent to the tasks that read
+    the lines.  Both are few, as only repeated lines have them.
     """
     played = raw.filter(parse_minutes("min") > 0)
     landed = played.groupBy(*BOX_SCORE_KEY, "loaded_at").agg(F.min("row_id").alias("row_id"))
     order = Window.partitionBy(*BOX_SCORE_KEY).orderBy("loaded_at")
     earlier = F.min("row_id").over(order.rowsBetween(Window.unboundedPreceding, -1))
     versions = landed.withColumn("_earlier", earlier).filter(F.col("_earlier").isNull() | (F.col("row_id") < F.col("_earlier")))
-    periods = versions.select("row_id", F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(order).alias("valid_to"))
-    return clean_lines(played).join(periods, "row_id").select(*CLEAN_BOX_SCORE_COLUMNS, "row_id", "valid_from", "valid_to")
+    periods = versions.select("row_id", F.lead("loaded_at").over(order).alias("valid_to"))
+    others = played.select("row_id").join(periods.select("row_id"), "row_id", "left_anti")
+    lines = clean_lines(without_ids(played, others), "loaded_at").withColumnRenamed("loaded_at", "valid_from")
+    ended = F.broadcast(periods.filter("valid_to IS NOT NULL"))
+    return lines.join(ended, "row_id", "left").select(*CLEAN_BOX_SCORE_COLUMNS, "row_id", "valid_from", "valid_to")
 
 
 def clean_box_scores_as_of(history: DataFrame, moment: Column | str) -> DataFrame:

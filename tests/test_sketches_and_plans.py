@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from statline import jobs
+from statline.plans import history
+from statline.sources import raw_table
 
 
 def test_distinct_players_within_five_percent(spark, data_root):
@@ -79,3 +81,20 @@ def test_dedup_plans_are_skew_safe_and_scan_prunes(spark, data_root):
     assert "WindowGroupLimit" in _plan(kept)
     scan = _plan(jobs.salary_training_set(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters" in scan and "ReadSchema" in scan
+
+
+def _shuffled_and_sorted(df) -> list[str]:
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    steps = df._jdf.queryExecution().explainString(mode).split("\n\n")
+    return [step for step in steps if ") Exchange" in step or ") Sort" in step]
+
+
+def test_history_never_shuffle_whole_lines(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in (history.clean_box_score_history(raw_table(spark, root, "box_scores")),):
+            moved = _shuffled_and_sorted(df)
+            assert moved and not any("matchup" in step for step in moved)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

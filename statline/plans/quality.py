@@ -43,19 +43,23 @@ def duplicate_key_report(tables: dict[str, tuple[DataFrame, Sequence[str], Seque
     """Per raw table: rows, distinct keys, repeated keys and keys whose repeats disagree.
 
     `tables` maps a name to (raw rows, key columns, columns ignored when
-    comparing repeats).  Rows are first grouped by key and all compared
-    values (NULL equal to NULL), then by key, so both steps combine map-side.
+    comparing repeats).  Only keys and a 64-bit hash of the compared
+    values are shuffled (NULL equal to NULL); two different rows of a key have
+    the same hash once in 2^64 times.
     """
     out = None
     for name, (df, keys, ignore) in tables.items():
         values = [col for col in df.columns if col not in set(keys) | set(ignore)]
-        variants = df.groupBy(*keys, *values).agg(F.count(F.lit(1)).alias("_rows"))
-        per_key = variants.groupBy(*keys).agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
+        # A hash passes over NULLs, so where they stand is hashed too.
+        content = F.xxhash64(*values, *[F.col(f"`{col}`").isNull() for col in values])
+        per_key = df.select(*keys, content.alias("_content")).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_rows"), F.min("_content").alias("_least"), F.max("_content").alias("_most")
+        )
         part = per_key.agg(
             F.sum("_rows").cast("long").alias("rows"),
             F.count(F.lit(1)).alias("distinct_keys"),
             F.count(F.when(F.col("_rows") >= 2, 1)).alias("repeated_keys"),
-            F.count(F.when(F.col("_variants") >= 2, 1)).alias("conflicting_keys"),
+            F.count(F.when(F.col("_least") < F.col("_most"), 1)).alias("conflicting_keys"),
         ).select(F.lit(name).alias("table_name"), "*")
         out = part if out is None else out.unionByName(part)
     return out

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from statline import jobs
-from statline.plans import history
+from statline.plans import history, quality
 from statline.sources import raw_table
 
 
@@ -89,12 +89,18 @@ def _shuffled_and_sorted(df) -> list[str]:
     return [step for step in steps if ") Exchange" in step or ") Sort" in step]
 
 
-def test_history_never_shuffle_whole_lines(spark, data_root):
+def test_history_and_key_report_never_shuffle_whole_lines(spark, data_root):
     root = f"{data_root}/sf0.001"
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        for df in (history.clean_box_score_history(raw_table(spark, root, "box_scores")),):
+        for df in (history.clean_box_score_history(raw_table(spark, root, "box_scores")), jobs.duplicate_key_report(spark, root)):
             moved = _shuffled_and_sorted(df)
             assert moved and not any("matchup" in step for step in moved)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_key_report_tells_null_positions_apart(spark):
+    rows = [("a", None, 5), ("a", 5, None), ("b", None, 5), ("b", None, 5), (None, 1, 1), (None, 1, 2), ("c", 1, 1)]
+    table = spark.createDataFrame(rows, "k string, x int, y int")
+    assert [tuple(r) for r in quality.duplicate_key_report({"t": (table, ["k"], [])}).collect()] == [("t", 7, 4, 3, 2)]

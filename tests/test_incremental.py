@@ -113,6 +113,26 @@ def test_daily_line_counts_stream(spark, data_root):
     assert got == exact
 
 
+def _season_lines(spark, first_id, games):
+    """Made-up raw lines of one player, one for each of these (season, game number)."""
+    names = [c.raw for c in BOX_SCORES]
+    base = dict.fromkeys(names) | {"player_name": "A", "team": "AAA", "min": "12", "pts": 7}
+    rows = [base | {"row_id": i, "season": s, "game_id": f"002{s % 100:02}{n:05}"} for i, (s, n) in enumerate(games, first_id)]
+    return spark.createDataFrame([tuple(r[c] for c in names) for r in rows], raw_schema(BOX_SCORES)).coalesce(1)
+
+
+def test_merge_leaves_the_files_of_other_seasons(spark):
+    path = _fresh("seasons") + "/t"
+    files = lambda: {str(f) for f in Path(path).glob("bucket=*/*.parquet")}
+    incremental.merge_box_score_lines(spark, _season_lines(spark, 100, [(s, n) for s in range(2000, 2020) for n in range(3)]), path)
+    before = files()
+    touched = incremental.merge_box_score_lines(spark, _season_lines(spark, 0, [(2019, n) for n in range(2, 40)]), path)
+    assert len(touched) == 1
+    assert {f for f in before if f"bucket={touched[0]}/" not in f} < files()
+    stored = spark.read.parquet(path)
+    assert stored.count() == 97 and stored.filter("game_id = '0021900002'").first()["row_id"] == 0
+
+
 def _dated_lines(spark, first_id, *dates):
     """Made-up raw lines: only the dates matter here."""
     names = [c.raw for c in BOX_SCORES]

@@ -133,6 +133,17 @@ def test_merge_leaves_the_files_of_other_seasons(spark):
     assert stored.count() == 97 and stored.filter("game_id = '0021900002'").first()["row_id"] == 0
 
 
+def test_stream_state_has_one_entry_for_neighbouring_games(spark):
+    landing, sums, ckpt = _fresh("land"), _fresh("sums") + "/t", _fresh("ckpt")
+    lines = _season_lines(spark, 0, [(2019, n) for n in range(3)])
+    for at, name in enumerate(["A", "B", None]):
+        lines.withColumns({"row_id": F.col("row_id") + 10 * at, "player_name": F.lit(name).cast("string")}).write.mode("append").parquet(landing)
+    streams.run_average_stream(spark, landing, sums, ckpt)
+    assert spark.read.format("statestore").load(ckpt).count() == 1
+    got = {r["player_name"]: (r["games_played"], r["total_points"]) for r in streams.stored_averages(spark, sums).collect()}
+    assert got == {"A": (3, 21), "B": (3, 21), None: (3, 21)}
+
+
 def _dated_lines(spark, first_id, *dates):
     """Made-up raw lines: only the dates matter here."""
     names = [c.raw for c in BOX_SCORES]

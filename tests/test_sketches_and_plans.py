@@ -3,10 +3,11 @@ work on the JVM with filters and column pruning at the scan."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from statline import jobs
-from statline.plans import history, quality
+from statline.plans import history, incremental, quality
 from statline.sources import raw_table
 
 
@@ -104,3 +105,16 @@ def test_key_report_tells_null_positions_apart(spark):
     rows = [("a", None, 5), ("a", 5, None), ("b", None, 5), ("b", None, 5), (None, 1, 1), (None, 1, 2), ("c", 1, 1)]
     table = spark.createDataFrame(rows, "k string, x int, y int")
     assert [tuple(r) for r in quality.duplicate_key_report({"t": (table, ["k"], [])}).collect()] == [("t", 7, 4, 3, 2)]
+
+
+def test_merge_finds_the_line_that_counts_without_shuffling_whole_lines(spark, data_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        seen = []
+        with pytest.MonkeyPatch.context() as m:
+            m.setattr(incremental, "merge_partitions", lambda spark, updates, path, column, resolve: seen.append(resolve(updates)))
+            incremental.merge_box_score_lines(spark, raw_table(spark, f"{data_root}/sf0.001", "box_scores"), "unused")
+        moved = _shuffled_and_sorted(seen[0])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert moved and not any("matchup" in step for step in moved)

@@ -71,9 +71,14 @@ def first_by_unique_id(df: DataFrame, keys: Sequence[str], id_col: str = "row_id
     a third of the rows leaves each map task as one row.  The ids of all
     other rows then tell the tasks that read the rows which to leave out
     (`without_ids`).  NULL keys form one group.
+
+    Ids shrink so well when shuffled that adaptive execution would put many
+    millions of them in one task, whose sort then spills; a stated number of
+    partitions is left as it is.
     """
-    firsts = df.groupBy(*keys).agg(F.min(id_col).alias(id_col)).select(id_col)
-    return without_ids(df, df.select(id_col).join(firsts, id_col, "left_anti"), id_col)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firsts = df.groupBy(*keys).agg(F.min(id_col).alias(id_col)).select(id_col).repartition(parts, id_col)
+    return without_ids(df, df.select(id_col).repartition(parts, id_col).join(firsts, id_col, "left_anti"), id_col)
 
 
 def ordinal_within(

@@ -84,6 +84,16 @@ def test_dedup_plans_are_skew_safe_and_scan_prunes(spark, data_root):
     assert "PushedFilters" in scan and "ReadSchema" in scan
 
 
+def test_dedup_never_packs_ids_into_few_tasks(spark):
+    from statline.operators import first_by_unique_id
+
+    rows = spark.range(1000).selectExpr("id % 900 AS k", "id AS row_id")
+    kept = first_by_unique_id(rows, ["k"])
+    # Both sides of the join on ids keep the stated number of partitions, whatever their size.
+    assert _plan(kept).count("hashpartitioning(row_id") == _plan(kept).count("REPARTITION_BY_NUM") >= 2
+    assert sorted(r.row_id for r in kept.collect()) == list(range(900))
+
+
 def _shuffled_and_sorted(df) -> list[str]:
     mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     steps = df._jdf.queryExecution().explainString(mode).split("\n\n")

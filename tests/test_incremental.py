@@ -248,3 +248,11 @@ def test_half_done_replacement_is_finished(spark, data_root, monkeypatch):
     shutil.rmtree(next(Path(path).glob("bucket=*")))
     incremental.merge_box_score_lines(spark, raw.filter("row_id % 50 = 0"), path)
     assert multiset(map(tuple, incremental.stored_clean_box_scores(spark, path).collect())) == expected
+
+
+def test_merge_writes_lines_from_the_tasks_that_hold_them(spark):
+    path = _fresh("tasks") + "/t"
+    incremental.merge_box_score_lines(spark, _season_lines(spark, 0, [(2019, n) for n in range(10)]).repartition(2), path)
+    # One season, so one bucket: a single file would mean that whole lines were shuffled to gather them.
+    assert len(list(Path(path).glob("bucket=*/*.parquet"))) == 2
+    assert spark.read.parquet(path).count() == 10

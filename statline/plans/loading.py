@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from statline.operators import union_labelled
 from statline.plans import cleaning
 from statline.plans.views import view_statements
+from statline.session import unsorted_partition_writes
 from statline.sources import create_namespace, external_table, raw_table, replace_view, write_parquet
 
 log = logging.getLogger(__name__)
@@ -95,13 +96,14 @@ def export_partitioned(df: DataFrame, path: str, column: str = "season") -> list
     """Write df as Parquet with one folder per `column` value, replacing only the
     values written, and return these (whole numbers from 1 to 32,768, such as years).
 
-    The rebalance hint lets adaptive execution split a large value over
-    several files and merge small ones.  The values are observed during the
-    write, as a bitmap, so df is computed once.
+    Every task writes its own rows, so whole rows are neither shuffled nor
+    sorted; a value has a file from each task that held some of it.  The
+    values are observed during the write, as a bitmap, so df is computed once.
     """
     seen = Observation()
     observed = df.observe(seen, F.bitmap_construct_agg(F.bitmap_bit_position(column)).alias("values"))
-    write_parquet(observed.hint("rebalance", column), path, partition_by=[column], dynamic=True)
+    with unsorted_partition_writes(df.sparkSession):
+        write_parquet(observed, path, partition_by=[column], dynamic=True)
     return [8 * at + bit + 1 for at, byte in enumerate(seen.get["values"]) for bit in range(8) if byte >> bit & 1]
 
 

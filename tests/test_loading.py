@@ -72,6 +72,14 @@ def test_partitioned_export_replaces_only_written_seasons(spark, data_root):
     assert dict(loading.partition_row_counts(spark, path).collect()) == full
 
 
+def test_partitioned_export_does_not_gather_whole_rows(spark, tmp_path):
+    rows = spark.range(0, 100, numPartitions=2).selectExpr("id", "CAST(2000 + id % 5 AS INT) AS season")
+    assert loading.export_partitioned(rows, f"{tmp_path}/rows") == [2000, 2001, 2002, 2003, 2004]
+    # Each of the two tasks writes its own rows; one file a season would mean that they were shuffled.
+    assert len(list(tmp_path.glob("rows/season=2000/*.parquet"))) == 2
+    assert dict(loading.partition_row_counts(spark, f"{tmp_path}/rows").collect()) == dict.fromkeys(range(2000, 2005), 20)
+
+
 def test_original_csv_files_load_under_either_index_header(spark, tmp_path):
     # Made-up lines in the original layout.
     values = {"Season": "2001", "seasonStartYear": "2001", "MIN": "12", "salary": '"$1,500"', "payroll": '"$2,500"', "Tm": "AAA",

@@ -256,3 +256,13 @@ def test_merge_writes_lines_from_the_tasks_that_hold_them(spark):
     # One season, so one bucket: a single file would mean that whole lines were shuffled to gather them.
     assert len(list(Path(path).glob("bucket=*/*.parquet"))) == 2
     assert spark.read.parquet(path).count() == 10
+
+
+def test_daily_merge_reads_the_export_once(spark, data_root, monkeypatch):
+    raw = raw_table(spark, f"{data_root}/sf0.001", "box_scores")
+    merged = []
+    monkeypatch.setattr(incremental, "merge_box_score_lines", lambda spark, lines, *rest: merged.append(lines))
+    day = str(raw.select(F.min(F.to_date("loaded_at"))).first()[0])
+    incremental.merge_logged_days(spark, raw, day, day, _fresh("once"))
+    assert merged[0].count() == incremental.landed_between(raw, day, day).count() > 0
+    assert not set(merged[0].inputFiles()) & set(raw.inputFiles())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from statline.operators import union_labelled
 from statline.plans import cleaning
 from statline.plans.views import view_statements
-from statline.session import unsorted_partition_writes
+from statline.session import small_reads, unsorted_partition_writes
 from statline.sources import create_namespace, external_table, raw_table, replace_view, write_parquet
 
 log = logging.getLogger(__name__)
@@ -57,7 +57,8 @@ def run_etl(
     create_namespace(spark, namespace, "Basketball performance and pay analytics")
     for name, df in clean_tables(spark, raw_root, paths).items():
         path = f"{out_root.rstrip('/')}/{name}"
-        rows = write_parquet(df, path)
+        with small_reads(spark):
+            rows = write_parquet(df, path)
         external_table(spark, f"{namespace}.{name}", path)
         log.info("stored %s.%s: %d rows", namespace, name, rows)
     return table_row_counts(spark, {name: f"{namespace}.{name}" for name in CLEAN_TABLES})

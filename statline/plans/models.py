@@ -47,7 +47,8 @@ VECTOR = "features_vec"
 LABEL = "label"
 PREDICTION = "prediction"
 EVAL_PERCENT = 20
-ROWS_IN_TASK = 20_000
+#: A tree level takes milliseconds for so many rows; with fewer, starting tasks takes most of the time.
+ROWS_IN_TASK = 100_000
 
 
 @dataclass(frozen=True)

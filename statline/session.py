@@ -57,6 +57,19 @@ def prefer_small_methods(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 #: Files that a task may hold open at once while it writes a partitioned table.
 OPEN_FILES = 100
 
@@ -68,16 +81,25 @@ def unsorted_partition_writes(spark: SparkSession) -> Iterator[None]:
     Otherwise they sort their whole rows by partition first, which spills
     wide rows.  Rows of values beyond OPEN_FILES are still sorted.
     """
-    name = "spark.sql.maxConcurrentOutputFileWriters"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, str(OPEN_FILES))
-    try:
+    with _setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES)):
+        yield
+
+
+#: Size of the pieces in which raw files are read for cleaning.
+READ_SIZE = "32m"
+
+
+@contextmanager
+def small_reads(spark: SparkSession) -> Iterator[None]:
+    """Within this block, tasks read files in pieces of READ_SIZE; keep a size the session already names.
+
+    Statistics compress so well that Spark's usual 128 MB hold millions of
+    lines, a minute's work to clean: the last few tasks then keep the other
+    cores waiting, and each holds the keys of all its lines in memory.
+    """
+    name = "spark.sql.files.maxPartitionBytes"
+    with _setting(spark, name, spark.conf.get(name, None) or READ_SIZE):
         yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:

@@ -26,6 +26,16 @@ def test_etl_stores_tables_and_reruns_without_doubling(spark, data_root):
     assert spark.table("etl_test.player_salaries").count() == first["player_salaries"]
 
 
+def test_etl_reads_lines_in_small_pieces(spark, data_root):
+    folder = _fresh("pieces")
+    # Spark counts a file as 4 MB at least, so 80 files are 320 MB: a piece for each of the four cores by default.
+    jobs.raw_table(spark, f"{data_root}/sf0.001", "box_scores").repartition(80).write.parquet(f"{folder}/lines")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    loading.run_etl(spark, f"{data_root}/sf0.001", f"{folder}/out", "pieces_test", {"box_scores": f"{folder}/lines"})
+    assert len(spark.read.parquet(f"{folder}/out/player_box_scores").inputFiles()) >= 10
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 def test_views_follow_later_table_loads(spark, data_root):
     out = _fresh("views")
     loading.run_etl(spark, f"{data_root}/sf0.001", out, "view_test")
